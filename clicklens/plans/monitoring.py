@@ -15,16 +15,22 @@ from clicklens.sources.tables import read_table
 
 
 def scored_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(model_version, click_seq, score, label, click_time): each pair once."""
+    """(model_version, click_seq, score, label, click_time): each pair once.
+
+    Failed (NULL) scores are dropped first, so a re-sent record that did get a
+    score still counts.  Copies of a pair agree in score; the maximum makes the
+    choice deterministic should they not.
+    """
     scores = (read_table(spark, data_dir, "model_scores")
-              .select("model_version", "click_seq", "score")
-              .dropDuplicates(["model_version", "click_seq"]))
+              .where(F.col("score").isNotNull())
+              .groupBy("model_version", "click_seq").agg(F.max("score").alias("score")))
     labels = load_clicks(spark, data_dir).select(
         "click_seq", F.col("is_attributed").alias("label"), "click_time")
     return scores.join(labels, "click_seq")
 
 
-_SCORED = """WITH s AS (SELECT DISTINCT model_version, click_seq, score FROM model_scores),
+_SCORED = """WITH s AS (SELECT model_version, click_seq, max(score) AS score FROM model_scores
+           WHERE score IS NOT NULL GROUP BY model_version, click_seq),
 c AS (SELECT DISTINCT click_seq, is_attributed, click_time FROM click_log),
 j AS (SELECT s.model_version, s.click_seq, s.score, c.is_attributed AS label, c.click_time
       FROM s JOIN c USING (click_seq) WHERE s.score IS NOT NULL)
