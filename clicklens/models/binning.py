@@ -1,0 +1,67 @@
+"""Feature binning for histogram tree learners.
+
+Numeric inputs are cut at approximate quantiles of the training rows;
+categorical inputs keep their most frequent levels (the rest share one bin),
+ordered by download rate so that a threshold on the bin separates low- from
+high-converting levels.  Bins are computed once, as column expressions, and
+the bin edges are model parameters (bounded by features x bins).
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+@dataclass
+class Binning:
+    features: list[str]
+    edges: dict[str, list[float]] = field(default_factory=dict)      # numeric: sorted cut points
+    levels: dict[str, dict[float, int]] = field(default_factory=dict)  # categorical: value -> bin
+
+    def n_bins(self, f: str) -> int:
+        if f in self.levels:
+            return len(self.levels[f]) + 1
+        return len(self.edges[f]) + 1
+
+    def bin_expr(self, f: str) -> Column:
+        x = F.col(f).cast("double")
+        if f in self.levels:
+            pooled = len(self.levels[f])
+            if not self.levels[f]:
+                return F.lit(0)
+            m = F.create_map(*[v for k, b in self.levels[f].items() for v in (F.lit(float(k)), F.lit(b))])
+            return F.coalesce(F.element_at(m, x), F.lit(pooled)).cast("int")
+        edges = self.edges[f]
+        if not edges:
+            return F.lit(0)
+        arr = F.array(*[F.lit(float(e)) for e in edges])
+        return F.size(F.filter(arr, lambda e: e < x)).cast("int")
+
+    def bins_column(self) -> Column:
+        """An array with each feature's bin, in ``features`` order."""
+        return F.array(*[self.bin_expr(f) for f in self.features])
+
+
+def fit_binning(train: DataFrame, features: list[str], max_bins: int = 256,
+                categorical: list[str] | None = None, label: str = "label",
+                rel_error: float = 1e-3) -> Binning:
+    """Quantile edges for numeric features; ranked levels for categorical ones."""
+    categorical = [c for c in (categorical or []) if c in features]
+    numeric = [f for f in features if f not in categorical]
+    b = Binning(features)
+    if numeric:
+        probs = [i / max_bins for i in range(1, max_bins)]
+        qs = train.approxQuantile(numeric, probs, rel_error)
+        for f, q in zip(numeric, qs):
+            b.edges[f] = sorted(set(float(v) for v in q if v is not None))
+    for c in categorical:
+        # The most frequent max_bins - 1 levels keep their own bin (a bounded
+        # table); the rest share the last bin.
+        top = (train.groupBy(c).agg(F.count(F.lit(1)).alias("n"), F.avg(label).alias("rate"))
+               .orderBy(F.desc("n"), c).limit(max_bins - 1).collect())
+        ordered = sorted(top, key=lambda r: (r["rate"], r[c] if r[c] is not None else 0))
+        b.levels[c] = {float(r[c]): i for i, r in enumerate(ordered) if r[c] is not None}
+    return b

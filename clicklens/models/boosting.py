@@ -1,0 +1,405 @@
+"""Histogram gradient boosting as Spark aggregation jobs.
+
+One boosting round grows one depth-wise tree per model.  Every level is a
+single grouped aggregate of gradient and hessian sums per (model, node,
+feature, bin) over the cached training rows: each task walks its rows down the
+partly grown trees with numpy and emits its partial histogram, and a grouped
+sum merges them.  The split search runs on the merged histogram, whose size is
+bounded by models x nodes x features x bins and not by the data.  Logistic loss with Newton leaf values, L1 and L2 penalties on
+leaf values, row sampling per round, column sampling per tree, minimum child
+weight and size, a leaf cap, and positive-class weighting are supported.
+
+Several models can be grown in the same jobs: each row carries a fold number
+and model m skips the rows of its held-out fold.  A k-fold search therefore
+costs one pass per level for all k models, and the margins of the held-out
+rows are the cross-validated predictions.  Margins live in a cached column
+that is checkpointed to the shared folder every few rounds, so a lost
+executor recomputes at most those rounds.
+"""
+
+from __future__ import annotations
+
+import json
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass, field
+
+import numpy as np
+import pandas as pd
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clicklens.models.binning import Binning, fit_binning
+from clicklens.session import shared_dir
+
+NEVER_TRAIN = -1  # fold number of rows no model trains on (validation, held-out)
+
+
+@dataclass
+class BoostParams:
+    rounds: int = 100
+    max_depth: int = 3
+    learning_rate: float = 0.1
+    reg_alpha: float = 0.0
+    reg_lambda: float = 1.0
+    subsample: float = 1.0
+    colsample: float = 1.0
+    min_child_weight: float = 1.0
+    min_child_samples: int = 1
+    max_leaves: int | None = None
+    max_delta_step: float = 0.0
+    pos_weight: float = 1.0
+    max_bins: int = 256
+    seed: int = 0
+    checkpoint_every: int = 20
+
+
+@dataclass
+class Tree:
+    feature: np.ndarray
+    threshold: np.ndarray
+    value: np.ndarray
+
+    def internal_nodes(self) -> np.ndarray:
+        return self.feature[self.feature >= 0]
+
+
+@dataclass
+class BoostedModel:
+    features: list[str]
+    binning: Binning
+    base_margin: float
+    max_depth: int
+    trees: list[Tree] = field(default_factory=list)
+
+    def truncated(self, rounds: int) -> "BoostedModel":
+        return BoostedModel(self.features, self.binning, self.base_margin, self.max_depth, self.trees[:rounds])
+
+    def split_counts(self) -> dict[str, int]:
+        counts = {f: 0 for f in self.features}
+        for t in self.trees:
+            for i in t.internal_nodes():
+                counts[self.features[int(i)]] += 1
+        return counts
+
+
+def _soft(g: np.ndarray, alpha: float) -> np.ndarray:
+    return np.sign(g) * np.maximum(np.abs(g) - alpha, 0.0)
+
+
+def _score(g, h, p: BoostParams):
+    den = h + p.reg_lambda
+    t = _soft(g, p.reg_alpha)
+    return np.where(den > 1e-12, t * t / np.where(den > 1e-12, den, 1.0), 0.0)
+
+
+def _leaf(g: float, h: float, p: BoostParams) -> float:
+    den = h + p.reg_lambda
+    if den <= 1e-12:
+        return 0.0
+    w = -float(_soft(np.array(g), p.reg_alpha)) / den
+    if p.max_delta_step > 0:
+        w = max(-p.max_delta_step, min(p.max_delta_step, w))
+    return p.learning_rate * w
+
+
+def _checkpoint(df: DataFrame) -> DataFrame:
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def prepare(data: DataFrame, features: list[str], key: str, label: str, fold: str | None,
+            weight: str | None, binning: Binning) -> DataFrame:
+    """Cache-friendly training rows: key, bin array, label, weight, fold."""
+    return data.select(
+        F.col(key).alias("rid"),
+        binning.bins_column().alias("bins"),
+        F.col(label).cast("double").alias("y"),
+        (F.col(weight).cast("double") if weight else F.lit(1.0)).alias("w"),
+        (F.col(fold).cast("int") if fold else F.lit(0)).alias("fold"))
+
+
+def _best_splits(G: np.ndarray, H: np.ndarray, N: np.ndarray, n_bins: list[int], params: BoostParams):
+    """Best split of every (model, node) histogram, vectorized over features and bins.
+
+    G, H, N have shape (models, nodes, features, bins); features a model did
+    not sample are all zero.  Returns node totals, gains and split positions.
+    """
+    counts = N.sum(axis=3)                                  # (m, nodes, f)
+    has_f = counts > 0
+    first_f = np.argmax(has_f, axis=2)
+    mi, ni = np.indices(first_f.shape)
+    Gt = G.sum(axis=3)[mi, ni, first_f]
+    Ht = H.sum(axis=3)[mi, ni, first_f]
+    Nt = counts[mi, ni, first_f]
+    gl, hl, nl = np.cumsum(G, axis=3), np.cumsum(H, axis=3), np.cumsum(N, axis=3)
+    gr, hr, nr = Gt[..., None, None] - gl, Ht[..., None, None] - hl, Nt[..., None, None] - nl
+    gain = _score(gl, hl, params) + _score(gr, hr, params) - _score(Gt, Ht, params)[..., None, None]
+    max_bin = G.shape[3]
+    valid = (has_f[..., None] & (hl >= params.min_child_weight) & (hr >= params.min_child_weight)
+             & (nl >= params.min_child_samples) & (nr >= params.min_child_samples))
+    valid &= np.arange(max_bin)[None, None, None, :] < (np.array(n_bins)[None, None, :, None] - 1)
+    gain = np.where(valid, gain, -np.inf)
+    flat = gain.reshape(gain.shape[0], gain.shape[1], -1)
+    best = np.argmax(flat, axis=2)
+    best_gain = np.take_along_axis(flat, best[..., None], axis=2)[..., 0]
+    bf, bb = np.divmod(best, max_bin)
+    pick = lambda a: a[mi, ni, bf, bb]
+    return Gt, Ht, Nt, best_gain, bf, bb, pick(gl), pick(hl), pick(gr), pick(hr)
+
+
+def _row_sample(rid: np.ndarray, seed: int, m: int, rnd: int, cut: int) -> np.ndarray:
+    """Deterministic per-(model, round) Bernoulli row sample from the row key."""
+    mix = rid.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64((seed * 1_000_003 + m) * 7919 + rnd)
+    mix ^= mix >> np.uint64(29)
+    mix *= np.uint64(0xBF58476D1CE4E5B9)
+    mix ^= mix >> np.uint64(32)
+    return (mix % np.uint64(1_000_000)) < np.uint64(cut)
+
+
+def _walk(bins: np.ndarray, feature: np.ndarray, threshold: np.ndarray, depth: int) -> np.ndarray:
+    """Heap index of the node each row reaches after ``depth`` levels."""
+    n = bins.shape[0]
+    rows = np.arange(n)
+    node = np.zeros(n, dtype=np.int64)
+    for _ in range(depth):
+        f = feature[node]
+        split = f >= 0
+        b = bins[rows, np.where(split, f, 0)]
+        node = np.where(split, 2 * node + 1 + (b > threshold[node]), node)
+    return node
+
+
+def _arrays(pdf: pd.DataFrame, n_feat: int, n_models: int):
+    """Bins and margins of a batch; they travel as plain columns b0.., m0.. for cheap Arrow transfer."""
+    bins = pdf[[f"b{i}" for i in range(n_feat)]].to_numpy(dtype=np.int64)
+    margin = pdf[[f"m{i}" for i in range(n_models)]].to_numpy(dtype=np.float64)
+    return bins, margin
+
+
+def _histogram_task(level, feat, thr, is_open, chosen, holdout_folds, n_bins, rnd, params):
+    """Per-task gradient, hessian and count sums per (model, node, feature, bin)."""
+    width, first = 2 ** level, 2 ** level - 1
+    n_models, n_feat, max_bin = len(holdout_folds), len(n_bins), int(max(n_bins))
+    cut = int(round(params.subsample * 1_000_000))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shape = (n_models, width, n_feat, max_bin)
+        G = np.zeros(shape); H = np.zeros(shape); N = np.zeros(shape)
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            bins, margin = _arrays(pdf, n_feat, n_models)
+            y, w = pdf["y"].to_numpy(), pdf["w"].to_numpy()
+            fold, rid = pdf["fold"].to_numpy(), pdf["rid"].to_numpy()
+            for m in range(n_models):
+                if not is_open[m].any():
+                    continue
+                node = _walk(bins, feat[m], thr[m], level)
+                sel = (fold != NEVER_TRAIN) & (fold != holdout_folds[m]) & is_open[m][node]
+                if cut < 1_000_000:
+                    sel &= _row_sample(rid, params.seed, m, rnd, cut)
+                if not sel.any():
+                    continue
+                p = 1 / (1 + np.exp(-np.clip(margin[sel, m], -500, 500)))
+                g = (p - y[sel]) * w[sel]
+                h = p * (1 - p) * w[sel]
+                local = node[sel] - first
+                for f in chosen[m]:
+                    idx = local * max_bin + bins[sel, f]
+                    G[m, :, f, :] += np.bincount(idx, g, width * max_bin).reshape(width, max_bin)
+                    H[m, :, f, :] += np.bincount(idx, h, width * max_bin).reshape(width, max_bin)
+                    N[m, :, f, :] += np.bincount(idx, None, width * max_bin).reshape(width, max_bin)
+        mm, nn, ff, bb = np.nonzero(N)
+        yield pd.DataFrame({"cell": np.ravel_multi_index((mm, nn, ff, bb), shape).astype("int64"),
+                            "G": G[mm, nn, ff, bb], "H": H[mm, nn, ff, bb], "N": N[mm, nn, ff, bb]})
+    return run
+
+
+def _margin_task(feat, thr, val, depth, n_models, n_feat):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            bins, margin = _arrays(pdf, n_feat, n_models)
+            out = pdf.copy()
+            for m in range(n_models):
+                out[f"m{m}"] = margin[:, m] + val[m][_walk(bins, feat[m], thr[m], depth)]
+            yield out
+    return run
+
+
+def train_boosted(data: DataFrame, features: list[str], params: BoostParams,
+                  holdout_folds: list[int] | None = None, key: str = "click_seq",
+                  label: str = "is_attributed", fold: str | None = None, weight: str | None = None,
+                  categorical: list[str] | None = None, binning: Binning | None = None,
+                  ) -> tuple[list[BoostedModel], DataFrame]:
+    """Grow one boosted model per entry of ``holdout_folds`` in shared jobs.
+
+    Rows with fold NEVER_TRAIN are scored but never trained on; model m also
+    skips rows whose fold equals holdout_folds[m] (pass [NEVER_TRAIN] for one
+    model on all training rows).  Returns the models and a DataFrame
+    (m, rid, margin) with each model's final margin on the rows it did not
+    train on: its cross-validated or held-out predictions.
+    """
+    holdout_folds = holdout_folds if holdout_folds is not None else [NEVER_TRAIN]
+    n_models, depth = len(holdout_folds), params.max_depth
+    n_nodes = 2 ** (depth + 1) - 1
+    fold_col = F.col(fold) if fold else F.lit(0)
+    train_rows = data.where(fold_col != NEVER_TRAIN)
+    if binning is None:
+        binning = fit_binning(train_rows.withColumn("label", F.col(label).cast("double")), features,
+                              params.max_bins, categorical)
+    n_bins = [binning.n_bins(f) for f in features]
+    n_feat, max_bin = len(features), int(max(n_bins))
+    rows = prepare(data, features, key, label, fold, weight, binning)
+    pos_w = F.when(F.col("y") == 1, F.lit(float(params.pos_weight))).otherwise(F.lit(1.0))
+    rows = rows.withColumn("w", F.col("w") * pos_w)
+    # Prior log-odds of each model's training rows, from one row per fold.
+    per_fold = {r["fold"]: (r["wy"], r["ww"]) for r in
+                rows.where(F.col("fold") != NEVER_TRAIN).groupBy("fold")
+                .agg(F.sum(F.col("w") * F.col("y")).alias("wy"), F.sum("w").alias("ww")).collect()}
+    base = []
+    for h in holdout_folds:
+        wy = sum(v[0] for k, v in per_fold.items() if k != h)
+        ww = sum(v[1] for k, v in per_fold.items() if k != h)
+        p0 = min(max(wy / ww if ww else 0.5, 1e-6), 1 - 1e-6)
+        base.append(math.log(p0 / (1 - p0)))
+    flat = rows.select("rid", *[F.col("bins")[i].alias(f"b{i}") for i in range(len(features))],
+                       "y", "w", "fold", *[F.lit(b).alias(f"m{i}") for i, b in enumerate(base)])
+    state = _checkpoint(flat)
+    schema = state.schema
+    models = [BoostedModel(features, binning, base[m], depth) for m in range(n_models)]
+    rng = np.random.default_rng(params.seed)
+    n_cols = max(1, int(math.floor(params.colsample * n_feat + 1e-9)))
+    previous = None
+    for rnd in range(params.rounds):
+        chosen = [np.sort(rng.choice(n_feat, n_cols, replace=False)) if n_cols < n_feat
+                  else np.arange(n_feat) for _ in range(n_models)]
+        feat = np.full((n_models, n_nodes), -1, dtype=np.int64)
+        thr = np.zeros((n_models, n_nodes), dtype=np.int64)
+        val = np.zeros((n_models, n_nodes))
+        is_open = np.zeros((n_models, n_nodes), dtype=bool)
+        is_open[:, 0] = True
+        leaves = np.ones(n_models, dtype=np.int64)
+        for level in range(depth):
+            if not is_open.any():
+                break
+            width, first = 2 ** level, 2 ** level - 1
+            task = _histogram_task(level, feat.copy(), thr.copy(), is_open.copy(), chosen,
+                                   holdout_folds, n_bins, rnd, params)
+            cells = (state.mapInPandas(task, "cell long, G double, H double, N double")
+                     .groupBy("cell").agg(F.sum("G").alias("G"), F.sum("H").alias("H"), F.sum("N").alias("N"))
+                     .toPandas())
+            if previous is not None:
+                previous.unpersist()
+                previous = None
+            shape = (n_models, width, n_feat, max_bin)
+            G = np.zeros(shape); H = np.zeros(shape); N = np.zeros(shape)
+            idx = np.unravel_index(cells["cell"].to_numpy(), shape)
+            G[idx], H[idx], N[idx] = cells["G"].to_numpy(), cells["H"].to_numpy(), cells["N"].to_numpy()
+            Gt, Ht, Nt, gain, bf, bb, gl, hl, gr, hr = _best_splits(G, H, N, n_bins, params)
+            next_open = np.zeros_like(is_open)
+            for m in range(n_models):
+                here = [j for j in range(width) if is_open[m, first + j] and Nt[m, j] > 0]
+                for j in here:
+                    val[m, first + j] = _leaf(Gt[m, j], Ht[m, j], params)
+                for j in sorted((j for j in here if gain[m, j] > 1e-12), key=lambda j: (-gain[m, j], j)):
+                    if params.max_leaves and leaves[m] >= params.max_leaves:
+                        break
+                    nd = first + j
+                    feat[m, nd], thr[m, nd] = bf[m, j], bb[m, j]
+                    # Children start as leaves; a child that splits at the next
+                    # level gets its value overwritten there.
+                    val[m, 2 * nd + 1] = _leaf(gl[m, j], hl[m, j], params)
+                    val[m, 2 * nd + 2] = _leaf(gr[m, j], hr[m, j], params)
+                    if level + 1 < depth:
+                        next_open[m, 2 * nd + 1] = next_open[m, 2 * nd + 2] = True
+                    leaves[m] += 1
+            is_open = next_open
+        for m in range(n_models):
+            models[m].trees.append(Tree(feat[m].copy(), thr[m].copy(), val[m].copy()))
+        updated = state.mapInPandas(_margin_task(feat, thr, val, depth, n_models, n_feat), schema)
+        if (rnd + 1) % params.checkpoint_every == 0 or rnd + 1 == params.rounds:
+            new_state = _checkpoint(updated)
+            state.unpersist()
+            if previous is not None:
+                previous.unpersist()
+            previous = None
+        else:
+            new_state = updated.persist(StorageLevel.MEMORY_AND_DISK)
+            previous = state
+        state = new_state
+    margins = F.array(*[F.col(f"m{i}") for i in range(n_models)])
+    scored = state.select("rid", "fold", F.posexplode(margins).alias("m", "margin"))
+    holdouts = F.array(*[F.lit(h) for h in holdout_folds])
+    scored = scored.where((F.col("fold") == NEVER_TRAIN) | (F.col("fold") == F.element_at(holdouts, F.col("m") + 1)))
+    return models, scored.select(F.col("m").cast("int"), "rid", "margin")
+
+
+def _tree_arrays(model: BoostedModel):
+    feat = np.stack([t.feature for t in model.trees]) if model.trees else np.zeros((0, 1), dtype=np.int64)
+    thr = np.stack([t.threshold for t in model.trees]) if model.trees else np.zeros((0, 1), dtype=np.int64)
+    val = np.stack([t.value for t in model.trees]) if model.trees else np.zeros((0, 1))
+    return feat, thr, val
+
+
+def _margins(bins: np.ndarray, feat, thr, val, depth: int, base: float, staged: bool):
+    n = bins.shape[0]
+    rows = np.arange(n)
+    margin = np.full(n, base)
+    stages = np.empty((n, len(feat))) if staged else None
+    for t in range(len(feat)):
+        node = np.zeros(n, dtype=np.int64)
+        for _ in range(depth):
+            f = feat[t][node]
+            split = f >= 0
+            b = bins[rows, np.where(split, f, 0)]
+            node = np.where(split, 2 * node + 1 + (b > thr[t][node]), node)
+        margin = margin + val[t][node]
+        if staged:
+            stages[:, t] = margin
+    return margin, stages
+
+
+def predict(model: BoostedModel, data: DataFrame, key: str, out: str = "probability") -> DataFrame:
+    """(key, probability of a download) for every row of ``data``.
+
+    Trees are model parameters (rounds x nodes); each task walks them over its
+    Arrow batches with numpy.
+    """
+    feat, thr, val = _tree_arrays(model)
+    depth, base = model.max_depth, model.base_margin
+    binned = data.select(F.col(key).alias("_key"), model.binning.bins_column().alias("bins"))
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            bins = np.stack(pdf["bins"].to_numpy()) if len(pdf) else np.zeros((0, len(model.features)), dtype=int)
+            margin, _ = _margins(bins, feat, thr, val, depth, base, staged=False)
+            yield pd.DataFrame({"_key": pdf["_key"], out: 1 / (1 + np.exp(-np.clip(margin, -500, 500)))})
+
+    return binned.mapInPandas(score, f"_key long, {out} double").withColumnRenamed("_key", key)
+
+
+def staged_probabilities(model: BoostedModel, data: DataFrame, key: str, label: str) -> DataFrame:
+    """(key, label, round, probability) after each round, for per-round evaluation."""
+    feat, thr, val = _tree_arrays(model)
+    depth, base = model.max_depth, model.base_margin
+    binned = data.select(F.col(key).alias("_key"), F.col(label).cast("int").alias("label"),
+                         model.binning.bins_column().alias("bins"))
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            bins = np.stack(pdf["bins"].to_numpy())
+            _, stages = _margins(bins, feat, thr, val, depth, base, staged=True)
+            n, r = stages.shape
+            yield pd.DataFrame({
+                "_key": np.repeat(pdf["_key"].to_numpy(), r),
+                "label": np.repeat(pdf["label"].to_numpy(), r),
+                "round": np.tile(np.arange(1, r + 1), n).astype("int32"),
+                "probability": (1 / (1 + np.exp(-np.clip(stages, -500, 500)))).ravel(),
+            })
+
+    return binned.mapInPandas(score, "_key long, label int, round int, probability double") \
+        .withColumnRenamed("_key", key)

@@ -1,0 +1,337 @@
+"""Extremely randomized trees and discrete AdaBoost over stumps, as Spark jobs.
+
+Both learners are grown level by level (trees) or round by round (stumps).
+Each step is one grouped aggregate over the cached training rows: every task
+walks its rows with numpy and emits partial sums keyed by a small statistic
+cell, and a grouped sum merges them.  Only the merged statistic -- bounded by
+trees x nodes x candidates, or features x bins -- reaches the driver, which
+picks the splits.  Several models (cross-validation folds, or a refit on all
+rows) can be grown in the same jobs: model m skips rows of its held-out fold.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clicklens.models.binning import Binning, fit_binning
+from clicklens.models.boosting import NEVER_TRAIN, _checkpoint
+
+# --------------------------------------------------------------------------
+# Extremely randomized trees (Geurts, Ernst and Wehenkel, 2006)
+
+
+@dataclass
+class ExtraTreesModel:
+    features: list[str]
+    max_depth: int
+    feature: np.ndarray    # (trees, nodes) split feature, -1 at leaves
+    threshold: np.ndarray  # (trees, nodes) go left when value <= threshold
+    value: np.ndarray      # (trees, nodes) download share of the training rows at the node
+
+
+def _walk_raw(x: np.ndarray, feature: np.ndarray, threshold: np.ndarray, depth: int) -> np.ndarray:
+    n = x.shape[0]
+    rows = np.arange(n)
+    node = np.zeros(n, dtype=np.int64)
+    for _ in range(depth):
+        f = feature[node]
+        split = f >= 0
+        v = x[rows, np.where(split, f, 0)]
+        node = np.where(split, 2 * node + 1 + (v > threshold[node]), node)
+    return node
+
+
+def _rows(pdf: pd.DataFrame, n_feat: int):
+    return pdf[[f"x{i}" for i in range(n_feat)]].to_numpy(dtype=np.float64), pdf["y"].to_numpy(), \
+        pdf["fold"].to_numpy()
+
+
+def _et_range_task(level, feature, threshold, is_open, cands, model_fold, n_feat):
+    """Per-task min and max of each candidate feature per (tree, node)."""
+    width, first = 2 ** level, 2 ** level - 1
+    n_models, k = feature.shape[0], cands.shape[2]
+
+    def run(batches):
+        lo = np.full((n_models, width, k), np.inf)
+        hi = np.full((n_models, width, k), -np.inf)
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            x, y, fold = _rows(pdf, n_feat)
+            for m in range(n_models):
+                node = _walk_raw(x, feature[m], threshold[m], level)
+                sel = (fold != NEVER_TRAIN) & (fold != model_fold[m]) & is_open[m][node]
+                if not sel.any():
+                    continue
+                local = node[sel] - first
+                for c in range(k):
+                    v = x[sel, :][np.arange(sel.sum()), cands[m, local, c]]
+                    np.minimum.at(lo[m, :, c], local, v)
+                    np.maximum.at(hi[m, :, c], local, v)
+        ok = np.isfinite(lo)
+        mm, nn, cc = np.nonzero(ok)
+        yield pd.DataFrame({"cell": np.ravel_multi_index((mm, nn, cc), lo.shape).astype("int64"),
+                            "lo": lo[ok], "hi": hi[ok]})
+    return run
+
+
+def _et_count_task(level, feature, threshold, is_open, cands, cut, model_fold, n_feat):
+    """Per-task (rows, downloads) at each node and left of each candidate cut."""
+    width, first = 2 ** level, 2 ** level - 1
+    n_models, k = feature.shape[0], cands.shape[2]
+
+    def run(batches):
+        shape = (n_models, width, k + 1, 2)  # candidate k = whole node
+        acc = np.zeros(shape)
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            x, y, fold = _rows(pdf, n_feat)
+            for m in range(n_models):
+                node = _walk_raw(x, feature[m], threshold[m], level)
+                sel = (fold != NEVER_TRAIN) & (fold != model_fold[m]) & is_open[m][node]
+                if not sel.any():
+                    continue
+                local = node[sel] - first
+                ys = y[sel]
+                xs = x[sel]
+                acc[m, :, k, 0] += np.bincount(local, None, width)
+                acc[m, :, k, 1] += np.bincount(local, ys, width)
+                for c in range(k):
+                    left = xs[np.arange(len(local)), cands[m, local, c]] <= cut[m, local, c]
+                    acc[m, :, c, 0] += np.bincount(local[left], None, width)
+                    acc[m, :, c, 1] += np.bincount(local[left], ys[left], width)
+        mm, nn, cc, ss = np.nonzero(acc)
+        yield pd.DataFrame({"cell": np.ravel_multi_index((mm, nn, cc, ss), shape).astype("int64"),
+                            "v": acc[mm, nn, cc, ss]})
+    return run
+
+
+def _gini(n, pos):
+    p = np.where(n > 0, pos / np.where(n > 0, n, 1), 0)
+    return 2 * p * (1 - p)
+
+
+def train_extra_trees(data: DataFrame, features: list[str], trees: int = 32, max_depth: int = 12,
+                      max_features: int | None = None, min_samples_split: int = 2, seed: int = 0,
+                      fold: str | None = None, holdout_folds: list[int] | None = None,
+                      key: str = "click_seq", label: str = "is_attributed") -> list[ExtraTreesModel]:
+    """Grow ``trees`` extremely randomized trees per held-out fold, all in shared jobs.
+
+    Every tree sees all of its training rows (no bootstrap).  At each node
+    ``max_features`` features are drawn (default floor(sqrt(#features))), each
+    gets one threshold drawn uniformly between the node's smallest and
+    largest value, and the cut with the largest Gini decrease is kept.
+    """
+    holdout_folds = holdout_folds if holdout_folds is not None else [NEVER_TRAIN]
+    n_feat = len(features)
+    k = max_features or max(1, int(math.sqrt(n_feat)))
+    n_models = trees * len(holdout_folds)
+    model_fold = np.repeat(np.array(holdout_folds), trees)
+    n_nodes = 2 ** (max_depth + 1) - 1
+    rng = np.random.default_rng(seed)
+    state = _checkpoint(data.select(
+        F.col(key).alias("rid"), *[F.col(f).cast("double").alias(f"x{i}") for i, f in enumerate(features)],
+        F.col(label).cast("double").alias("y"),
+        (F.col(fold).cast("int") if fold else F.lit(0)).alias("fold")))
+    feature = np.full((n_models, n_nodes), -1, dtype=np.int64)
+    threshold = np.zeros((n_models, n_nodes))
+    value = np.zeros((n_models, n_nodes))
+    is_open = np.zeros((n_models, n_nodes), dtype=bool)
+    is_open[:, 0] = True
+    for level in range(max_depth + 1):
+        if not is_open.any():
+            break
+        width, first = 2 ** level, 2 ** level - 1
+        cands = np.stack([np.stack([rng.choice(n_feat, k, replace=False) for _ in range(width)])
+                          for _ in range(n_models)])
+        r = (state.mapInPandas(_et_range_task(level, feature, threshold, is_open, cands, model_fold, n_feat),
+                               "cell long, lo double, hi double")
+             .groupBy("cell").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).toPandas())
+        lo = np.full((n_models, width, k), np.nan)
+        hi = np.full((n_models, width, k), np.nan)
+        idx = np.unravel_index(r["cell"].to_numpy(), lo.shape)
+        lo[idx], hi[idx] = r["lo"].to_numpy(), r["hi"].to_numpy()
+        cut = lo + rng.random(lo.shape) * (hi - lo)
+        cut = np.where(np.isfinite(cut), cut, 0.0)
+        c = (state.mapInPandas(_et_count_task(level, feature, threshold, is_open, cands, cut, model_fold, n_feat),
+                               "cell long, v double")
+             .groupBy("cell").agg(F.sum("v").alias("v")).toPandas())
+        acc = np.zeros((n_models, width, k + 1, 2))
+        acc[np.unravel_index(c["cell"].to_numpy(), acc.shape)] = c["v"].to_numpy()
+        n_all, pos_all = acc[:, :, k, 0], acc[:, :, k, 1]
+        nl, pl = acc[:, :, :k, 0], acc[:, :, :k, 1]
+        nr, pr = n_all[..., None] - nl, pos_all[..., None] - pl
+        parent = _gini(n_all, pos_all)[..., None]
+        decrease = parent - (nl * _gini(nl, pl) + nr * _gini(nr, pr)) / np.where(n_all > 0, n_all, 1)[..., None]
+        usable = (nl > 0) & (nr > 0) & (hi > lo)
+        decrease = np.where(usable, decrease, -np.inf)
+        best = np.argmax(decrease, axis=2)
+        next_open = np.zeros_like(is_open)
+        for m in range(n_models):
+            for j in range(width):
+                nd = first + j
+                if not is_open[m, nd] or n_all[m, j] == 0:
+                    continue
+                value[m, nd] = pos_all[m, j] / n_all[m, j]
+                pure = pos_all[m, j] in (0, n_all[m, j])
+                b = best[m, j]
+                if (level < max_depth and not pure and n_all[m, j] >= min_samples_split
+                        and np.isfinite(decrease[m, j, b])):
+                    feature[m, nd], threshold[m, nd] = cands[m, j, b], cut[m, j, b]
+                    next_open[m, 2 * nd + 1] = next_open[m, 2 * nd + 2] = True
+        is_open = next_open
+    state.unpersist()
+    return [ExtraTreesModel(features, max_depth, feature[i * trees:(i + 1) * trees],
+                            threshold[i * trees:(i + 1) * trees], value[i * trees:(i + 1) * trees])
+            for i in range(len(holdout_folds))]
+
+
+def predict_extra_trees(model: ExtraTreesModel, data: DataFrame, key: str, out: str = "probability") -> DataFrame:
+    """Mean over trees of the leaf's download share, per row."""
+    feats, n_feat = model.features, len(model.features)
+    rows = data.select(F.col(key).alias("_key"), *[F.col(f).cast("double").alias(f"x{i}") for i, f in enumerate(feats)])
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            x = pdf[[f"x{i}" for i in range(n_feat)]].to_numpy(dtype=np.float64)
+            total = np.zeros(len(pdf))
+            for t in range(model.feature.shape[0]):
+                total += model.value[t][_walk_raw(x, model.feature[t], model.threshold[t], model.max_depth)]
+            yield pd.DataFrame({"_key": pdf["_key"], out: total / max(1, model.feature.shape[0])})
+
+    return rows.mapInPandas(score, f"_key long, {out} double").withColumnRenamed("_key", key)
+
+
+# --------------------------------------------------------------------------
+# Discrete AdaBoost over decision stumps (Freund and Schapire, 1997)
+
+
+@dataclass
+class StumpModel:
+    features: list[str]
+    binning: Binning
+    stumps: list[tuple[int, int, int, float]]  # (feature, bin threshold, class of the left side, vote)
+
+
+def _stump_votes(bins: np.ndarray, stumps) -> tuple[np.ndarray, np.ndarray]:
+    """Weighted votes for a download and the total vote, per row."""
+    yes = np.zeros(bins.shape[0])
+    total = 0.0
+    for f, b, left_class, alpha in stumps:
+        left = bins[:, f] <= b
+        pred = np.where(left, left_class, 1 - left_class)
+        yes += alpha * pred
+        total += alpha
+    return yes, np.full(bins.shape[0], total)
+
+
+def _stump_task(stumps_per_model, model_fold, n_feat, max_bin):
+    """Per-task weighted (downloads, others) per (model, feature, bin) under the current weights."""
+    n_models = len(model_fold)
+
+    def run(batches):
+        acc = np.zeros((n_models, n_feat, max_bin, 2))
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            bins = pdf[[f"b{i}" for i in range(n_feat)]].to_numpy(dtype=np.int64)
+            y, fold = pdf["y"].to_numpy(), pdf["fold"].to_numpy()
+            for m in range(n_models):
+                sel = (fold != NEVER_TRAIN) & (fold != model_fold[m])
+                if not sel.any():
+                    continue
+                b, ys = bins[sel], y[sel]
+                # Weight of a row: exp(sum of votes of the stumps that missed it).
+                logw = np.zeros(len(ys))
+                for f, t, left_class, alpha in stumps_per_model[m]:
+                    pred = np.where(b[:, f] <= t, left_class, 1 - left_class)
+                    logw += alpha * (pred != ys)
+                w = np.exp(logw)
+                for f in range(n_feat):
+                    acc[m, f, :, 0] += np.bincount(b[:, f], w * ys, max_bin)
+                    acc[m, f, :, 1] += np.bincount(b[:, f], w * (1 - ys), max_bin)
+        mm, ff, bb, ss = np.nonzero(acc)
+        yield pd.DataFrame({"cell": np.ravel_multi_index((mm, ff, bb, ss), acc.shape).astype("int64"),
+                            "v": acc[mm, ff, bb, ss]})
+    return run
+
+
+def train_adaboost(data: DataFrame, features: list[str], rounds: int = 32, max_bins: int = 64,
+                   fold: str | None = None, holdout_folds: list[int] | None = None,
+                   key: str = "click_seq", label: str = "is_attributed") -> list[StumpModel]:
+    """Discrete AdaBoost: each round fits the stump with the lowest weighted error.
+
+    A stump's vote is log((1 - err) / err); misclassified clicks have their
+    weight multiplied by exp(vote).  Weights are recomputed in each task from
+    the stumps so far, so each round is one aggregate with no growing lineage.
+    """
+    holdout_folds = holdout_folds if holdout_folds is not None else [NEVER_TRAIN]
+    n_models, n_feat = len(holdout_folds), len(features)
+    fold_col = F.col(fold).cast("int") if fold else F.lit(0)
+    binning = fit_binning(data.where(fold_col != NEVER_TRAIN), features, max_bins)
+    n_bins = [binning.n_bins(f) for f in features]
+    max_bin = int(max(n_bins))
+    state = _checkpoint(data.select(
+        F.col(key).alias("rid"), *[binning.bin_expr(f).alias(f"b{i}") for i, f in enumerate(features)],
+        F.col(label).cast("double").alias("y"), fold_col.alias("fold")))
+    stumps = [[] for _ in range(n_models)]
+    done = [False] * n_models
+    for _ in range(rounds):
+        if all(done):
+            break
+        r = (state.mapInPandas(_stump_task([list(s) for s in stumps], holdout_folds, n_feat, max_bin),
+                               "cell long, v double")
+             .groupBy("cell").agg(F.sum("v").alias("v")).toPandas())
+        acc = np.zeros((n_models, n_feat, max_bin, 2))
+        acc[np.unravel_index(r["cell"].to_numpy(), acc.shape)] = r["v"].to_numpy()
+        for m in range(n_models):
+            if done[m]:
+                continue
+            pos, neg = acc[m, :, :, 0], acc[m, :, :, 1]
+            total = pos[0].sum() + neg[0].sum()
+            if total <= 0:
+                done[m] = True
+                continue
+            cp, cn = np.cumsum(pos, axis=1), np.cumsum(neg, axis=1)
+            tp, tn = pos.sum(axis=1)[:, None], neg.sum(axis=1)[:, None]
+            err_left0 = (cp + (tn - cn)) / total   # left predicts 0, right predicts 1
+            err_left1 = (cn + (tp - cp)) / total   # left predicts 1, right predicts 0
+            limit = np.arange(max_bin)[None, :] < np.array(n_bins)[:, None]
+            err_left0 = np.where(limit, err_left0, np.inf)
+            err_left1 = np.where(limit, err_left1, np.inf)
+            both = np.stack([err_left0, err_left1])
+            c, f, b = np.unravel_index(int(np.argmin(both)), both.shape)
+            err = float(both[c, f, b])
+            if err >= 0.5:
+                done[m] = True
+                continue
+            err = max(err, 1e-10)
+            stumps[m].append((int(f), int(b), int(c), math.log((1 - err) / err)))
+            if err <= 1e-10:
+                done[m] = True
+    state.unpersist()
+    return [StumpModel(features, binning, s) for s in stumps]
+
+
+def predict_adaboost(model: StumpModel, data: DataFrame, key: str, out: str = "probability") -> DataFrame:
+    """Weighted vote share for a download, in [0, 1]."""
+    n_feat = len(model.features)
+    rows = data.select(F.col(key).alias("_key"),
+                       *[model.binning.bin_expr(f).alias(f"b{i}") for i, f in enumerate(model.features)])
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            bins = pdf[[f"b{i}" for i in range(n_feat)]].to_numpy(dtype=np.int64)
+            yes, total = _stump_votes(bins, model.stumps)
+            share = np.where(total > 0, yes / np.where(total > 0, total, 1), 0.5)
+            yield pd.DataFrame({"_key": pdf["_key"], out: share})
+
+    return rows.mapInPandas(score, f"_key long, {out} double").withColumnRenamed("_key", key)

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from clicklens.functions.time import add_time_parts, delay_seconds, round_to_hour
 from clicklens.operators import reports
+from clicklens.operators.clicks import distinct_clicks
 from clicklens.plans.common import load_clicks
+from clicklens.plans.features import write_table
+from clicklens.session import new_output_dir
 from clicklens.sources.tables import CODE_COLUMNS, read_table
 
 # Distinct clicks: rows sharing a click_seq are identical copies.
@@ -277,3 +280,47 @@ FROM c WHERE ip IS NOT NULL GROUP BY ip"""
 def ip_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One fraud-screening profile per ip."""
     return reports.ip_activity_profile(load_clicks(spark, data_dir))
+
+
+EXPLORE_CLICK_LOG_SQL = _CLICKS + "\nUNION ALL\n".join(
+    f"""SELECT '{k}' AS dimension, CAST({k} AS BIGINT) AS value, count(*) AS click_count,
+       avg(is_attributed) AS prop_downloaded,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, {k}) AS INTEGER) AS rank
+FROM c WHERE {k} IS NOT NULL GROUP BY {k}""" for k in CODE_COLUMNS)
+
+
+def explore_click_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the whole exploration; write every report and return the stacked conversion reports.
+
+    The log is deduplicated once and written next to the reports, so the
+    fifteen reports scan a clean table instead of repeating the shuffle.
+    """
+    out = output_dir or new_output_dir(spark, "exploration")
+    log = read_table(spark, data_dir, "click_log")
+    clicks = write_table(distinct_clicks(log), f"{out}/clicks")
+    downloads = clicks.where(F.col("is_attributed") == 1)
+    side = {
+        "profile_columns": reports.profile_columns(clicks),
+        "distinct_code_counts": reports.distinct_code_counts(log, CODE_COLUMNS),
+        "describe_columns": reports.describe_nominal(clicks, _DESCRIBED),
+        "label_counts": reports.label_counts(clicks),
+        "label_share": reports.label_share(clicks),
+        "describe_attributed": reports.describe_nominal(downloads, ["attributed_time", "is_attributed"]),
+        "clicks_by_app": reports.clicks_per_value(clicks, "app"),
+        "clicks_by_ip": reports.clicks_per_value(clicks, "ip"),
+        "downloads_by_time": reports.clicks_per_value(clicks, "attributed_time"),
+        "top_ips": reports.top_by_clicks(clicks, "ip", 10),
+        "hourly_clicks": reports.hourly(clicks).select("click_rnd", "click_count"),
+        "hourly_conversion": reports.hourly(clicks).select("click_rnd", "prop_downloaded"),
+        "describe_delay": reports.delay_summary(clicks),
+        "first_attributed": reports.first_attributed(clicks, 15),
+    }
+    for name, report in side.items():
+        report.write.parquet(f"{out}/{name}")
+    stacked = None
+    for key in CODE_COLUMNS:
+        part = reports.conversion_by(clicks, key).select(
+            F.lit(key).alias("dimension"), F.col(key).cast("long").alias("value"),
+            "click_count", "prop_downloaded", "rank")
+        stacked = part if stacked is None else stacked.unionByName(part)
+    return write_table(stacked, f"{out}/conversion")
