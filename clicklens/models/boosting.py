@@ -104,9 +104,28 @@ def _leaf(g: float, h: float, p: BoostParams) -> float:
     return p.learning_rate * w
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """At least one partition per core: every level job walks all rows in numpy.
+
+    Small inputs arrive in few partitions after adaptive coalescing; large
+    ones keep their partitioning.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _checkpoint(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared folder (cutting its lineage) and cache the result.
+
+    Later jobs read the in-memory copy; a lost executor's blocks are rebuilt
+    from the checkpoint files, not from the lineage.
+    """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    saved = df.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+    saved.count()
+    return saved
 
 
 def prepare(data: DataFrame, features: list[str], key: str, label: str, fold: str | None,
@@ -266,7 +285,7 @@ def train_boosted(data: DataFrame, features: list[str], params: BoostParams,
         base.append(math.log(p0 / (1 - p0)))
     flat = rows.select("rid", *[F.col("bins")[i].alias(f"b{i}") for i in range(len(features))],
                        "y", "w", "fold", *[F.lit(b).alias(f"m{i}") for i, b in enumerate(base)])
-    state = _checkpoint(flat)
+    state = _checkpoint(_spread(flat))
     schema = state.schema
     models = [BoostedModel(features, binning, base[m], depth) for m in range(n_models)]
     rng = np.random.default_rng(params.seed)

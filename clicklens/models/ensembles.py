@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.models.binning import Binning, fit_binning
-from clicklens.models.boosting import NEVER_TRAIN, _checkpoint
+from clicklens.models.boosting import NEVER_TRAIN, _checkpoint, _spread
 
 # --------------------------------------------------------------------------
 # Extremely randomized trees (Geurts, Ernst and Wehenkel, 2006)
@@ -137,10 +137,10 @@ def train_extra_trees(data: DataFrame, features: list[str], trees: int = 32, max
     model_fold = np.repeat(np.array(holdout_folds), trees)
     n_nodes = 2 ** (max_depth + 1) - 1
     rng = np.random.default_rng(seed)
-    state = _checkpoint(data.select(
+    state = _checkpoint(_spread(data.select(
         F.col(key).alias("rid"), *[F.col(f).cast("double").alias(f"x{i}") for i, f in enumerate(features)],
         F.col(label).cast("double").alias("y"),
-        (F.col(fold).cast("int") if fold else F.lit(0)).alias("fold")))
+        (F.col(fold).cast("int") if fold else F.lit(0)).alias("fold"))))
     feature = np.full((n_models, n_nodes), -1, dtype=np.int64)
     threshold = np.zeros((n_models, n_nodes))
     value = np.zeros((n_models, n_nodes))
@@ -279,9 +279,9 @@ def train_adaboost(data: DataFrame, features: list[str], rounds: int = 32, max_b
     binning = fit_binning(data.where(fold_col != NEVER_TRAIN), features, max_bins)
     n_bins = [binning.n_bins(f) for f in features]
     max_bin = int(max(n_bins))
-    state = _checkpoint(data.select(
+    state = _checkpoint(_spread(data.select(
         F.col(key).alias("rid"), *[binning.bin_expr(f).alias(f"b{i}") for i, f in enumerate(features)],
-        F.col(label).cast("double").alias("y"), fold_col.alias("fold")))
+        F.col(label).cast("double").alias("y"), fold_col.alias("fold"))))
     stumps = [[] for _ in range(n_models)]
     done = [False] * n_models
     for _ in range(rounds):

@@ -102,14 +102,17 @@ def add_group_features(clicks: DataFrame, names: list[str] | None = None,
         else:
             by_keys.setdefault(tuple(keys), []).append(name)
     out = clicks
+    # Running counts first, while the rows are still narrow; their range
+    # counts and every aggregate read ``clicks``, so the growing join is
+    # never evaluated twice.
+    for name in seqs:
+        _, keys, _ = GROUP_FEATURES[name]
+        out = running_count(out, keys, order_col, name, counts_from=clicks)
     for keys, feats in by_keys.items():
         keys = list(keys)
         aggs = [_aggregate(GROUP_FEATURES[f][0], GROUP_FEATURES[f][2]).alias(f) for f in feats]
         stats = clicks.where(_not_null(keys)).groupBy(*keys).agg(*aggs)
         out = out.join(stats, keys, "left")
-    for name in seqs:
-        _, keys, _ = GROUP_FEATURES[name]
-        out = running_count(out, keys, order_col, name)
     return out
 
 

@@ -95,7 +95,7 @@ def global_rank(df: DataFrame, order: list[tuple[str, bool]], name: str = "rank"
 
 
 def running_count(df: DataFrame, keys: list[str], order_col: str, name: str,
-                  bucket_width: int = 1 << 20) -> DataFrame:
+                  bucket_width: int = 1 << 20, counts_from: DataFrame | None = None) -> DataFrame:
     """Add ``name``: rows with the same ``keys`` and a smaller ``order_col``.
 
     ``order_col`` is an integer that is unique per row (a click sequence or
@@ -103,14 +103,18 @@ def running_count(df: DataFrame, keys: list[str], order_col: str, name: str,
     hot key (an ip with a third of the log) is spread over many tasks: each
     (keys, range) group is numbered locally and shifted by the counts of the
     same keys in earlier ranges.  Rows with a NULL key get NULL.
+
+    The range counts are taken from ``counts_from`` when given (a table with
+    the same rows, such as the one ``df`` was derived from by adding columns),
+    so ``df`` itself is read once.
     """
     bucket = F.floor(F.col(order_col) / F.lit(bucket_width)).cast("long")
     not_null = F.lit(True)
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
-    data = df.withColumn("_rc_bucket", bucket)
-    valid = data.where(not_null)
-    counts = valid.groupBy(*keys, "_rc_bucket").agg(F.count(F.lit(1)).alias("_rc_n"))
+    source = counts_from if counts_from is not None else df
+    counts = (source.where(not_null).groupBy(*keys, bucket.alias("_rc_bucket"))
+              .agg(F.count(F.lit(1)).alias("_rc_n")))
     # Per key the ranges are few (log size / bucket_width), so this window is
     # small even for the hottest key.
     earlier = Window.partitionBy(*keys).orderBy("_rc_bucket").rowsBetween(
@@ -118,8 +122,8 @@ def running_count(df: DataFrame, keys: list[str], order_col: str, name: str,
     offsets = counts.select(*keys, "_rc_bucket",
                             F.coalesce(F.sum("_rc_n").over(earlier), F.lit(0)).alias("_rc_off"))
     within = Window.partitionBy(*keys, "_rc_bucket").orderBy(order_col)
-    numbered = (valid.join(offsets, [*keys, "_rc_bucket"])
-                .withColumn(name, (F.col("_rc_off") + F.row_number().over(within) - 1).cast("long"))
-                .drop("_rc_bucket", "_rc_off"))
-    nulls = data.where(~not_null).drop("_rc_bucket").withColumn(name, F.lit(None).cast("long"))
-    return numbered.unionByName(nulls)
+    position = F.col("_rc_off") + F.row_number().over(within) - 1
+    return (df.withColumn("_rc_bucket", bucket)
+            .join(offsets, [*keys, "_rc_bucket"], "left")
+            .withColumn(name, F.when(not_null, position).cast("long"))
+            .drop("_rc_bucket", "_rc_off"))

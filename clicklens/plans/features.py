@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clicklens.operators.features import (BASE_INPUTS, FEATURE_NAMES, GROUP_FEATURES, NARROW_BITS,
                                           add_group_features, narrow_counts, with_time_parts)
 from clicklens.plans.common import load_clicks
-from clicklens.session import new_output_dir
+from clicklens.session import new_output_dir, shared_dir
 from clicklens.sources.tables import read_table
 
 _TIMED = """WITH c AS (SELECT DISTINCT * FROM {table}),
@@ -143,8 +143,16 @@ def base_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def click_features(clicks: DataFrame, key: str, label: str | None) -> DataFrame:
-    """Base inputs plus all sixteen group features, ``key`` giving file order."""
+    """Base inputs plus all sixteen group features, ``key`` giving file order.
+
+    The distinct clicks with their time parts are written once to the shared
+    folder (a reliable checkpoint): the eight aggregates, two range-count
+    tables and the main pass all read that table instead of repeating the
+    scan and the deduplication shuffle.
+    """
     timed = with_time_parts(clicks)
+    shared_dir(clicks.sparkSession)
+    timed = timed.checkpoint(eager=True)
     feats = add_group_features(timed, FEATURE_NAMES, order_col=key)
     cols = [key, *BASE_INPUTS, *FEATURE_NAMES] + ([label] if label else [])
     return feats.select(*cols)

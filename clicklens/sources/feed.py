@@ -83,18 +83,34 @@ def deliveries(lines: DataFrame) -> DataFrame:
             .withColumn("is_current", F.col("received_at") == F.max("received_at").over(latest)))
 
 
+FIELD_NAMES = ["click_id", "ip", "app", "device", "os", "channel", "click_time", "attributed_time",
+               "is_attributed"]
+
+
 def records(lines: DataFrame, delivery_info: DataFrame) -> DataFrame:
-    """Non-blank record lines with their delivery's layout and trimmed fields."""
+    """Non-blank record lines with their delivery's layout and their fields by header name.
+
+    Each named field (``f_<name>``, NULL when the layout lacks it) and each
+    parsed time is computed once into its own column, so the validation rules
+    and the typed output read columns instead of repeating the lookups.
+    """
     clean = strip_cr(F.col("line"))
     recs = (lines.where((F.col("line_no") > 1) & (F.trim(clean) != ""))
             .withColumn("fields", split_fields(clean)))
     info = delivery_info.select("file_name", "received_at", "layout", "header_fields", "is_current")
-    return recs.join(info, ["file_name", "received_at"])
+    joined = recs.join(info, ["file_name", "received_at"])
+    named = joined.select("*", *[_lookup(n).alias(f"f_{n}") for n in FIELD_NAMES])
+    return named.select("*", parse_time(F.col("f_click_time")).alias("t_click_time"),
+                        parse_time(F.col("f_attributed_time")).alias("t_attributed_time"))
 
 
-def _field(name: str) -> Column:
+def _lookup(name: str) -> Column:
     pos = F.array_position(F.col("header_fields"), name)
-    return F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int")))
+    return F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int")))
+
+
+def _field(name: str) -> Column:
+    return F.col(f"f_{name}")
 
 
 def rejection_reason() -> Column:
@@ -103,9 +119,8 @@ def rejection_reason() -> Column:
     is_labelled = F.col("layout").isin(*LABELLED_LAYOUTS)
     code_ok = (_optional_digits(_field("app"), MAX_UINT16) & _optional_digits(_field("device"), MAX_UINT16)
                & _optional_digits(_field("os"), MAX_UINT16) & _optional_digits(_field("channel"), MAX_UINT32))
-    click_time_ok = parse_time(_field("click_time")).isNotNull()
-    attributed = _field("attributed_time")
-    attributed_ok = (attributed == "") | parse_time(attributed).isNotNull()
+    click_time_ok = F.col("t_click_time").isNotNull()
+    attributed_ok = (_field("attributed_time") == "") | F.col("t_attributed_time").isNotNull()
     time_ok = F.when(is_labelled, click_time_ok & attributed_ok).otherwise(click_time_ok)
     label_ok = F.when(is_labelled, _field("is_attributed").isin("0", "1")).otherwise(F.lit(True))
     click_id_ok = F.when(is_unlabelled, _digits_at_most(_field("click_id"), MAX_BIGINT)).otherwise(F.lit(True))
@@ -129,8 +144,8 @@ def typed_labelled(valid: DataFrame) -> DataFrame:
         _typed("ip", "long").alias("ip"), _typed("app", "int").alias("app"),
         _typed("device", "int").alias("device"), _typed("os", "int").alias("os"),
         _typed("channel", "long").alias("channel"),
-        parse_time(_field("click_time")).alias("click_time"),
-        parse_time(_field("attributed_time")).alias("attributed_time"),
+        F.col("t_click_time").alias("click_time"),
+        F.col("t_attributed_time").alias("attributed_time"),
         _field("is_attributed").cast("int").alias("is_attributed"))
 
 
@@ -141,7 +156,7 @@ def typed_unlabelled(valid: DataFrame) -> DataFrame:
         _typed("ip", "long").alias("ip"), _typed("app", "int").alias("app"),
         _typed("device", "int").alias("device"), _typed("os", "int").alias("os"),
         _typed("channel", "long").alias("channel"),
-        parse_time(_field("click_time")).alias("click_time"))
+        F.col("t_click_time").alias("click_time"))
 
 
 def checked_records(lines: DataFrame) -> DataFrame:
