@@ -53,8 +53,8 @@ GROUP_FEATURES: "OrderedDict[str, tuple[str, list[str], str | None]]" = OrderedD
 FEATURE_NAMES = list(GROUP_FEATURES)
 BASE_INPUTS = ["ip", "app", "device", "os", "channel", "hour", "day", "minute"]
 
-# Width of the unsigned integer each count feature was stored in by the
-# original model inputs; values wrap modulo 2**bits.
+# Width of the unsigned integer each count feature is stored in by the
+# legacy model inputs; values wrap modulo 2**bits.
 NARROW_BITS = OrderedDict([
     ("ip_nuniq_channel", 8), ("ip_day_nuniq_hour", 8), ("ip_nuniq_app", 8), ("ip_app_nuniq_os", 8),
     ("ip_nuniq_device", 16), ("ip_day_hour_count", 16), ("ip_app_count", 16), ("ip_app_os_count", 16),
