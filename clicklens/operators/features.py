@@ -117,5 +117,5 @@ def add_group_features(clicks: DataFrame, names: list[str] | None = None,
 
 
 def narrow_counts(features: DataFrame, key: str = "click_seq") -> DataFrame:
-    """Count features wrapped to the unsigned widths the original model stored."""
+    """Count features wrapped to the unsigned widths the legacy model inputs use."""
     return features.select(key, *[wrap_unsigned(n, bits).alias(n) for n, bits in NARROW_BITS.items()])
