@@ -18,6 +18,12 @@ from clicklens.plans.features import write_table
 from clicklens.session import new_output_dir
 from clicklens.sources.tables import CODE_COLUMNS, read_table
 
+
+def _has_delay():
+    """Clicks with both times set: the ones with a click-to-download delay."""
+    return F.col("attributed_time").isNotNull() & F.col("click_time").isNotNull()
+
+
 # Distinct clicks: rows sharing a click_seq are identical copies.
 _CLICKS = "WITH c AS (SELECT DISTINCT * FROM click_log)\n"
 
@@ -37,23 +43,23 @@ CONVERSION_BY_CHANNEL_SQL = _conversion_sql("channel")
 
 def conversion_by_ip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks and download rate per ip, busiest first."""
-    return reports.conversion_by(load_clicks(spark, data_dir), "ip")
+    return reports.conversion_by(load_clicks(spark, data_dir, F.col("ip").isNotNull()), "ip")
 
 
 def conversion_by_app(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.conversion_by(load_clicks(spark, data_dir), "app")
+    return reports.conversion_by(load_clicks(spark, data_dir, F.col("app").isNotNull()), "app")
 
 
 def conversion_by_os(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.conversion_by(load_clicks(spark, data_dir), "os")
+    return reports.conversion_by(load_clicks(spark, data_dir, F.col("os").isNotNull()), "os")
 
 
 def conversion_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.conversion_by(load_clicks(spark, data_dir), "device")
+    return reports.conversion_by(load_clicks(spark, data_dir, F.col("device").isNotNull()), "device")
 
 
 def conversion_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.conversion_by(load_clicks(spark, data_dir), "channel")
+    return reports.conversion_by(load_clicks(spark, data_dir, F.col("channel").isNotNull()), "channel")
 
 
 TOP_IPS_SQL = _CLICKS + """SELECT ip, count(*) AS click_count,
@@ -63,7 +69,7 @@ FROM c WHERE ip IS NOT NULL GROUP BY ip ORDER BY rank LIMIT 10"""
 
 def top_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest ips: candidates for gateways or click farms."""
-    return reports.top_by_clicks(load_clicks(spark, data_dir), "ip", 10)
+    return reports.top_by_clicks(load_clicks(spark, data_dir, F.col("ip").isNotNull()), "ip", 10)
 
 
 CLICKS_BY_APP_SQL = _CLICKS + "SELECT app, count(*) AS click_count FROM c WHERE app IS NOT NULL GROUP BY app"
@@ -71,11 +77,11 @@ CLICKS_BY_IP_SQL = _CLICKS + "SELECT ip, count(*) AS click_count FROM c WHERE ip
 
 
 def clicks_by_app(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.clicks_per_value(load_clicks(spark, data_dir), "app")
+    return reports.clicks_per_value(load_clicks(spark, data_dir, F.col("app").isNotNull()), "app")
 
 
 def clicks_by_ip(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.clicks_per_value(load_clicks(spark, data_dir), "ip")
+    return reports.clicks_per_value(load_clicks(spark, data_dir, F.col("ip").isNotNull()), "ip")
 
 
 DOWNLOADS_BY_TIME_SQL = _CLICKS + """SELECT attributed_time, count(*) AS click_count
@@ -83,7 +89,8 @@ FROM c WHERE attributed_time IS NOT NULL GROUP BY attributed_time"""
 
 
 def downloads_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.clicks_per_value(load_clicks(spark, data_dir), "attributed_time")
+    timed = load_clicks(spark, data_dir, F.col("attributed_time").isNotNull())
+    return reports.clicks_per_value(timed, "attributed_time")
 
 
 LABEL_COUNTS_SQL = _CLICKS + "SELECT is_attributed, count(*) AS click_count FROM c GROUP BY is_attributed"
@@ -117,11 +124,13 @@ ROUND_CLICK_HOUR_SQL = _CLICKS + f"""SELECT click_seq,
 
 
 def hourly_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.hourly(load_clicks(spark, data_dir)).select("click_rnd", "click_count")
+    timed = load_clicks(spark, data_dir, F.col("click_time").isNotNull())
+    return reports.hourly(timed).select("click_rnd", "click_count")
 
 
 def hourly_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.hourly(load_clicks(spark, data_dir)).select("click_rnd", "prop_downloaded")
+    timed = load_clicks(spark, data_dir, F.col("click_time").isNotNull())
+    return reports.hourly(timed).select("click_rnd", "prop_downloaded")
 
 
 def round_click_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,12 +170,12 @@ DELAY_BY_APP_SQL = _DELAYS + f"SELECT app, {_DELAY_MEASURES} FROM d WHERE app IS
 
 def describe_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary of the click-to-download delay in seconds."""
-    return reports.delay_summary(load_clicks(spark, data_dir))
+    return reports.delay_summary(load_clicks(spark, data_dir, _has_delay()))
 
 
 def delay_by_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay summary per app: organic installs versus suspiciously fast ones."""
-    return reports.delay_summary(load_clicks(spark, data_dir), by=["app"])
+    return reports.delay_summary(load_clicks(spark, data_dir, _has_delay() & F.col("app").isNotNull()), by=["app"])
 
 
 FIRST_ATTRIBUTED_SQL = _CLICKS + """SELECT *, CAST(epoch(attributed_time) - epoch(click_time) AS BIGINT) AS delay_seconds
@@ -176,7 +185,7 @@ FIRST_CLICKS_SQL = _CLICKS + "SELECT * FROM c ORDER BY click_seq LIMIT 5"
 
 
 def first_attributed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.first_attributed(load_clicks(spark, data_dir), 15)
+    return reports.first_attributed(load_clicks(spark, data_dir, F.col("is_attributed") == 1), 15)
 
 
 def first_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,7 +246,7 @@ def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_attributed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe download time and label over downloaded clicks only."""
-    downloads = load_clicks(spark, data_dir).where(F.col("is_attributed") == 1)
+    downloads = load_clicks(spark, data_dir, F.col("is_attributed") == 1)
     return reports.describe_nominal(downloads, ["attributed_time", "is_attributed"])
 
 
@@ -249,7 +258,7 @@ FROM c WHERE app IS NOT NULL AND click_time IS NOT NULL GROUP BY 1, 2"""
 
 def app_day_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks, downloads and download rate per app and calendar day."""
-    clicks = load_clicks(spark, data_dir).where(F.col("app").isNotNull() & F.col("click_time").isNotNull())
+    clicks = load_clicks(spark, data_dir, F.col("app").isNotNull() & F.col("click_time").isNotNull())
     downloads = F.sum(F.when(F.col("is_attributed") == 1, 1).otherwise(0)).cast("long")
     return (clicks.groupBy("app", F.to_date("click_time").alias("click_date"))
             .agg(F.count(F.lit(1)).alias("click_count"), downloads.alias("downloads"))
@@ -263,7 +272,7 @@ FROM c WHERE click_time IS NOT NULL GROUP BY 1"""
 
 def conversion_by_click_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks and download rate per hour of the day, pooling all days."""
-    clicks = load_clicks(spark, data_dir).where(F.col("click_time").isNotNull())
+    clicks = load_clicks(spark, data_dir, F.col("click_time").isNotNull())
     return (clicks.groupBy(F.hour("click_time").alias("click_hour"))
             .agg(F.count(F.lit(1)).alias("click_count"), F.avg("is_attributed").alias("prop_downloaded")))
 
@@ -279,7 +288,7 @@ FROM c WHERE ip IS NOT NULL GROUP BY ip"""
 
 def ip_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One fraud-screening profile per ip."""
-    return reports.ip_activity_profile(load_clicks(spark, data_dir))
+    return reports.ip_activity_profile(load_clicks(spark, data_dir, F.col("ip").isNotNull()))
 
 
 EXPLORE_CLICK_LOG_SQL = _CLICKS + "\nUNION ALL\n".join(

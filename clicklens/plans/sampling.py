@@ -55,5 +55,5 @@ FROM u WHERE value IS NOT NULL GROUP BY "column", value"""
 
 def categorical_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Levels of the six categorical model inputs in the training clicks, by frequency."""
-    clicks = load_clicks(spark, data_dir).where(F.col("click_time") < F.lit(TRAIN_END).cast("timestamp_ntz"))
+    clicks = load_clicks(spark, data_dir, F.col("click_time") < F.lit(TRAIN_END).cast("timestamp_ntz"))
     return level_table(clicks)
