@@ -174,8 +174,8 @@ def describe_nominal(clicks: DataFrame, columns: list[str]) -> DataFrame:
         F.min("v_time").alias("first"),
         F.max("v_time").alias("last"),
     )
-    names = spark.createDataFrame([(i, c) for i, c in enumerate(columns)],
-                                  "position int, column string")
+    names = spark.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("position"), F.lit(c).alias("column")) for i, c in enumerate(columns)])))
     top_text = F.coalesce(
         F.col("_best.v_num").cast("string"),
         F.date_format(F.col("_best.v_time"), "yyyy-MM-dd HH:mm:ss"))
