@@ -119,7 +119,7 @@ def _gini(n, pos):
     return 2 * p * (1 - p)
 
 
-def train_extra_trees(data: DataFrame, features: list[str], trees: int = 32, max_depth: int = 12,
+def train_extra_trees(data: DataFrame, features: list[str], trees: int = 32, max_depth: int = 14,
                       max_features: int | None = None, min_samples_split: int = 2, seed: int = 0,
                       fold: str | None = None, holdout_folds: list[int] | None = None,
                       key: str = "click_seq", label: str = "is_attributed") -> list[ExtraTreesModel]:
@@ -152,7 +152,10 @@ def train_extra_trees(data: DataFrame, features: list[str], trees: int = 32, max
         width, first = 2 ** level, 2 ** level - 1
         cands = np.stack([np.stack([rng.choice(n_feat, k, replace=False) for _ in range(width)])
                           for _ in range(n_models)])
-        r = (state.mapInPandas(_et_range_task(level, feature, threshold, is_open, cands, model_fold, n_feat),
+        # Walking to this level only touches nodes above it: ship just those.
+        upto = 2 ** (level + 1) - 1
+        f_now, t_now, o_now = feature[:, :upto], threshold[:, :upto], is_open[:, :upto]
+        r = (state.mapInPandas(_et_range_task(level, f_now, t_now, o_now, cands, model_fold, n_feat),
                                "cell long, lo double, hi double")
              .groupBy("cell").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).toPandas())
         lo = np.full((n_models, width, k), np.nan)
@@ -161,7 +164,7 @@ def train_extra_trees(data: DataFrame, features: list[str], trees: int = 32, max
         lo[idx], hi[idx] = r["lo"].to_numpy(), r["hi"].to_numpy()
         cut = lo + rng.random(lo.shape) * (hi - lo)
         cut = np.where(np.isfinite(cut), cut, 0.0)
-        c = (state.mapInPandas(_et_count_task(level, feature, threshold, is_open, cands, cut, model_fold, n_feat),
+        c = (state.mapInPandas(_et_count_task(level, f_now, t_now, o_now, cands, cut, model_fold, n_feat),
                                "cell long, v double")
              .groupBy("cell").agg(F.sum("v").alias("v")).toPandas())
         acc = np.zeros((n_models, width, k + 1, 2))
