@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicklens.functions.numeric import int_sample_variance
-from clicklens.functions.time import delay_seconds, round_to_hour
+from clicklens.functions.time import EPOCH, delay_seconds, epoch_seconds, round_to_hour
 from clicklens.operators.ranking import global_rank
 
 
@@ -209,3 +209,23 @@ def ip_activity_profile(clicks: DataFrame) -> DataFrame:
                       ("apps", "devices", "oses", "channels", "active_hours")],
                     F.col("first_click").cast("timestamp_ntz").alias("first_click"),
                     F.col("last_click").cast("timestamp_ntz").alias("last_click")))
+
+
+def burst_windows(clicks: DataFrame, minutes: int = 10) -> DataFrame:
+    """Per ip: active windows, clicks, and the busiest fixed window of ``minutes``.
+
+    Windows are aligned to 1970-01-01 00:00:00.  Counts per (ip, window) are
+    partial aggregates; an ip then has one row per active window, bounded by
+    the span of the log, so even the busiest ip reduces in one small group.
+    Ties between windows go to the earliest.
+    """
+    width = minutes * 60
+    start = F.timestamp_add("SECOND", F.floor(epoch_seconds("click_time") / width) * width, F.expr(EPOCH))
+    per_window = (clicks.where(F.col("ip").isNotNull() & F.col("click_time").isNotNull())
+                  .groupBy("ip", start.alias("window_start"))
+                  .agg(F.count(F.lit(1)).alias("n")))
+    best = F.min(F.struct((-F.col("n")).alias("neg"), F.col("window_start").alias("start")))
+    return (per_window.groupBy("ip")
+            .agg(F.count(F.lit(1)).alias("windows"), F.sum("n").alias("clicks"), best.alias("_best"))
+            .select("ip", F.col("windows").cast("long"), F.col("clicks").cast("long"),
+                    F.col("_best.start").alias("peak_start"), (-F.col("_best.neg")).cast("long").alias("peak_clicks")))

@@ -333,3 +333,18 @@ def explore_click_log(spark: SparkSession, data_dir: str, output_dir: str | None
             "click_count", "prop_downloaded", "rank")
         stacked = part if stacked is None else stacked.unionByName(part)
     return write_table(stacked, f"{out}/conversion")
+
+
+IP_BURST_WINDOWS_SQL = _CLICKS + """, w AS (
+  SELECT ip, TIMESTAMP '1970-01-01 00:00:00' + to_seconds(CAST(floor(epoch(click_time) / 600) * 600 AS BIGINT))
+         AS window_start, count(*) AS n
+  FROM c WHERE ip IS NOT NULL AND click_time IS NOT NULL GROUP BY 1, 2)
+SELECT ip, count(*) AS windows, sum(n) AS clicks, arg_min(window_start, (-n, window_start)) AS peak_start,
+       max(n) AS peak_clicks
+FROM w GROUP BY ip"""
+
+
+def ip_burst_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ip, its busiest ten-minute window: bursts of clicks are a click-farm signal."""
+    clicks = load_clicks(spark, data_dir, F.col("ip").isNotNull() & F.col("click_time").isNotNull())
+    return reports.burst_windows(clicks, 10)
