@@ -12,9 +12,10 @@ weight and size, a leaf cap, and positive-class weighting are supported.
 Several models can be grown in the same jobs: each row carries a fold number
 and model m skips the rows of its held-out fold.  A k-fold search therefore
 costs one pass per level for all k models, and the margins of the held-out
-rows are the cross-validated predictions.  Margins live in a cached column
-that is checkpointed to the shared folder every few rounds, so a lost
-executor recomputes at most those rounds.
+rows are the cross-validated predictions.  Margins are stored with the rows
+and refreshed every few rounds (checkpointed to the shared folder and cached);
+the trees grown since are applied inside each task, so a lost executor
+recomputes at most those rounds.
 """
 
 from __future__ import annotations
@@ -197,7 +198,16 @@ def _arrays(pdf: pd.DataFrame, n_feat: int, n_models: int):
     return bins, margin
 
 
-def _histogram_task(level, feat, thr, is_open, chosen, holdout_folds, n_bins, rnd, params):
+def _apply(bins: np.ndarray, margin: np.ndarray, pending, depth: int) -> np.ndarray:
+    """Margins after adding the trees of ``pending`` rounds (each a (feat, thr, val) per model)."""
+    margin = margin.copy()
+    for feat, thr, val in pending:
+        for m in range(margin.shape[1]):
+            margin[:, m] += val[m][_walk(bins, feat[m], thr[m], depth)]
+    return margin
+
+
+def _histogram_task(level, feat, thr, is_open, chosen, holdout_folds, n_bins, rnd, params, pending):
     """Per-task gradient, hessian and count sums per (model, node, feature, bin)."""
     width, first = 2 ** level, 2 ** level - 1
     n_models, n_feat, max_bin = len(holdout_folds), len(n_bins), int(max(n_bins))
@@ -210,6 +220,7 @@ def _histogram_task(level, feat, thr, is_open, chosen, holdout_folds, n_bins, rn
             if not len(pdf):
                 continue
             bins, margin = _arrays(pdf, n_feat, n_models)
+            margin = _apply(bins, margin, pending, params.max_depth)
             y, w = pdf["y"].to_numpy(), pdf["w"].to_numpy()
             fold, rid = pdf["fold"].to_numpy(), pdf["rid"].to_numpy()
             for m in range(n_models):
@@ -236,13 +247,14 @@ def _histogram_task(level, feat, thr, is_open, chosen, holdout_folds, n_bins, rn
     return run
 
 
-def _margin_task(feat, thr, val, depth, n_models, n_feat):
+def _margin_task(pending, depth, n_models, n_feat):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             bins, margin = _arrays(pdf, n_feat, n_models)
+            margin = _apply(bins, margin, pending, depth)
             out = pdf.copy()
             for m in range(n_models):
-                out[f"m{m}"] = margin[:, m] + val[m][_walk(bins, feat[m], thr[m], depth)]
+                out[f"m{m}"] = margin[:, m]
             yield out
     return run
 
@@ -290,7 +302,7 @@ def train_boosted(data: DataFrame, features: list[str], params: BoostParams,
     models = [BoostedModel(features, binning, base[m], depth) for m in range(n_models)]
     rng = np.random.default_rng(params.seed)
     n_cols = max(1, int(math.floor(params.colsample * n_feat + 1e-9)))
-    previous = None
+    pending: list[tuple] = []
     for rnd in range(params.rounds):
         chosen = [np.sort(rng.choice(n_feat, n_cols, replace=False)) if n_cols < n_feat
                   else np.arange(n_feat) for _ in range(n_models)]
@@ -305,13 +317,10 @@ def train_boosted(data: DataFrame, features: list[str], params: BoostParams,
                 break
             width, first = 2 ** level, 2 ** level - 1
             task = _histogram_task(level, feat.copy(), thr.copy(), is_open.copy(), chosen,
-                                   holdout_folds, n_bins, rnd, params)
+                                   holdout_folds, n_bins, rnd, params, list(pending))
             cells = (state.mapInPandas(task, "cell long, G double, H double, N double")
                      .groupBy("cell").agg(F.sum("G").alias("G"), F.sum("H").alias("H"), F.sum("N").alias("N"))
                      .toPandas())
-            if previous is not None:
-                previous.unpersist()
-                previous = None
             shape = (n_models, width, n_feat, max_bin)
             G = np.zeros(shape); H = np.zeros(shape); N = np.zeros(shape)
             idx = np.unravel_index(cells["cell"].to_numpy(), shape)
@@ -337,17 +346,14 @@ def train_boosted(data: DataFrame, features: list[str], params: BoostParams,
             is_open = next_open
         for m in range(n_models):
             models[m].trees.append(Tree(feat[m].copy(), thr[m].copy(), val[m].copy()))
-        updated = state.mapInPandas(_margin_task(feat, thr, val, depth, n_models, n_feat), schema)
-        if (rnd + 1) % params.checkpoint_every == 0 or rnd + 1 == params.rounds:
-            new_state = _checkpoint(updated)
+        # Trees not yet added to the stored margins are applied inside each
+        # task; the stored margins are refreshed every few rounds.
+        pending.append((feat.copy(), thr.copy(), val.copy()))
+        if len(pending) >= params.checkpoint_every or rnd + 1 == params.rounds:
+            new_state = _checkpoint(state.mapInPandas(_margin_task(list(pending), depth, n_models, n_feat), schema))
             state.unpersist()
-            if previous is not None:
-                previous.unpersist()
-            previous = None
-        else:
-            new_state = updated.persist(StorageLevel.MEMORY_AND_DISK)
-            previous = state
-        state = new_state
+            state = new_state
+            pending = []
     margins = F.array(*[F.col(f"m{i}") for i in range(n_models)])
     scored = state.select("rid", "fold", F.posexplode(margins).alias("m", "margin"))
     holdouts = F.array(*[F.lit(h) for h in holdout_folds])
