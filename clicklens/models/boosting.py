@@ -3,8 +3,9 @@
 One boosting round grows one depth-wise tree per model.  Every level is a
 single grouped aggregate of gradient and hessian sums per (model, node,
 feature, bin) over the cached training rows: each task walks its rows down the
-partly grown trees with numpy and emits its partial histogram, and a grouped
-sum merges them.  The split search runs on the merged histogram, whose size is
+partly grown trees with numpy and emits its partial histogram, and the partial
+histograms are summed (on the driver when there are few tasks, by a grouped
+sum otherwise).  The split search runs on the merged histogram, whose size is
 bounded by models x nodes x features x bins and not by the data.  Logistic loss with Newton leaf values, L1 and L2 penalties on
 leaf values, row sampling per round, column sampling per tree, minimum child
 weight and size, a leaf cap, and positive-class weighting are supported.
@@ -259,6 +260,21 @@ def _margin_task(pending, depth, n_models, n_feat):
     return run
 
 
+# Up to this many tasks, partial histograms are summed on the driver (at most
+# this many partial tables arrive); beyond it a grouped sum merges them first.
+DIRECT_MERGE_TASKS = 64
+
+
+def merge_partials(partials: DataFrame, n_tasks: int, how: dict[str, str] | None = None) -> pd.DataFrame:
+    """Combine per-task partial statistics keyed by ``cell`` ("sum", "min" or "max" per column)."""
+    if n_tasks <= DIRECT_MERGE_TASKS:
+        local = partials.toPandas().groupby("cell", as_index=False, sort=True)
+        return local.sum() if how is None else local.agg(how)
+    how = how or {c: "sum" for c in partials.columns if c != "cell"}
+    fn = {"sum": F.sum, "min": F.min, "max": F.max}
+    return partials.groupBy("cell").agg(*[fn[h](c).alias(c) for c, h in how.items()]).toPandas()
+
+
 def train_boosted(data: DataFrame, features: list[str], params: BoostParams,
                   holdout_folds: list[int] | None = None, key: str = "click_seq",
                   label: str = "is_attributed", fold: str | None = None, weight: str | None = None,
@@ -303,6 +319,7 @@ def train_boosted(data: DataFrame, features: list[str], params: BoostParams,
     rng = np.random.default_rng(params.seed)
     n_cols = max(1, int(math.floor(params.colsample * n_feat + 1e-9)))
     pending: list[tuple] = []
+    n_tasks = state.rdd.getNumPartitions()
     for rnd in range(params.rounds):
         chosen = [np.sort(rng.choice(n_feat, n_cols, replace=False)) if n_cols < n_feat
                   else np.arange(n_feat) for _ in range(n_models)]
@@ -318,9 +335,7 @@ def train_boosted(data: DataFrame, features: list[str], params: BoostParams,
             width, first = 2 ** level, 2 ** level - 1
             task = _histogram_task(level, feat.copy(), thr.copy(), is_open.copy(), chosen,
                                    holdout_folds, n_bins, rnd, params, list(pending))
-            cells = (state.mapInPandas(task, "cell long, G double, H double, N double")
-                     .groupBy("cell").agg(F.sum("G").alias("G"), F.sum("H").alias("H"), F.sum("N").alias("N"))
-                     .toPandas())
+            cells = merge_partials(state.mapInPandas(task, "cell long, G double, H double, N double"), n_tasks)
             shape = (n_models, width, n_feat, max_bin)
             G = np.zeros(shape); H = np.zeros(shape); N = np.zeros(shape)
             idx = np.unravel_index(cells["cell"].to_numpy(), shape)

@@ -3,7 +3,8 @@
 Both learners are grown level by level (trees) or round by round (stumps).
 Each step is one grouped aggregate over the cached training rows: every task
 walks its rows with numpy and emits partial sums keyed by a small statistic
-cell, and a grouped sum merges them.  Only the merged statistic -- bounded by
+cell, which are summed on the driver when there are few tasks and by a grouped
+sum otherwise.  Only the merged statistic -- bounded by
 trees x nodes x candidates, or features x bins -- reaches the driver, which
 picks the splits.  Several models (cross-validation folds, or a refit on all
 rows) can be grown in the same jobs: model m skips rows of its held-out fold.
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.models.binning import Binning, fit_binning
-from clicklens.models.boosting import NEVER_TRAIN, _checkpoint, _spread
+from clicklens.models.boosting import NEVER_TRAIN, _checkpoint, _spread, merge_partials
 
 # --------------------------------------------------------------------------
 # Extremely randomized trees (Geurts, Ernst and Wehenkel, 2006)
@@ -141,6 +142,7 @@ def train_extra_trees(data: DataFrame, features: list[str], trees: int = 32, max
         F.col(key).alias("rid"), *[F.col(f).cast("double").alias(f"x{i}") for i, f in enumerate(features)],
         F.col(label).cast("double").alias("y"),
         (F.col(fold).cast("int") if fold else F.lit(0)).alias("fold"))))
+    n_tasks = state.rdd.getNumPartitions()
     feature = np.full((n_models, n_nodes), -1, dtype=np.int64)
     threshold = np.zeros((n_models, n_nodes))
     value = np.zeros((n_models, n_nodes))
@@ -155,18 +157,16 @@ def train_extra_trees(data: DataFrame, features: list[str], trees: int = 32, max
         # Walking to this level only touches nodes above it: ship just those.
         upto = 2 ** (level + 1) - 1
         f_now, t_now, o_now = feature[:, :upto], threshold[:, :upto], is_open[:, :upto]
-        r = (state.mapInPandas(_et_range_task(level, f_now, t_now, o_now, cands, model_fold, n_feat),
-                               "cell long, lo double, hi double")
-             .groupBy("cell").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).toPandas())
+        r = merge_partials(state.mapInPandas(_et_range_task(level, f_now, t_now, o_now, cands, model_fold, n_feat),
+                                             "cell long, lo double, hi double"), n_tasks, {"lo": "min", "hi": "max"})
         lo = np.full((n_models, width, k), np.nan)
         hi = np.full((n_models, width, k), np.nan)
         idx = np.unravel_index(r["cell"].to_numpy(), lo.shape)
         lo[idx], hi[idx] = r["lo"].to_numpy(), r["hi"].to_numpy()
         cut = lo + rng.random(lo.shape) * (hi - lo)
         cut = np.where(np.isfinite(cut), cut, 0.0)
-        c = (state.mapInPandas(_et_count_task(level, f_now, t_now, o_now, cands, cut, model_fold, n_feat),
-                               "cell long, v double")
-             .groupBy("cell").agg(F.sum("v").alias("v")).toPandas())
+        c = merge_partials(state.mapInPandas(_et_count_task(level, f_now, t_now, o_now, cands, cut, model_fold,
+                                                             n_feat), "cell long, v double"), n_tasks)
         acc = np.zeros((n_models, width, k + 1, 2))
         acc[np.unravel_index(c["cell"].to_numpy(), acc.shape)] = c["v"].to_numpy()
         n_all, pos_all = acc[:, :, k, 0], acc[:, :, k, 1]
@@ -285,14 +285,14 @@ def train_adaboost(data: DataFrame, features: list[str], rounds: int = 32, max_b
     state = _checkpoint(_spread(data.select(
         F.col(key).alias("rid"), *[binning.bin_expr(f).alias(f"b{i}") for i, f in enumerate(features)],
         F.col(label).cast("double").alias("y"), fold_col.alias("fold"))))
+    n_tasks = state.rdd.getNumPartitions()
     stumps = [[] for _ in range(n_models)]
     done = [False] * n_models
     for _ in range(rounds):
         if all(done):
             break
-        r = (state.mapInPandas(_stump_task([list(s) for s in stumps], holdout_folds, n_feat, max_bin),
-                               "cell long, v double")
-             .groupBy("cell").agg(F.sum("v").alias("v")).toPandas())
+        r = merge_partials(state.mapInPandas(_stump_task([list(s) for s in stumps], holdout_folds, n_feat, max_bin),
+                                             "cell long, v double"), n_tasks)
         acc = np.zeros((n_models, n_feat, max_bin, 2))
         acc[np.unravel_index(r["cell"].to_numpy(), acc.shape)] = r["v"].to_numpy()
         for m in range(n_models):
