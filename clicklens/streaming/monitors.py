@@ -3,13 +3,15 @@
 Clicks arrive in click_seq order; a record may be delivered twice, possibly
 in different micro-batches.  Copies carry the same click_seq, so repeated
 deliveries are dropped by a streaming deduplication whose watermark runs on
-the click sequence itself: a copy arrives right after its original, so
+the click sequence itself: a copy arrives right after its original, so its
 state only holds the most recent clicks however late their click_time is.
 No watermark is put on click_time, so clicks many hours late still count.
 
-Each micro-batch's partial aggregate is merged into the running result,
-written idempotently per batch (see ``sinks``); the running result is small
-(one row per hour, or per ip).
+The running totals live in Spark's state store (a stateful aggregation in
+update mode), so each micro-batch touches and emits only the hours or ips its
+clicks changed.  Emitted rows are appended to a change log, one folder per
+batch id (rewritten, not duplicated, when a batch is replayed); the current
+result is the newest row of each key.
 """
 
 from __future__ import annotations
@@ -24,9 +26,6 @@ from clicklens.streaming import sinks
 # How far behind the newest click_seq a repeated delivery may still arrive.
 REPEAT_WINDOW = "1 hour"  # as seconds of click_seq: 3,600 clicks
 
-HOURLY_SCHEMA = "click_rnd timestamp_ntz, click_count long, downloads long"
-IP_SCHEMA = "ip long, click_count long, downloads long, app_set array<int>, last_click timestamp_ntz"
-
 
 def distinct_click_stream(clicks: DataFrame) -> DataFrame:
     """Drop repeated deliveries of a click, keeping state bounded by the repeat window."""
@@ -43,54 +42,53 @@ def _is_download():
     return F.when(F.col("is_attributed") == 1, 1).otherwise(0)
 
 
+def _start_changelog(updates: DataFrame, root: str, checkpoint_dir: str, trigger: dict | None) -> StreamingQuery:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_batch(batch, root, batch_id)
+
+    writer = (updates.writeStream.outputMode("update").foreachBatch(write)
+              .option("checkpointLocation", checkpoint_dir))
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def _newest(spark: SparkSession, root: str, key: str, schema: str) -> DataFrame:
+    """The newest row of each key in a change log."""
+    log = sinks.all_batches(spark, root, schema)
+    values = [c for c in log.columns if c not in (key, "batch")]
+    newest = F.max_by(F.struct(*values), F.col("batch"))
+    return log.groupBy(key).agg(newest.alias("_v")).select(key, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
 def start_hourly_conversion(clicks: DataFrame, output_dir: str, checkpoint_dir: str,
                             trigger: dict | None = None) -> StreamingQuery:
     """Keep clicks and downloads per rounded hour current; late clicks update old hours."""
-    spark = clicks.sparkSession
-    root = f"{output_dir}/hours"
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        part = (batch.where(F.col("click_time").isNotNull())
-                .groupBy(round_to_hour("click_time").alias("click_rnd"))
-                .agg(F.count(F.lit(1)).alias("click_count"), F.sum(_is_download()).cast("long").alias("downloads")))
-        state = sinks.previous(spark, root, batch_id, HOURLY_SCHEMA)
-        merged = (state.unionByName(part).groupBy("click_rnd")
-                  .agg(F.sum("click_count").alias("click_count"), F.sum("downloads").alias("downloads")))
-        sinks.write_batch(merged, root, batch_id)
-
-    writer = (distinct_click_stream(clicks).writeStream.foreachBatch(merge)
-              .option("checkpointLocation", checkpoint_dir).outputMode("append"))
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    updates = (distinct_click_stream(clicks).where(F.col("click_time").isNotNull())
+               .groupBy(round_to_hour("click_time").alias("click_rnd"))
+               .agg(F.count(F.lit(1)).alias("click_count"), F.sum(_is_download()).cast("long").alias("downloads")))
+    return _start_changelog(updates, f"{output_dir}/hours", checkpoint_dir, trigger)
 
 
 def hourly_conversion_result(spark: SparkSession, output_dir: str) -> DataFrame:
-    hours = sinks.latest(spark, f"{output_dir}/hours", HOURLY_SCHEMA)
+    hours = _newest(spark, f"{output_dir}/hours", "click_rnd",
+                    "click_rnd timestamp_ntz, click_count long, downloads long")
     return hours.select("click_rnd", "click_count",
                         (F.col("downloads") / F.col("click_count")).alias("prop_downloaded"))
 
 
 def start_ip_activity(clicks: DataFrame, output_dir: str, checkpoint_dir: str,
                       trigger: dict | None = None) -> StreamingQuery:
-    """Keep per-ip clicks, downloads, distinct apps and last click time current."""
-    spark = clicks.sparkSession
-    root = f"{output_dir}/ips"
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        part = (batch.where(F.col("ip").isNotNull()).groupBy("ip")
-                .agg(F.count(F.lit(1)).alias("click_count"), F.sum(_is_download()).cast("long").alias("downloads"),
-                     F.collect_set("app").alias("app_set"), F.max("click_time").alias("last_click")))
-        state = sinks.previous(spark, root, batch_id, IP_SCHEMA)
-        merged = (state.unionByName(part).groupBy("ip")
-                  .agg(F.sum("click_count").alias("click_count"), F.sum("downloads").alias("downloads"),
-                       F.array_distinct(F.flatten(F.collect_list("app_set"))).alias("app_set"),
-                       F.max("last_click").alias("last_click")))
-        sinks.write_batch(merged, root, batch_id)
-
-    writer = (distinct_click_stream(clicks).writeStream.foreachBatch(merge)
-              .option("checkpointLocation", checkpoint_dir).outputMode("append"))
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    """Keep per-ip clicks, downloads, distinct apps and last click time current.
+
+    The distinct apps of an ip are kept as a set in its state, bounded by the
+    number of apps.
+    """
+    updates = (distinct_click_stream(clicks).where(F.col("ip").isNotNull()).groupBy("ip")
+               .agg(F.count(F.lit(1)).alias("click_count"), F.sum(_is_download()).cast("long").alias("downloads"),
+                    F.size(F.collect_set("app")).cast("long").alias("apps"),
+                    F.max("click_time").alias("last_click")))
+    return _start_changelog(updates, f"{output_dir}/ips", checkpoint_dir, trigger)
 
 
 def ip_activity_result(spark: SparkSession, output_dir: str) -> DataFrame:
-    ips = sinks.latest(spark, f"{output_dir}/ips", IP_SCHEMA)
-    return ips.select("ip", "click_count", "downloads", F.size("app_set").cast("long").alias("apps"), "last_click")
+    return _newest(spark, f"{output_dir}/ips", "ip",
+                   "ip long, click_count long, downloads long, apps long, last_click timestamp_ntz")

@@ -1,15 +1,14 @@
 """Idempotent micro-batch outputs.
 
-Each micro-batch writes its results under ``batch=<id>``; a batch replayed
-after a failure rewrites the same folder, and readers take the newest batch.
-Together with the stream's checkpoint this gives exactly-once results
-without a transactional table format.
+Each micro-batch writes its rows under ``batch=<id>``; a batch replayed after
+a failure rewrites the same folder instead of adding a second copy.  Together
+with the stream's checkpoint this gives exactly-once results without a
+transactional table format.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def batch_path(root: str, batch_id: int) -> str:
@@ -20,26 +19,9 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
-def latest(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """Rows of the newest batch written under ``root`` (empty if none)."""
+def all_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """Every written batch, with its ``batch`` number (empty if none yet)."""
     try:
-        all_batches = spark.read.parquet(root)
+        return spark.read.parquet(root)
     except Exception:  # nothing written yet
-        return spark.createDataFrame([], schema)
-    newest = all_batches.agg(F.max("batch").alias("b")).collect()[0]["b"]
-    if newest is None:
-        return spark.createDataFrame([], schema)
-    return all_batches.where(F.col("batch") == newest).drop("batch")
-
-
-def previous(spark: SparkSession, root: str, batch_id: int, schema: str) -> DataFrame:
-    """Rows of the newest batch before ``batch_id``, so a replayed batch starts from the same state."""
-    try:
-        all_batches = spark.read.parquet(root)
-    except Exception:
-        return spark.createDataFrame([], schema)
-    older = all_batches.where(F.col("batch") < batch_id)
-    newest = older.agg(F.max("batch").alias("b")).collect()[0]["b"]
-    if newest is None:
-        return spark.createDataFrame([], schema)
-    return older.where(F.col("batch") == newest).drop("batch")
+        return spark.createDataFrame([], schema + ", batch int")
