@@ -21,7 +21,6 @@ recomputes at most those rounds.
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field

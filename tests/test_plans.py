@@ -7,7 +7,6 @@ import re
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from clicklens.plans import exploration, features, monitoring
 from clicklens.sources.csv import scan_csv_typed, write_csv
