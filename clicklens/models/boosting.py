@@ -54,6 +54,9 @@ class BoostParams:
     max_bins: int = 256
     seed: int = 0
     checkpoint_every: int = 20
+    # Choose splits by least-squares fit of the gradients (Friedman's gradient
+    # boosting) instead of by the Newton gain; leaf values stay Newton steps.
+    least_squares_splits: bool = False
 
 
 @dataclass
@@ -155,7 +158,10 @@ def _best_splits(G: np.ndarray, H: np.ndarray, N: np.ndarray, n_bins: list[int],
     Nt = counts[mi, ni, first_f]
     gl, hl, nl = np.cumsum(G, axis=3), np.cumsum(H, axis=3), np.cumsum(N, axis=3)
     gr, hr, nr = Gt[..., None, None] - gl, Ht[..., None, None] - hl, Nt[..., None, None] - nl
-    gain = _score(gl, hl, params) + _score(gr, hr, params) - _score(Gt, Ht, params)[..., None, None]
+    if params.least_squares_splits:
+        gain = _score(gl, nl, params) + _score(gr, nr, params) - _score(Gt, Nt, params)[..., None, None]
+    else:
+        gain = _score(gl, hl, params) + _score(gr, hr, params) - _score(Gt, Ht, params)[..., None, None]
     max_bin = G.shape[3]
     valid = (has_f[..., None] & (hl >= params.min_child_weight) & (hr >= params.min_child_weight)
              & (nl >= params.min_child_samples) & (nr >= params.min_child_samples))
