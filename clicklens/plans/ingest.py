@@ -5,6 +5,7 @@ The SQL constants restate the feed rules over a view ``feed_lines``.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from clicklens.plans.features import write_table
@@ -89,24 +90,34 @@ SELECT file_name, received_at, layout, lines, blank, coalesce(valid, 0) AS valid
 FROM d3 LEFT JOIN c USING (file_name, received_at)"""
 
 
+def _write_clean_and_quarantine(spark: SparkSession, data_dir: str, out: str, labelled: bool) -> DataFrame:
+    """Parse and check the current deliveries once; write the clean and the rejected records.
+
+    The checked records are cached for the two writes (a lost block is
+    recomputed from the lines, with the same result).
+    """
+    checked = feed.current_checked(read_table(spark, data_dir, "feed_lines")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        feed.rejected_from(checked).write.parquet(f"{out}/quarantine")
+        return write_table(feed.valid_from(checked, labelled), f"{out}/clicks")
+    finally:
+        checked.unpersist()
+
+
 def ingest_labelled_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse the current labelled deliveries into typed clicks; write clicks and quarantine.
 
     Re-running over the same lines gives the same tables, so a stopped run is
     simply run again; the streaming job keeps a checkpoint instead.
     """
-    lines = read_table(spark, data_dir, "feed_lines")
     out = output_dir or new_output_dir(spark, "labelled_feed")
-    feed.quarantine(lines).write.parquet(f"{out}/quarantine")
-    return write_table(feed.ingest(lines, labelled=True), f"{out}/clicks")
+    return _write_clean_and_quarantine(spark, data_dir, out, labelled=True)
 
 
 def ingest_unlabelled_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse the current unlabelled deliveries (with click ids) into typed clicks to score."""
-    lines = read_table(spark, data_dir, "feed_lines")
     out = output_dir or new_output_dir(spark, "unlabelled_feed")
-    feed.quarantine(lines).write.parquet(f"{out}/quarantine")
-    return write_table(feed.ingest(lines, labelled=False), f"{out}/clicks")
+    return _write_clean_and_quarantine(spark, data_dir, out, labelled=False)
 
 
 def quarantine_feed_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

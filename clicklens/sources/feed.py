@@ -165,18 +165,32 @@ def checked_records(lines: DataFrame) -> DataFrame:
     return records(lines, info).withColumn("reason", rejection_reason())
 
 
-def ingest(lines: DataFrame, labelled: bool = True) -> DataFrame:
-    """Typed valid records of the current delivery of each file."""
-    recs = checked_records(lines).where(F.col("is_current") & F.col("reason").isNull())
+def current_checked(lines: DataFrame) -> DataFrame:
+    """Checked records of the current delivery of each file."""
+    return checked_records(lines).where(F.col("is_current"))
+
+
+def valid_from(checked: DataFrame, labelled: bool = True) -> DataFrame:
+    """Typed valid records of one layout family from checked records."""
+    recs = checked.where(F.col("reason").isNull())
     if labelled:
         return typed_labelled(recs.where(F.col("layout").isin(*LABELLED_LAYOUTS)))
     return typed_unlabelled(recs.where(F.col("layout") == "unlabelled"))
 
 
+def rejected_from(checked: DataFrame) -> DataFrame:
+    """Rejected records with the first rule they break, from checked records."""
+    return checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+
+
+def ingest(lines: DataFrame, labelled: bool = True) -> DataFrame:
+    """Typed valid records of the current delivery of each file."""
+    return valid_from(current_checked(lines), labelled)
+
+
 def quarantine(lines: DataFrame) -> DataFrame:
     """Rejected records of the current deliveries with the first rule they break."""
-    recs = checked_records(lines).where(F.col("is_current") & F.col("reason").isNotNull())
-    return recs.select("file_name", "line_no", "line", "reason")
+    return rejected_from(current_checked(lines))
 
 
 def delivery_audit(lines: DataFrame) -> DataFrame:
