@@ -158,3 +158,15 @@ def test_narrow_wraps_300_apps(spark):
     feats = add_group_features(with_time_parts(spark.createDataFrame(rows, SCHEMA)))
     r = narrow_counts(feats).where("click_seq = 0").collect()[0]
     assert r["ip_nuniq_app"] == 44
+
+
+def test_burst_windows_ties_go_to_the_earliest(spark):
+    from clicklens.operators.reports import burst_windows
+    rows = [(0, 1, T(2024, 1, 1, 0, 1)), (1, 1, T(2024, 1, 1, 0, 9)), (2, 1, T(2024, 1, 1, 0, 25)),
+            (3, 1, T(2024, 1, 1, 0, 29)), (4, 1, T(2024, 1, 1, 1, 0)), (5, 2, None), (6, None, T(2024, 1, 1))]
+    df = spark.createDataFrame(rows, "click_seq long, ip long, click_time timestamp_ntz")
+    out = {r["ip"]: r for r in burst_windows(df, 10).collect()}
+    assert set(out) == {1}
+    r = out[1]
+    assert (r["windows"], r["clicks"], r["peak_clicks"]) == (3, 5, 2)
+    assert r["peak_start"] == T(2024, 1, 1, 0, 0)
