@@ -9,6 +9,9 @@ from clicklens.llm.bpe import encode_and_decode
 from clicklens.llm.contamination import benchmark_hits
 from clicklens.llm.credentials import KINDS, secret_spans
 from clicklens.llm.language import fit_languages, predict_language
+from clicklens.llm.outliers import judge_documents
+from clicklens.llm.pages import main_text
+from clicklens.llm.repeats import drop_repeats
 from clicklens.llm.simhash import simhash_groups
 from clicklens.sources.tables import read_table
 
@@ -69,3 +72,21 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     coded = docs.select("doc_id", encode_and_decode(spark, "text", tokenizer_path()).alias("c"))
     return coded.select("doc_id", F.col("c.n_tokens"), F.sha2("c.ids", 256).alias("ids_sha256"),
                         F.sha2("c.decoded", 256).alias("decoded_sha256"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat passages of earlier ones, and a digest of the rest."""
+    cleaned = drop_repeats(read_table(spark, data_dir, "documents"), window=13)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", main_text(spark, "html").alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality statistics of each document and whether rules and robust outlier distances keep it."""
+    return judge_documents(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
