@@ -22,7 +22,7 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 STATISTICS = ["word_length", "symbol_rate", "repeated_lines", "repeated_words"]
 #: Least standard deviation of each statistic: smaller differences do not matter.
-FLOOR = [0.08, 0.15, 0.25, 0.12]
+FLOOR = [0.08, 0.15, 0.1, 0.12]
 #: Share of a group that the estimates are fitted to.
 CORE = 0.75
 
@@ -73,7 +73,7 @@ def statistic_vector() -> dict[str, Column]:
     return {
         "word_length": F.log((chars + 5.5 * 100) / (n + 100)),
         "symbol_rate": F.log1p(100 * F.col("n_symbols") / (chars + 500)),
-        "repeated_lines": F.log1p(F.col("n_dup_lines").cast("double")),
+        "repeated_lines": F.log1p(20 * F.col("n_dup_lines") / (n + 200)),
         "repeated_words": F.sqrt(F.col("n_repeat_words") / (n + 50)),
     }
 

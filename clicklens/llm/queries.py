@@ -13,6 +13,8 @@ from clicklens.llm.outliers import judge_documents
 from clicklens.llm.pages import main_text
 from clicklens.llm.repeats import drop_repeats
 from clicklens.llm.simhash import simhash_groups
+from clicklens.llm.site_quality import score_quality
+from clicklens.llm.surrogates import replace_personal_data
 from clicklens.sources.tables import read_table
 
 #: Of the four parts into which documents fall by their id, the one never learned from.
@@ -90,3 +92,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality statistics of each document and whether rules and robust outlier distances keep it."""
     return judge_documents(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str, secret: str = "change-me") -> DataFrame:
+    """Documents with personal data replaced by surrogates; production runs pass their own secret."""
+    return replace_personal_data(read_table(spark, data_dir, "documents"), secret)
+
+
+def document_site_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of each document from its text, its source and the language section of that source."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_quality(docs, read_table(spark, data_dir, "labels"), host="source", path="lang")
