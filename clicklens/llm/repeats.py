@@ -19,7 +19,7 @@ FIRST_WINDOW = 8
 _LAST_ID = np.iinfo(np.int64).max
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: hash and check: two hashes of a window; low: the smallest doc_id that has it; several: more than one has it.
-FOUND = "hash long, check long, low long, several boolean"
+FOUND = "hash long, check int, low long, several boolean"
 
 
 def split_words(text: str | None) -> list[bytes]:
@@ -53,13 +53,22 @@ def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
 
 
 class _Chunk:
-    """The texts of one chunk as word hashes."""
+    """The texts of one chunk as word hashes.
 
-    def __init__(self, texts: pd.DataFrame):
+    ``known`` has what other chunks tell: windows that repeat, and which texts
+    are whole copies of an earlier document.  Copies need no word hashes.
+    """
+
+    def __init__(self, texts: pd.DataFrame, known: pd.DataFrame):
+        copies = known[known["copy"]]
+        self.windows = known[~known["copy"]].sort_values("hash")
+        copied = set(zip(copies["first"], copies["hash"]))
         self.ids = texts["doc_id"].fillna(_LAST_ID).astype("int64").to_numpy()
         self.words = [split_words(t) for t in texts["text"]]
         digest = xxhash.xxh3_64_intdigest
-        self.hashes = [np.array([digest(w) for w in own], np.uint64) for own in self.words]
+        self.copy = [key in copied for key in zip(self.ids, texts["digest"])]
+        self.hashes = [np.array([] if copy else [digest(w) for w in own], np.uint64)
+                       for own, copy in zip(self.words, self.copy)]
 
     def anchors(self, hashes: np.ndarray, length: int, target: int) -> np.ndarray:
         """For each window of ``target`` words, the least hash of the ``length``-word windows in it.
@@ -90,7 +99,7 @@ def _summed(hashes: list[np.ndarray], checks: list[np.ndarray], ids: np.ndarray)
     fresh[1:] = (hashes[1:] != hashes[:-1]) | (checks[1:] != checks[:-1])
     first = np.flatnonzero(fresh)
     last = np.append(first[1:], len(hashes)) - 1
-    return pd.DataFrame({"hash": hashes[first].view(np.int64), "check": checks[first].view(np.int64),
+    return pd.DataFrame({"hash": hashes[first].view(np.int64), "check": (checks[first] >> np.uint64(32)).astype(np.uint32).view(np.int32),
                          "low": owner[first], "several": owner[first] != owner[last]})
 
 
@@ -107,11 +116,15 @@ def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wi
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     chunks = int(size // CHUNK_BYTES) + 1
     number = F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).cast("int")
-    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")) \
-        .withColumn("chunk", number).repartition(chunks, "chunk")
-
-    def first_level(rows: pd.DataFrame) -> pd.DataFrame:
-        chunk = _Chunk(rows)
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")) \
+        .withColumn("digest", F.xxhash64("text"))
+    texts = rows.withColumn("chunk", number).repartition(chunks, "chunk")
+    copies = _whole_copies(rows).withColumn("chunk", number).select(
+        "chunk", F.col("digest").alias("hash"), F.lit(0).alias("check"), F.coalesce("doc_id", F.lit(_LAST_ID)).alias("first"),
+        F.lit(True).alias("copy"))
+
+    def first_level(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        chunk = _Chunk(rows, known)
         found = [np.unique(chunk.anchors(h, lengths[0], lengths[1])) if len(lengths) > 1
                  else window_hashes(h, lengths[0]) for h in chunk.hashes]
         checks = [np.zeros_like(f) if len(lengths) > 1 else window_hashes(h, lengths[0], 1)
@@ -119,32 +132,35 @@ def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wi
         return _summed(found, checks, chunk.ids)
 
     def next_level(level: int):
-        def extend(rows: pd.DataFrame, repeated: pd.DataFrame) -> pd.DataFrame:
-            chunk, known = _Chunk(rows), np.unique(repeated["hash"].to_numpy(np.int64).view(np.uint64))
-            hashes, checks = [], []
+        def extend(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+            chunk = _Chunk(rows, known)
+            repeated = chunk.windows["hash"].to_numpy(np.int64).view(np.uint64)
+            repeated, hashes, checks = np.unique(repeated), [], []
             for own in chunk.hashes:
-                chosen = chunk.candidates(own, lengths, level, known)
+                chosen = chunk.candidates(own, lengths, level, repeated)
                 hashes.append(window_hashes(own, lengths[level])[chosen])
                 checks.append(window_hashes(own, lengths[level], 1)[chosen])
             return _summed(hashes, checks, chunk.ids)
         return extend
 
-    def remove(rows: pd.DataFrame, repeated: pd.DataFrame) -> pd.DataFrame:
-        chunk = _Chunk(rows)
-        repeated = repeated.sort_values("hash")
-        known = repeated["hash"].to_numpy(np.int64)
-        check, first = repeated["check"].to_numpy(np.int64), repeated["first"].to_numpy(np.int64)
+    def remove(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        chunk = _Chunk(rows, known)
+        repeated = chunk.windows["hash"].to_numpy(np.int64)
+        check, first = chunk.windows["check"].to_numpy(np.int32), chunk.windows["first"].to_numpy(np.int64)
         removed, kept = [], []
-        for own_id, words, hashes in zip(chunk.ids, chunk.words, chunk.hashes):
+        for own_id, words, hashes, copy in zip(chunk.ids, chunk.words, chunk.hashes, chunk.copy):
             gone = np.zeros(len(words) + 1, np.int64)
             own = window_hashes(hashes, window).view(np.int64)
-            if len(own) and len(known):
-                at = np.minimum(np.searchsorted(known, own), len(known) - 1)
-                hit = np.flatnonzero((known[at] == own) & (first[at] < own_id))
+            if copy and len(words) >= window:
+                gone[0] = 1
+            elif len(own) and len(repeated):
+                at = np.minimum(np.searchsorted(repeated, own), len(repeated) - 1)
+                hit = np.flatnonzero((repeated[at] == own) & (first[at] < own_id))
                 if len(hit):
-                    same = window_hashes(hashes, window, 1).view(np.int64)[hit] == check[at[hit]]
-                    np.add.at(gone, hit[same], 1)
-                    np.add.at(gone, hit[same] + window, -1)
+                    second = (window_hashes(hashes, window, 1)[hit] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                    hit = hit[second == check[at[hit]]]
+                    np.add.at(gone, hit, 1)
+                    np.add.at(gone, hit + window, -1)
             covered = gone[:-1].cumsum() > 0
             removed.append(int(covered.sum()))
             kept.append(b" ".join([w for w, c in zip(words, covered.tolist()) if not c]) if covered.any()
@@ -152,20 +168,33 @@ def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wi
         return pd.DataFrame({"doc_id": rows["doc_id"].astype("Int64"), "n_words": [len(w) for w in chunk.words],
                              "n_removed": removed, "kept": [k.decode("utf-8", "replace") for k in kept]})
 
-    def repeated(found: DataFrame) -> DataFrame:
-        """Back to each chunk its windows that repeat, with the first document that has them.
+    def repeated(found: DataFrame, last: bool) -> DataFrame:
+        """Back to each chunk its windows that repeat, with the first document that has them, and its copies.
 
-        A window has one row for each chunk at most, however many documents share it.
+        A window has one row for each chunk at most, however many documents share
+        it.  At the last level a chunk need not hear of windows of which it has only the first.
         """
         same = Window.partitionBy("hash", "check")
-        return found.withColumns({"first": F.min("low").over(same), "rows": F.count(F.lit(1)).over(same),
-                                  "shared": F.max("several").over(same)}) \
-            .where("rows > 1 or shared") \
-            .withColumn("doc_id", F.when(F.col("low") != _LAST_ID, F.col("low"))).withColumn("chunk", number) \
-            .select("chunk", "hash", "check", "first")
+        shared = found.withColumns({"first": F.min("low").over(same), "rows": F.count(F.lit(1)).over(same),
+                                    "any": F.max("several").over(same)}).where("rows > 1 or any")
+        if last:
+            shared = shared.where("several or low > first")
+        return shared.withColumn("doc_id", F.when(F.col("low") != _LAST_ID, F.col("low"))).withColumn("chunk", number) \
+            .select("chunk", "hash", "check", "first", F.lit(False).alias("copy")).union(copies)
 
-    found = texts.groupBy("chunk").applyInPandas(first_level, FOUND)
+    def on_chunks(known: DataFrame, function, schema: str) -> DataFrame:
+        return texts.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInPandas(function, schema)
+
+    found = on_chunks(copies, first_level, FOUND)
     for level in range(1, len(lengths)):
-        found = texts.groupBy("chunk").cogroup(repeated(found).groupBy("chunk")).applyInPandas(next_level(level), FOUND)
-    return texts.groupBy("chunk").cogroup(repeated(found).groupBy("chunk")) \
-        .applyInPandas(remove, "doc_id long, n_words long, n_removed long, kept string")
+        found = on_chunks(repeated(found, False), next_level(level), FOUND)
+    return on_chunks(repeated(found, True), remove, "doc_id long, n_words long, n_removed long, kept string")
+
+
+def _whole_copies(rows: DataFrame) -> DataFrame:
+    """(doc_id, digest) of the rows whose whole text also stands in a document with a smaller doc_id."""
+    marked = rows.select(F.coalesce("doc_id", F.lit(_LAST_ID)).alias("doc_id"), "digest",
+                         F.xxhash64(F.lit(1), "text").alias("second"), F.octet_length("text").alias("size"))
+    first = marked.groupBy("digest", "second", "size").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
+    return marked.join(first.where("n > 1"), ["digest", "second", "size"]).where("doc_id > first") \
+        .select(F.when(F.col("doc_id") != _LAST_ID, F.col("doc_id")).alias("doc_id"), "digest")
