@@ -121,8 +121,6 @@ class WordBPE:
 
     def _learn(self, words: set[str]) -> None:
         """Encode words not met before and remember them."""
-        if len(self.known) + len(words) > MAX_WORDS:
-            self.known.clear()
         split = {w: [w] if w.isalpha() else self.pieces.findall(w) for w in words}
         pieces = sorted({p for found in split.values() for p in found})
         ids = dict(zip(pieces, self.encode_pieces(pieces))) if pieces else {}
@@ -144,23 +142,26 @@ class WordBPE:
         return words
 
     def encode_batch(self, texts: list[str | None]) -> list[np.ndarray]:
-        """Token ids of each text; none for a null or empty one."""
-        cut = [self._words(t) for t in texts]
+        """Token ids of each text; none for a null or empty one.
+
+        Texts are cut into words twice, so that only distinct words stay in memory.
+        """
         special = {t: np.array([i], "<u4").tobytes() for t, i in self.special.items()}
-        out, start = [], 0
-        while start < len(cut):  # as many texts at a time as their words can be remembered
-            words, end = set(), start
-            while end < len(cut) and (end == start or len(words) < MAX_WORDS // 2):
-                words.update(cut[end])
+        out: list[np.ndarray] = []
+        while len(out) < len(texts):  # as many texts at a time as their words can be remembered
+            words, end = set(), len(out)
+            while end < len(texts) and len(words) < MAX_WORDS // 2:
+                words.update(self._words(texts[end]))
                 end += 1
-            if missing := words - self.known.keys() - special.keys():
-                held = words - missing - special.keys()
+            words -= special.keys()
+            if missing := words - self.known.keys():
+                if len(self.known) + len(missing) > MAX_WORDS:
+                    self.known.clear()
+                    missing = words
                 self._learn(missing)
-                if not held <= self.known.keys():
-                    self._learn(words - special.keys() - self.known.keys())
-            get = (self.known | special).__getitem__ if not words.isdisjoint(special) else self.known.__getitem__
-            out += [np.frombuffer(b"".join(map(get, own)), "<u4") for own in cut[start:end]]
-            start = end
+            ids = self.known | special if any(t in (text or "") for text in texts[len(out):end] for t in special) \
+                else self.known
+            out += [np.frombuffer(b"".join(map(ids.__getitem__, self._words(t))), "<u4") for t in texts[len(out):end]]
         return out
 
     def decode(self, ids: np.ndarray) -> str:

@@ -86,20 +86,19 @@ def benchmark_hits(benchmark: DataFrame, text: Column | str, window: int = 10, i
 
     @F.pandas_udf(RESULT)
     def search(texts: pd.Series) -> pd.DataFrame:
-        words = [normalised_words(t) for t in texts]
-        hits = [np.zeros(len(w), bool) for w in words]
-        ids: list[set[str]] = [set() for _ in words]
+        n_words, hits, ids = [0] * len(texts), [np.zeros(0, bool)] * len(texts), [set() for _ in texts]
         for k, part in enumerate(parts):
             if k not in built:
-                if len(parts) > 1:
-                    built.clear()  # one automaton at a time in memory
+                built.clear()  # one automaton at a time in memory
                 built[k] = PassageIndex(part.value, window)
-            for i, own in enumerate(words):
-                hit, found = built[k].find(own)
-                hits[i] |= hit
+            for i, text in enumerate(texts):
+                words = normalised_words(text)
+                n_words[i] = len(words)
+                hit, found = built[k].find(words)
+                hits[i] = hit | hits[i] if k else hit
                 ids[i] |= found
         return pd.DataFrame({
-            "n_words": [len(w) for w in words],
+            "n_words": n_words,
             "n_hit": [int(h.sum()) for h in hits],
             "item_ids": [sorted(i for i in own if i is not None) for own in ids],
             "spans": [_original_spans(t, h) for t, h in zip(texts, hits)],
