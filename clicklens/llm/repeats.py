@@ -63,7 +63,7 @@ class _Chunk:
         copies = known[known["copy"]]
         self.windows = known[~known["copy"]].sort_values("hash")
         copied = set(zip(copies["first"], copies["hash"]))
-        self.ids = texts["doc_id"].fillna(_LAST_ID).astype("int64").to_numpy()
+        self.ids = texts["doc_id"].to_numpy()
         self.words = [split_words(t) for t in texts["text"]]
         digest = xxhash.xxh3_64_intdigest
         self.copy = [key in copied for key in zip(self.ids, texts["digest"])]
@@ -116,11 +116,11 @@ def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wi
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     chunks = int(size // CHUNK_BYTES) + 1
     number = F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).cast("int")
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")) \
+    rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(_LAST_ID)).alias("doc_id"), F.col(text).alias("text")) \
         .withColumn("digest", F.xxhash64("text"))
     texts = rows.withColumn("chunk", number).repartition(chunks, "chunk")
     copies = _whole_copies(rows).withColumn("chunk", number).select(
-        "chunk", F.col("digest").alias("hash"), F.lit(0).alias("check"), F.coalesce("doc_id", F.lit(_LAST_ID)).alias("first"),
+        "chunk", F.col("digest").alias("hash"), F.lit(0).alias("check"), F.col("doc_id").alias("first"),
         F.lit(True).alias("copy"))
 
     def first_level(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
@@ -165,7 +165,7 @@ def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wi
             removed.append(int(covered.sum()))
             kept.append(b" ".join([w for w, c in zip(words, covered.tolist()) if not c]) if covered.any()
                         else b" ".join(words))
-        return pd.DataFrame({"doc_id": rows["doc_id"].astype("Int64"), "n_words": [len(w) for w in chunk.words],
+        return pd.DataFrame({"doc_id": chunk.ids, "n_words": [len(w) for w in chunk.words],
                              "n_removed": removed, "kept": [k.decode("utf-8", "replace") for k in kept]})
 
     def repeated(found: DataFrame, last: bool) -> DataFrame:
@@ -179,7 +179,7 @@ def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wi
                                     "any": F.max("several").over(same)}).where("rows > 1 or any")
         if last:
             shared = shared.where("several or low > first")
-        return shared.withColumn("doc_id", F.when(F.col("low") != _LAST_ID, F.col("low"))).withColumn("chunk", number) \
+        return shared.withColumn("doc_id", F.col("low")).withColumn("chunk", number) \
             .select("chunk", "hash", "check", "first", F.lit(False).alias("copy")).union(copies)
 
     def on_chunks(known: DataFrame, function, schema: str) -> DataFrame:
@@ -188,13 +188,13 @@ def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wi
     found = on_chunks(copies, first_level, FOUND)
     for level in range(1, len(lengths)):
         found = on_chunks(repeated(found, False), next_level(level), FOUND)
-    return on_chunks(repeated(found, True), remove, "doc_id long, n_words long, n_removed long, kept string")
+    cleaned = on_chunks(repeated(found, True), remove, "doc_id long, n_words long, n_removed long, kept string")
+    return cleaned.withColumn("doc_id", F.when(F.col("doc_id") != _LAST_ID, F.col("doc_id")))
 
 
 def _whole_copies(rows: DataFrame) -> DataFrame:
     """(doc_id, digest) of the rows whose whole text also stands in a document with a smaller doc_id."""
-    marked = rows.select(F.coalesce("doc_id", F.lit(_LAST_ID)).alias("doc_id"), "digest",
-                         F.xxhash64(F.lit(1), "text").alias("second"), F.octet_length("text").alias("size"))
+    marked = rows.select("doc_id", "digest", F.xxhash64(F.lit(1), "text").alias("second"), F.octet_length("text").alias("size"))
     first = marked.groupBy("digest", "second", "size").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
     return marked.join(first.where("n > 1"), ["digest", "second", "size"]).where("doc_id > first") \
-        .select(F.when(F.col("doc_id") != _LAST_ID, F.col("doc_id")).alias("doc_id"), "digest")
+        .select("doc_id", "digest")
