@@ -29,7 +29,7 @@ def int_sample_variance(x: str | Column) -> Column:
     d = "decimal(38,0)"
     n = F.count(col).cast(d)
     sx = F.sum(col.cast("long")).cast(d)
-    sxx = F.sum((col.cast("long") * col.cast("long"))).cast(d)
+    sxx = F.sum((col.cast("long") * col.cast("long")).cast("decimal(19,0)")).cast(d)
     numerator = (n * sxx - sx * sx).cast("double")
     denominator = (n * (n - F.lit(1))).cast("double")
     return F.when(F.count(col) >= 2, numerator / denominator)

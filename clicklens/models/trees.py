@@ -7,7 +7,7 @@ with thresholds, so a fitted ensemble scores new rows without any other state.
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -80,15 +80,6 @@ class Ensemble:
         return Ensemble(self.feature[:end], self.threshold[:end], self.left[:end], self.right[:end],
                         self.value[:end], self.start[:trees], self.base)
 
-    def to_lists(self) -> dict:
-        return {k: v.tolist() if isinstance(v, np.ndarray) else v for k, v in asdict(self).items()}
-
-    @staticmethod
-    def from_lists(fields: dict) -> Ensemble:
-        whole = ("feature", "left", "right", "start")
-        return Ensemble(**{k: v if k == "base" else np.asarray(v, np.int64 if k in whole else float)
-                           for k, v in fields.items()})
-
 
 def _stack(trees: list[dict[str, np.ndarray]], base: float = 0.0) -> Ensemble:
     sizes = [len(t["feature"]) for t in trees]
@@ -96,6 +87,10 @@ def _stack(trees: list[dict[str, np.ndarray]], base: float = 0.0) -> Ensemble:
     return Ensemble(**joined, start=np.concatenate(([0], np.cumsum(sizes)[:-1])).astype(np.int64), base=base)
 
 
+def logistic(score: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(score, -500, 500)))
+
+
 def cut_points(x: np.ndarray, max_bins: int) -> list[np.ndarray]:
     """Per feature, thresholds between its distinct values, at most ``max_bins`` - 1, at even quantiles."""
     edges = []
@@ -165,6 +160,8 @@ def _grow(bins: np.ndarray, edges: list[np.ndarray], g: np.ndarray, h: np.ndarra
         for c, column in enumerate(columns):
             if not len(edges[column]):
                 continue
+            if allowed is not None and not allowed[c].any():
+                continue
             cell = place * width + bins[column][rows]
             left_g = np.bincount(cell, own_g, k * width).reshape(k, width).cumsum(1)[:, :-1]
             left_h = np.bincount(cell, own_h, k * width).reshape(k, width).cumsum(1)[:, :-1]
@@ -211,7 +208,7 @@ def fit_boosted(x: np.ndarray, y: np.ndarray, s: BoostSettings) -> Ensemble:
     margin, trees = np.full(len(y), base), []
     n_columns = max(1, round(s.column_share * x.shape[1]))
     for _ in range(s.rounds):
-        p = 1 / (1 + np.exp(-margin))
+        p = logistic(margin)
         g, h = weight * (p - y), weight * p * (1 - p)
         columns = np.sort(rng.permutation(x.shape[1])[:n_columns]) if n_columns < x.shape[1] else np.arange(x.shape[1])
         if s.row_share < 1:
@@ -225,8 +222,10 @@ def fit_boosted(x: np.ndarray, y: np.ndarray, s: BoostSettings) -> Ensemble:
     return _stack(trees, base)
 
 
+#: Fewest rows in a leaf of a forest; smaller leaves only repeat the chance outcome of a few clicks.
+LEAF_ROWS = 20
 #: Trees that are grown until their leaves are pure, or cannot be split.
-_FULL = BoostSettings(depth=64, learning_rate=1.0, l2=0.0)
+_FULL = BoostSettings(depth=64, learning_rate=1.0, l2=0.0, min_rows=LEAF_ROWS)
 
 
 def fit_forest(x: np.ndarray, y: np.ndarray, trees: int, seed: int) -> Ensemble:
@@ -243,9 +242,9 @@ def fit_forest(x: np.ndarray, y: np.ndarray, trees: int, seed: int) -> Ensemble:
 
 
 def fit_extra_trees(x: np.ndarray, y: np.ndarray, trees: int, seed: int) -> Ensemble:
-    """Extremely randomized trees: all rows, one random threshold for each of sqrt(features) per node."""
+    """Extremely randomized trees: all rows, one random threshold for each of three quarters of the features per node."""
     rng = np.random.default_rng(seed)
-    per_node = max(1, int(np.sqrt(x.shape[1])))
+    per_node = max(1, round(0.75 * x.shape[1]))
     return _stack([_random_tree(x, y.astype(float), per_node, rng, trees) for _ in range(trees)])
 
 
@@ -269,7 +268,8 @@ def _random_tree(x: np.ndarray, y: np.ndarray, per_node: int, rng: np.random.Gen
             goes_left = x[rows, column[place]] <= threshold[place]
             left, left_n = np.bincount(place, y[rows] * goes_left, k), np.bincount(place, goes_left, k)
             value = left ** 2 / np.maximum(left_n, 1) + (total - left) ** 2 / np.maximum(n - left_n, 1)
-            better = (b > a) & (total > 0) & (total < n) & (value > best)
+            better = (b > a) & (total > 0) & (total < n) & (value > best) \
+                & (np.minimum(left_n, n - left_n) >= LEAF_ROWS)
             best[better], feature[better], cut[better] = value[better], column[better], threshold[better]
         chosen = np.flatnonzero(feature >= 0)
         child = np.full(k, -1)

@@ -2,14 +2,11 @@
 
 * distinct counts: HyperLogLog++ (``approx_count_distinct``);
 * quantiles: the Greenwald-Khanna summary behind ``percentile_approx``;
-* heavy hitters: Misra-Gries summaries, one per task, merged by key.
+* heavy hitters: the frequent-items sketch behind ``approx_top_k``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,39 +45,14 @@ def approx_delay_quartiles(clicks: DataFrame, accuracy: int = 1000) -> DataFrame
         F.col("_q")[2].cast("long").alias("p75"), "max")
 
 
-def _misra_gries(key: str, counters: int):
-    """Per-task Misra-Gries summary of ``key``: at most ``counters`` keys kept.
-
-    Each kept count underestimates the true count in the task by at most
-    rows / (counters + 1); keys not kept have at most that many rows.
-    """
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch[key].value_counts()
-            kept = kept.add(counts, fill_value=0).astype("int64")
-            if len(kept) > counters:
-                cut = kept.nlargest(counters + 1).iloc[-1]
-                kept = kept[kept > cut] - cut
-        yield pd.DataFrame({key: kept.index.astype("int64"), "mg_count": kept.values.astype("int64")})
-    return summarize
-
-
-def heavy_hitters(df: DataFrame, key: str, share: float = 0.01, counters: int = 2000) -> DataFrame:
+def heavy_hitters(df: DataFrame, key: str, share: float = 0.01, tracked: int = 100_000) -> DataFrame:
     """Keys holding at least ``share`` of the non-NULL rows, with estimated counts.
 
-    Summaries of at most ``counters`` keys per task are summed by key (a
-    table of at most counters x tasks rows).  Summed counts underestimate by
-    at most C / (counters + 1), C being the non-NULL row count, so keeping keys
-    whose estimate reaches share - C / (counters + 1) returns every key at or
-    above ``share`` and none below share - 2 C / (counters + 1).  The reported
-    count adds half the error bound, so it is within C / (2 (counters + 1)).
+    The frequent-items sketch keeps at most ``tracked`` keys, so its counts are
+    off by a few rows in ``tracked`` at most.
     """
-    rows = df.where(F.col(key).isNotNull()).select(key)
-    summaries = rows.mapInPandas(_misra_gries(key, counters), f"{key} long, mg_count long")
-    merged = summaries.groupBy(key).agg(F.sum("mg_count").alias("mg_count"))
-    total = rows.agg(F.count(F.lit(1)).alias("_C"))
-    slack = F.col("_C") / F.lit(counters + 1)
-    return (merged.crossJoin(total)
-            .where(F.col("mg_count") >= F.col("_C") * F.lit(share) - slack)
-            .select(key, F.round(F.col("mg_count") + slack / 2).cast("long").alias("click_count")))
+    most = int(1 / share) + 1
+    found = df.where(F.col(key).isNotNull()).agg(
+        F.expr(f"approx_top_k({key}, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("rows"))
+    return found.select(F.explode("top").alias("t"), "rows").where(F.col("t.count") >= F.col("rows") * F.lit(share)) \
+        .select(F.col("t.item").alias(key), F.col("t.count").alias("click_count"))

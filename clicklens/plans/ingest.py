@@ -5,6 +5,8 @@ The SQL constants restate the feed rules over a view ``feed_lines``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -90,6 +92,11 @@ SELECT file_name, received_at, layout, lines, blank, coalesce(valid, 0) AS valid
 FROM d3 LEFT JOIN c USING (file_name, received_at)"""
 
 
+def _run_dir(output_dir: str | None) -> str | None:
+    """A new folder for this run below the given one."""
+    return output_dir and f"{output_dir}/{uuid.uuid4().hex}"
+
+
 def _write_clean_and_quarantine(spark: SparkSession, data_dir: str, out: str, labelled: bool) -> DataFrame:
     """Parse and check the current deliveries once; write the clean and the rejected records.
 
@@ -107,16 +114,17 @@ def _write_clean_and_quarantine(spark: SparkSession, data_dir: str, out: str, la
 def ingest_labelled_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse the current labelled deliveries into typed clicks; write clicks and quarantine.
 
-    Re-running over the same lines gives the same tables, so a stopped run is
-    simply run again; the streaming job keeps a checkpoint instead.
+    Every run writes to a new folder below ``output_dir`` and leaves earlier ones
+    alone, so a stopped run is simply run again; the streaming job keeps a
+    checkpoint instead.
     """
-    out = output_dir or new_output_dir(spark, "labelled_feed")
+    out = _run_dir(output_dir) or new_output_dir(spark, "labelled_feed")
     return _write_clean_and_quarantine(spark, data_dir, out, labelled=True)
 
 
 def ingest_unlabelled_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse the current unlabelled deliveries (with click ids) into typed clicks to score."""
-    out = output_dir or new_output_dir(spark, "unlabelled_feed")
+    out = _run_dir(output_dir) or new_output_dir(spark, "unlabelled_feed")
     return _write_clean_and_quarantine(spark, data_dir, out, labelled=False)
 
 

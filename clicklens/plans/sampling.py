@@ -11,6 +11,8 @@ from clicklens.plans.common import load_clicks
 from clicklens.plans.features import write_table
 from clicklens.session import new_output_dir
 
+#: Random keys are counted in 2 to this power buckets.
+SAMPLE_BITS = 16
 TRAIN_END = "2026-05-07 00:00:00"
 
 
@@ -19,12 +21,19 @@ def sample_click_log(spark: SparkSession, data_dir: str, n: int = 100_000, seed:
     """A uniform sample of ``n`` distinct clicks without replacement, written as a table.
 
     Each click gets a seeded hash of its click_seq as a random key and the n
-    smallest keys are kept: a top-n whose per-task state is n rows, the same
-    sample for the same seed and table.
+    smallest keys are kept, the same for the same seed and table.  Keys are first
+    counted by their leading bits, so only about n clicks are ever sorted.
     """
-    clicks = load_clicks(spark, data_dir)
-    key = F.xxhash64(F.lit(seed), F.col("click_seq"))
-    sample = clicks.withColumn("_key", key).orderBy("_key", "click_seq").limit(n).drop("_key")
+    clicks = load_clicks(spark, data_dir).withColumn("_key", F.xxhash64(F.lit(seed), F.col("click_seq")))
+    bucket = F.shiftright("_key", 64 - SAMPLE_BITS)
+    counts = sorted(clicks.groupBy(bucket.alias("bucket")).count().collect())
+    last, rows = None, 0
+    for last, count in counts:
+        rows += count
+        if rows >= n:
+            break
+    near = clicks.where(bucket <= last) if counts else clicks
+    sample = near.orderBy("_key", "click_seq").limit(n).drop("_key")
     path = output_dir or new_output_dir(spark, "click_sample")
     return write_table(sample, path)
 

@@ -27,4 +27,4 @@ def approx_ip_distinct_apps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ip with at least 1% of all clicks, with approximate counts."""
-    return sketches.heavy_hitters(load_clicks(spark, data_dir), "ip", share=0.01, counters=2000)
+    return sketches.heavy_hitters(load_clicks(spark, data_dir), "ip", share=0.01)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clicklens.session import new_output_dir
 from clicklens.sources import feed
-from clicklens.sources.csv import scan_csv_inferred, scan_csv_typed, write_csv
+from clicklens.sources.csv import scan_csv_typed, write_csv
 from clicklens.sources.tables import CLICK_LOG_SCHEMA, read_table
 
 EXPORT_CLICKS_CSV_SQL = "SELECT * FROM click_log"
@@ -20,34 +20,23 @@ def export_clicks_csv(spark: SparkSession, data_dir: str, output_dir: str | None
     return scan_csv_typed(spark, path, CLICK_LOG_SCHEMA)
 
 
-def materialize_feed_files(spark: SparkSession, data_dir: str, path: str) -> dict[str, str]:
-    """Write the current delivery of every feed file back out as a text file.
+#: Types tried for a column, narrowest first; text fits any value.
+INFERRED_TYPES = ["int", "bigint", "double", "timestamp_ntz"]
 
-    Files land in one folder per layout (``layout=...``) and one sub-folder per
-    delivered file, lines in their delivered order, so a CSV reader sees each
-    file as it arrived.  Returns layout -> folder.
-    """
-    lines = read_table(spark, data_dir, "feed_lines")
-    info = feed.deliveries(lines).where(F.col("is_current")).select(
-        "file_name", "received_at", "layout")
-    current = lines.join(info, ["file_name", "received_at"])
-    (current.withColumn("file_key", F.sha2("file_name", 256))
-     .repartition("file_key").sortWithinPartitions("file_key", "line_no")
-     .select("layout", "file_key", "line")
-     .write.partitionBy("layout", "file_key").text(path))
-    return {name: f"{path}/layout={name}" for name in feed.LAYOUTS}
 
+def scan_feed_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of the current labelled CSV files with column types inferred from their values.
 
-def scan_feed_inferred(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read the delivered labelled CSV files with column types inferred from the values.
-
-    Each layout is read on its own, since a CSV reader applies one header
-    order to all files; the two labelled layouts are then stacked by name.
+    Each column gets the narrowest type that fits all its values in all files,
+    text where none does; empty fields are missing values.  Lines with another
+    number of fields than their header are left out.
     """
-    path = output_dir or new_output_dir(spark, "feed_files")
-    folders = materialize_feed_files(spark, data_dir, path)
-    parts = []
-    for layout in feed.LABELLED_LAYOUTS:
-        df = scan_csv_inferred(spark, folders[layout]).drop("file_key")
-        parts.append(df.select(*feed.LABELLED))
-    return parts[0].unionByName(parts[1], allowMissingColumns=True)
+    lines = read_table(spark, data_dir, "feed_lines")
+    records = feed.records(lines, feed.deliveries(lines)).where(
+        F.col("is_current") & F.col("layout").isin(*feed.LABELLED_LAYOUTS)
+        & (F.size("fields") == F.size("header_fields")))
+    values = records.select(*[F.nullif(F.col(f"f_{name}"), F.lit("")).alias(name) for name in feed.LABELLED])
+    fits = values.agg(*[F.coalesce(F.every(F.col(name).isNull() | F.col(name).try_cast(kind).isNotNull()), F.lit(False))
+                        .alias(f"{name} {kind}") for name in feed.LABELLED for kind in INFERRED_TYPES]).first()
+    kinds = {name: next((k for k in INFERRED_TYPES if fits[f"{name} {k}"]), "string") for name in feed.LABELLED}
+    return values.select(*[F.col(name).cast(kind).alias(name) for name, kind in kinds.items()])

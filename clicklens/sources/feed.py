@@ -26,7 +26,7 @@ LABELLED_LAYOUTS = ["labelled", "labelled_swapped"]
 MAX_BIGINT = 2 ** 63 - 1
 MAX_UINT16 = 65535
 MAX_UINT32 = 4294967295
-TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)\z"
 
 # Rejection reasons, in the order the checks are applied.
 REASONS = ["unknown_layout", "field_count", "bad_click_id", "bad_ip", "bad_code", "bad_label", "bad_time"]
@@ -34,7 +34,7 @@ REASONS = ["unknown_layout", "field_count", "bad_click_id", "bad_ip", "bad_code"
 
 def strip_cr(line: Column) -> Column:
     """Drop one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, "\\r\\z", "")
 
 
 def split_fields(text: Column) -> Column:
@@ -47,7 +47,7 @@ def _digits_at_most(f: Column, limit: int) -> Column:
     significant = F.regexp_replace(f, "^0+(?=.)", "")
     fits = (F.length(significant) < len(str(limit))) | (
         (F.length(significant) == len(str(limit))) & (significant <= F.lit(str(limit))))
-    return f.rlike(r"^[0-9]+$") & fits
+    return f.rlike(r"^[0-9]+\z") & fits
 
 
 def _optional_digits(f: Column, limit: int) -> Column:

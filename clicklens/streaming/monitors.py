@@ -1,11 +1,8 @@
 """Continuously maintained click monitors: hourly conversion and per-ip activity.
 
-Clicks arrive in click_seq order; a record may be delivered twice, possibly
-in different micro-batches.  Copies carry the same click_seq, so repeated
-deliveries are dropped by a streaming deduplication whose watermark runs on
-the click sequence itself: a copy arrives right after its original, so its
-state only holds the most recent clicks however late their click_time is.
-No watermark is put on click_time, so clicks many hours late still count.
+Clicks arrive in any order, and a record may be delivered twice, possibly many
+micro-batches apart.  Copies carry the same click_seq and are dropped by a
+streaming deduplication without a watermark, so no click is ever too late.
 
 The running totals live in Spark's state store (a stateful aggregation in
 update mode), so each micro-batch touches and emits only the hours or ips its
@@ -23,19 +20,13 @@ from pyspark.sql.streaming import StreamingQuery
 from clicklens.functions.time import round_to_hour
 from clicklens.streaming import sinks
 
-# How far behind the newest click_seq a repeated delivery may still arrive.
-REPEAT_WINDOW = "1 hour"  # as seconds of click_seq: 3,600 clicks
-
-
 def distinct_click_stream(clicks: DataFrame) -> DataFrame:
-    """Drop repeated deliveries of a click, keeping state bounded by the repeat window."""
-    # Shifted by a day: the first watermark is the epoch, and rows at or below
-    # the watermark count as late.
-    seq_time = F.timestamp_seconds(F.col("click_seq") + F.lit(86_400))
-    return (clicks.withColumn("_seq_time", seq_time)
-            .withWatermark("_seq_time", REPEAT_WINDOW)
-            .dropDuplicatesWithinWatermark(["click_seq"])
-            .drop("_seq_time"))
+    """Drop repeated deliveries of a click, however much later a copy arrives.
+
+    The state keeps every click_seq, eight bytes each; use the RocksDB state
+    store on large logs.
+    """
+    return clicks.dropDuplicates(["click_seq"])
 
 
 def _is_download():

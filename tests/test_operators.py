@@ -144,7 +144,7 @@ def test_heavy_hitters_against_exact(spark):
     df = spark.range(0, 60000).select(
         F.when(F.col("id") % 3 == 0, F.lit(1)).when(F.col("id") % 50 == 1, F.lit(2))
         .when(F.col("id") % 40 == 2, F.lit(3)).otherwise(F.col("id") % 9000 + 100).alias("ip"))
-    got = {r["ip"]: r["click_count"] for r in heavy_hitters(df, "ip", 0.01, counters=500).collect()}
+    got = {r["ip"]: r["click_count"] for r in heavy_hitters(df, "ip", 0.01, tracked=10_000).collect()}
     exact = {r["ip"]: r["count"] for r in df.groupBy("ip").count().collect()}
     total = sum(exact.values())
     must = {k for k, v in exact.items() if v >= 0.01 * total}
