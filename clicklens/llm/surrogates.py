@@ -37,8 +37,9 @@ NAMES = {
     ("m", "cyrillic"): ["Антон", "Борис", "Виктор", "Глеб", "Денис", "Егор", "Иван", "Кирилл"],
     ("f", "cyrillic"): ["Анна", "Вера", "Галина", "Дарья", "Елена", "Зоя", "Ирина", "Ксения"],
 }
-LATIN_PARTS = ["ba", "de", "fi", "go", "ku", "la", "me", "ni", "po", "ra", "se", "ti", "vo", "wa", "ze", "lu"]
-CYRILLIC_PARTS = ["ба", "де", "фи", "го", "ку", "ла", "ме", "ни", "по", "ра", "се", "ти", "во", "да", "зе", "лу"]
+#: Two-letter parts of made-up surnames.
+LATIN_PARTS = "badefigokulameniporasetivowazelu"
+CYRILLIC_PARTS = "бадефигокуламенипорасетиводазелу"
 #: Letters that replace each other within a script, so that accents and alphabets stay.
 ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "àâäáãåæçèéêëìíîïñòóôõöøùúûüýÿœß",
              "абвгдежзийклмнопрстуфхцчшщъыьэюя"]
@@ -76,26 +77,20 @@ def _letters_replaced(value: Column, digest: Column, keep: str = "") -> Column:
 
 def _name(value: Column, gender: Column, digest: Column) -> Column:
     """A first name of the gender and script, or a surname where no first name stands; as many words as before."""
-    cyrillic = value.rlike(r"\p{IsCyrillic}")
-
-    def first(sex: str) -> Column:
-        return F.when(cyrillic, F.element_at(F.array(*map(F.lit, NAMES[sex, "cyrillic"])), _draw(digest, 1, 8) + 1)) \
-            .otherwise(F.element_at(F.array(*map(F.lit, NAMES[sex, "latin"])), _draw(digest, 1, 16) + 1))
-
-    def part(k: int) -> Column:
-        at = _draw(digest, k, 16) + 1
-        return F.when(cyrillic, F.element_at(F.array(*map(F.lit, CYRILLIC_PARTS)), at)) \
-            .otherwise(F.element_at(F.array(*map(F.lit, LATIN_PARTS)), at))
-
-    surname = F.initcap(F.concat(*[part(k) for k in range(2, 8)]))
-    two = value.rlike(r"[\x20-]")
-    return F.when(two, F.concat(F.when(gender == "f", first("f")).otherwise(first("m")),
-                                F.regexp_extract(value, r"([\x20-])", 1), surname)).otherwise(surname)
+    script = F.when(value.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
+    listed = F.lit(" ".join(NAMES["m", "latin"]))
+    for (sex, alphabet), names in NAMES.items():
+        listed = F.when((gender == sex) & (script == alphabet), F.lit(" ".join(names))).otherwise(listed)
+    parts = F.when(script == "cyrillic", CYRILLIC_PARTS).otherwise(LATIN_PARTS)
+    surname = F.initcap(F.array_join(F.transform(F.sequence(F.lit(2), F.lit(7)), lambda k: F.substring(
+        parts, 2 * _draw(digest, k, 16) + 1, 2)), ""))
+    first = F.element_at(F.split(listed, " "), _draw(digest, 1, F.size(F.split(listed, " "))) + 1)
+    return F.when(value.rlike(r"[\x20-]"), F.concat(first, F.regexp_extract(value, r"([\x20-])", 1), surname)).otherwise(surname)
 
 
 def _surrogate(kind: Column, value: Column, gender: Column, digest: Column) -> Column:
     """A made-up value of the same kind.  Values are in lower case but for names."""
-    octets = F.concat_ws(".", *[(_draw(digest, k, 254) + 1).cast("string") for k in range(4)])
+    octets = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda k: (_draw(digest, k, 254) + 1).cast("string")), ".")
     country = F.regexp_extract(value, r"^\+\d{1,3}(?=[\x20.(-])|^\+\d", 0)
     phone = F.concat(country, _letters_replaced(F.substring(value, F.length(country) + 1, F.length(value)), digest))
     local, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
@@ -116,9 +111,11 @@ def distinct_surrogates(values: DataFrame, secret: str) -> DataFrame:
     drawn = stored(values.withColumn("attempt", F.lit(0)), "values")
     step = 0
     while True:
-        digest = _digest(secret, F.col("kind"), F.col("value"), F.col("attempt"))
-        drawn = stored(drawn.withColumn("surrogate", _surrogate(F.col("kind"), F.col("value"), F.col("gender"), digest)),
-                       f"drawn{step}")
+        # Stored on its own first, so that the long expression below reads a column.
+        drawn = stored(drawn.withColumn("digest", _digest(secret, F.col("kind"), F.col("value"), F.col("attempt"))),
+                       f"digests{step}")
+        surrogate = _surrogate(F.col("kind"), F.col("value"), F.col("gender"), F.col("digest"))
+        drawn = stored(drawn.withColumn("surrogate", surrogate).drop("digest"), f"drawn{step}")
         # The value that has kept its surrogate longest, then the least one, keeps it.
         holder = drawn.groupBy("kind", "surrogate").agg(
             F.max(F.struct("attempt", "value", "gender")).alias("holder"), F.count(F.lit(1)).alias("n"))
