@@ -14,7 +14,9 @@ window.  So every feature is a grouped aggregate -- partial aggregation inside
 each task shrinks a hot group to one row per task before the shuffle -- joined
 back on its keys.  The join is a sort-merge join that adaptive execution
 splits when one key is hot, or a broadcast when the measured aggregate is
-small.  Features that share a key set share one aggregate.  Running counts
+small.  Features that share a key set share one aggregate, and an aggregate over few
+keys is joined to one over more keys first, so only the finest ones are joined
+to the clicks.  Running counts
 use ``operators.ranking.running_count``, which spreads a hot key over ranges
 of the click order.  Rows with a NULL key get NULL.
 """
@@ -22,6 +24,8 @@ of the click order.  Rows with a NULL key get NULL.
 from __future__ import annotations
 
 from collections import OrderedDict
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,6 +90,36 @@ def with_time_parts(clicks: DataFrame) -> DataFrame:
     return add_time_parts(clicks)
 
 
+def _join_stats(rows: DataFrame, stats: DataFrame, keys: list[str]) -> DataFrame:
+    """Attach group statistics by their keys, where a missing key equals a missing key."""
+    stats = stats.withColumnsRenamed({k: f"_{k}" for k in keys})
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    return rows.join(stats, same, "left").drop(*[f"_{k}" for k in keys])
+
+
+def group_stats(clicks: DataFrame, by_keys: dict[tuple[str, ...], list[str]]) -> dict[tuple[str, ...], DataFrame]:
+    """Aggregates to join to the clicks, by their keys; each carries those over fewer keys.
+
+    An aggregate that carries others keeps its groups with a missing key, since
+    their clicks still have the features of the keys that are known.
+    """
+    order = sorted(by_keys, key=len)
+    carrier = {keys: next((k for k in order if set(keys) < set(k)), None) for keys in order}
+    stats = {}
+    for keys in order:
+        carried = [k for k in order if carrier[k] == keys]
+        aggs = [_aggregate(GROUP_FEATURES[f][0], GROUP_FEATURES[f][2]).alias(f) for f in by_keys[keys]]
+        if not carried:
+            stats[keys] = clicks.where(_not_null(list(keys))).groupBy(*keys).agg(*aggs)
+            continue
+        known = _not_null(list(keys))
+        own = clicks.groupBy(*keys).agg(*aggs).select(*keys, *[F.when(known, F.col(f)).alias(f) for f in by_keys[keys]])
+        for k in carried:
+            own = _join_stats(own, stats[k], list(k))
+        stats[keys] = own
+    return {keys: stats[keys] for keys in order if carrier[keys] is None}
+
+
 def add_group_features(clicks: DataFrame, names: list[str] | None = None,
                        order_col: str = "click_seq") -> DataFrame:
     """Add the named group features to ``clicks`` (which must carry hour and day).
@@ -108,11 +142,8 @@ def add_group_features(clicks: DataFrame, names: list[str] | None = None,
     for name in seqs:
         _, keys, _ = GROUP_FEATURES[name]
         out = running_count(out, keys, order_col, name, counts_from=clicks)
-    for keys, feats in by_keys.items():
-        keys = list(keys)
-        aggs = [_aggregate(GROUP_FEATURES[f][0], GROUP_FEATURES[f][2]).alias(f) for f in feats]
-        stats = clicks.where(_not_null(keys)).groupBy(*keys).agg(*aggs)
-        out = out.join(stats, keys, "left")
+    for keys, stats in group_stats(clicks, by_keys).items():
+        out = _join_stats(out, stats, list(keys))
     return out
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clicklens.operators.features import (BASE_INPUTS, FEATURE_NAMES, GROUP_FEATURES, NARROW_BITS,
                                           add_group_features, narrow_counts, with_time_parts)
 from clicklens.plans.common import load_clicks
-from clicklens.session import new_output_dir, shared_dir
+from clicklens.session import new_output_dir
 from clicklens.sources.tables import read_table
 
 _TIMED = """WITH c AS (SELECT DISTINCT * FROM {table}),
@@ -142,28 +142,28 @@ def base_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return clicks.select("click_seq", *BASE_INPUTS, "is_attributed")
 
 
-def click_features(clicks: DataFrame, key: str, label: str | None) -> DataFrame:
-    """Base inputs plus all sixteen group features, ``key`` giving file order.
-
-    The distinct clicks with their time parts are written once to the shared
-    folder (a reliable checkpoint): the eight aggregates, two range-count
-    tables and the main pass all read that table instead of repeating the
-    scan and the deduplication shuffle.
-    """
-    timed = with_time_parts(clicks)
-    shared_dir(clicks.sparkSession)
-    timed = timed.checkpoint(eager=True)
-    feats = add_group_features(timed, FEATURE_NAMES, order_col=key)
-    cols = [key, *BASE_INPUTS, *FEATURE_NAMES] + ([label] if label else [])
-    return feats.select(*cols)
-
-
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the table read back."""
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def timed_clicks(clicks: DataFrame) -> DataFrame:
+    """Clicks with their time parts, written once to the shared folder.
+
+    All aggregates and the main pass read that table, each only its columns,
+    instead of repeating the scan and the deduplication.
+    """
+    return write_table(with_time_parts(clicks), new_output_dir(clicks.sparkSession, "timed_clicks"))
+
+
+def click_features(clicks: DataFrame, key: str, label: str | None) -> DataFrame:
+    """Base inputs plus all sixteen group features, ``key`` giving file order."""
+    feats = add_group_features(timed_clicks(clicks), FEATURE_NAMES, order_col=key)
+    cols = [key, *BASE_INPUTS, *FEATURE_NAMES] + ([label] if label else [])
+    return feats.select(*cols)
+
+
 def build_click_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the 24-feature training table (one row per click) and return it."""
     table = click_features(load_clicks(spark, data_dir), "click_seq", "is_attributed")
@@ -201,5 +201,5 @@ NARROW_FEATURE_COUNTS_SQL = (
 
 def narrow_feature_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count features as 8-, 16- or 32-bit unsigned values, wrapping on overflow."""
-    clicks = with_time_parts(load_clicks(spark, data_dir))
+    clicks = timed_clicks(load_clicks(spark, data_dir))
     return narrow_counts(add_group_features(clicks, list(NARROW_BITS)))

@@ -8,6 +8,7 @@ import tempfile
 
 import pytest
 
+from clicklens.operators.features import GROUP_FEATURES, group_stats, with_time_parts
 from clicklens.plans import exploration, features, monitoring
 from clicklens.sources.csv import scan_csv_typed, write_csv
 from clicklens.sources.tables import CLICK_LOG_SCHEMA
@@ -48,6 +49,17 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+def test_only_the_finest_aggregates_are_joined_to_the_clicks(spark, sf0001):
+    clicks = with_time_parts(spark.read.parquet(os.path.join(sf0001, "click_log.parquet")))
+    by_keys = {}
+    for name, (kind, keys, _) in GROUP_FEATURES.items():
+        if kind != "seq":
+            by_keys.setdefault(tuple(keys), []).append(name)
+    stats = group_stats(clicks, by_keys)
+    assert len(by_keys) == 9 and all(len(keys) == 3 for keys in stats) and len(stats) == 5
+    assert sum(c in GROUP_FEATURES for table in stats.values() for c in table.columns) == 14
+
+
 def test_csv_columns_are_picked_by_header_name(spark):
     folder = tempfile.mkdtemp(prefix="clicklens-csv-")
     path = os.path.join(folder, "swapped")
