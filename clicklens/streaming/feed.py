@@ -2,7 +2,7 @@
 
 Feed lines arrive in line_id order and one delivery may span several
 micro-batches.  Every micro-batch (1) appends its raw lines to a line store,
-written idempotently under its batch id, and (2) re-derives the typed clicks
+written idempotently under its batch id in folders by file name hash, and (2) re-derives the typed clicks
 and quarantined records of every file name it touched from all stored lines
 of that file, replacing that file's partition of the output tables (dynamic
 partition overwrite).  A later delivery of a file therefore replaces the
@@ -22,6 +22,10 @@ CLICK_COLUMNS = ["file_name", "line_no", "ip", "app", "device", "os", "channel",
                  "click_time", "attributed_time", "is_attributed"]
 
 
+#: Folders of the line store over which file names are spread; a micro-batch reads those of its own files.
+BUCKETS = 1024
+
+
 def _file_key():
     return F.sha2(F.col("file_name"), 256)
 
@@ -33,11 +37,15 @@ def start_feed_ingest(lines: DataFrame, output_dir: str, checkpoint_dir: str,
                                            f"{output_dir}/quarantine")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{store}/batch={batch_id:012d}")
-        touched = batch.select("file_name").distinct()
-        stored = spark.read.parquet(store).where(F.col("batch") <= batch_id).drop("batch")
-        # The touched files of one micro-batch: bounded by the batch size.
-        lines_of_files = stored.join(F.broadcast(touched), "file_name")
+        bucketed = batch.withColumn("bucket", F.pmod(F.xxhash64("file_name"), F.lit(BUCKETS)).cast("int"))
+        folder = f"{store}/batch={batch_id:012d}"
+        bucketed.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(folder)
+        arrived = spark.read.schema(bucketed.schema).parquet(folder)
+        touched = arrived.select("file_name").distinct()
+        buckets = [row["bucket"] for row in arrived.select("bucket").distinct().collect()]
+        stored = spark.read.schema(bucketed.withColumn("batch", F.lit(0).cast("long")).schema).parquet(store)
+        lines_of_files = (stored.where(F.col("bucket").isin(buckets) & (F.col("batch") <= batch_id))
+                          .drop("batch", "bucket").join(touched, "file_name", "left_semi"))
         typed = feed.ingest(lines_of_files, labelled=True).withColumn("file_key", _file_key())
         rejected = feed.quarantine(lines_of_files).withColumn("file_key", _file_key())
         # Files whose current delivery has no valid (or no rejected) records
