@@ -53,7 +53,9 @@ class WordBPE:
         letters = _byte_letters()
         self.inner = np.array([self.vocab[c] for c in letters], np.int32)
         self.last = np.array([self.vocab[c + self.suffix] for c in letters], np.int32)
-        self.known: dict[str, bytes] = {}
+        # A space before a special token tells it from a word that only looks like one.
+        self.marked = {" " + t: np.array([i], "<u4").tobytes() for t, i in self.special.items()}
+        self.known: dict[str, bytes] = dict(self.marked)
 
     @cached_property
     def tokens(self) -> dict[int, str]:
@@ -128,13 +130,13 @@ class WordBPE:
                           for w, found in split.items())
 
     def _words(self, text: str | None) -> list[str]:
-        """The normalised text cut at white space and around special tokens."""
+        """The normalised text cut at white space and around special tokens, which get a space in front."""
         text = text or ""
         parts = self.split_special.split(text) if any(t in text for t in self.special) else [text]
         words = []
         for part in parts:
             if part in self.special:
-                words.append(part)
+                words.append(" " + part)
                 continue
             # Lower-casing goes letter by letter, so a final sigma stays an ordinary one.
             part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
@@ -146,22 +148,19 @@ class WordBPE:
 
         Texts are cut into words twice, so that only distinct words stay in memory.
         """
-        special = {t: np.array([i], "<u4").tobytes() for t, i in self.special.items()}
         out: list[np.ndarray] = []
         while len(out) < len(texts):  # as many texts at a time as their words can be remembered
             words, end = set(), len(out)
             while end < len(texts) and len(words) < MAX_WORDS // 2:
                 words.update(self._words(texts[end]))
                 end += 1
-            words -= special.keys()
             if missing := words - self.known.keys():
                 if len(self.known) + len(missing) > MAX_WORDS:
-                    self.known.clear()
-                    missing = words
+                    self.known = dict(self.marked)
+                    missing = words - self.marked.keys()
                 self._learn(missing)
-            ids = self.known | special if any(t in (text or "") for text in texts[len(out):end] for t in special) \
-                else self.known
-            out += [np.frombuffer(b"".join(map(ids.__getitem__, self._words(t))), "<u4") for t in texts[len(out):end]]
+            out += [np.frombuffer(b"".join(map(self.known.__getitem__, self._words(t))), "<u4")
+                    for t in texts[len(out):end]]
         return out
 
     def decode(self, ids: np.ndarray) -> str:
