@@ -21,7 +21,9 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{4,}\.[A-Za-z0-9_-]*")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{32,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
+#: A line end within a key, as such or as written in a quoted string, with the next line's indent.
+BREAK = re.compile(r"(?:\r?\n|(?:\\r)?\\n)[\x20\t]*")
+BASE64 = re.compile(r"[A-Za-z0-9+/_-]{32,}(?:" + BREAK.pattern + r"[A-Za-z0-9+/_-]+)*={0,2}")
 HEX_DER = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{46,}(?![0-9A-Fa-f])")
 KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 MIN_ASSIGNED = 6
@@ -43,36 +45,40 @@ def _length(data: bytes, at: int) -> tuple[int, int] | None:
     return int.from_bytes(data[at + 1:at + 1 + size]), at + 1 + size
 
 
-def is_der_key(data: bytes) -> bool:
-    """Whether the bytes are one ASN.1 sequence of a key: its parts fill it exactly
-    and start with an integer (a version or modulus) or an inner sequence (an algorithm)."""
-    if len(data) < 24 or data[0] != 0x30 or (outer := _length(data, 1)) is None or sum(outer) != len(data):
-        return False
-    at, tags = outer[1], []
-    while at < len(data):
+def der_key_size(data: bytes) -> int:
+    """Bytes of the ASN.1 key at the start of ``data``; 0 if there is none.
+
+    A key is a sequence whose parts fill it exactly and start with an integer (a
+    version or modulus) or an inner sequence (an algorithm).
+    """
+    if len(data) < 24 or data[0] != 0x30 or (outer := _length(data, 1)) is None or not 24 <= sum(outer) <= len(data):
+        return 0
+    (size, at), tags = (sum(outer), outer[1]), []
+    while at < size:
         inner = _length(data, at + 1)
-        if inner is None or sum(inner) > len(data):
-            return False
+        if inner is None or sum(inner) > size:
+            return 0
         tags.append(data[at])
         at = sum(inner)
-    return len(tags) >= 2 and tags[0] in (0x02, 0x30) and set(tags) <= {0x02, 0x03, 0x04, 0x30, 0xA0, 0xA1}
+    known = len(tags) >= 2 and tags[0] in (0x02, 0x30) and set(tags) <= {0x02, 0x03, 0x04, 0x30, 0xA0, 0xA1}
+    return size if known else 0
 
 
-def is_ssh_key(data: bytes) -> bool:
-    """Whether the bytes are an SSH key: a known header, then fields whose 4-byte lengths fit."""
-    if data.startswith(b"openssh-key-v1\0"):
-        at = 15
-    elif re.match(rb"\0\0\0.(?:ssh-|ecdsa-|sk-)", data, re.DOTALL):
-        at = 0
-    else:
-        return False
-    fields = 0
-    while at + 4 <= len(data) and fields < 3:
-        at += 4 + int.from_bytes(data[at:at + 4])
-        if at > len(data):
-            return False
-        fields += 1
-    return fields >= 2
+def ssh_key_size(data: bytes) -> int:
+    """Bytes of the SSH key at the start of ``data``; 0 if there is none.
+
+    A key is a known header, then fields whose 4-byte lengths fit.
+    """
+    private = data.startswith(b"openssh-key-v1\0")
+    if not private and not re.match(rb"\0\0\0.(?:ssh-|ecdsa-|sk-)", data, re.DOTALL):
+        return 0
+    at, fields = 15 if private else 0, 0
+    while True:
+        start = at + 4 * (private and fields == 3)  # the number of keys stands before the fourth field
+        end = start + 4 + int.from_bytes(data[start:start + 4])
+        if end > len(data):
+            return at if fields >= 2 else 0
+        at, fields = end, fields + 1
 
 
 def is_signed_token(candidate: str) -> bool:
@@ -86,7 +92,7 @@ def is_signed_token(candidate: str) -> bool:
 
 
 def _decoded(candidate: str) -> bytes:
-    body = re.sub(r"[\r\n=]", "", candidate).replace("-", "+").replace("_", "/")
+    body = BREAK.sub("", candidate).rstrip("=").replace("-", "+").replace("_", "/")
     body = body[:len(body) - (len(body) % 4 == 1)]
     try:
         return base64.b64decode(body + "=" * (-len(body) % 4))
@@ -94,6 +100,32 @@ def _decoded(candidate: str) -> bytes:
         return b""
 
 
+def _line_end(candidate: str, size: int) -> int:
+    """Where the base64 text of the first ``size`` bytes ends; 0 if that is within a line."""
+    left, at = -(-size * 4 // 3), 0
+    for gap in [*BREAK.finditer(candidate), None]:
+        stop = gap.start() if gap else len(candidate)
+        left -= len(candidate[at:stop].rstrip("="))
+        if left <= 0:
+            return stop if left == 0 else 0
+        at = gap.end() if gap else stop
+    return 0
+
+
+def _encoded_keys(text: str) -> list[tuple[str, int, int]]:
+    """Keys in base64, over one or more lines; words on the lines after a key are not part of it."""
+    found = []
+    for m in BASE64.finditer(text):
+        # The n of a line end written as \\n is no part of the key.
+        start = m.start() + (text[max(m.start() - 1, 0):m.start() + 1] == "\\n")
+        candidate = text[start:m.end()]
+        data = _decoded(candidate)
+        for kind, size in (("ssh", ssh_key_size(data)), ("der", der_key_size(data))):
+            if size and (end := _line_end(candidate, size)):
+                found.append((kind, start, start + end))
+    return found
+
+
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     """Spans (kind, start, end) in code points, by start, then by kind; none for null or empty text."""
     text = text or ""
@@ -106,14 +138,9 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     if "eyJ" in text:
         found += [("jwt", *m.span()) for m in TOKEN.finditer(text) if is_signed_token(m[0])]
-    for m in BASE64.finditer(text):
-        data = _decoded(m[0])
-        if is_ssh_key(data):
-            found.append(("ssh", *m.span()))
-        elif is_der_key(data):
-            found.append(("der", *m.span()))
+    found += _encoded_keys(text)
     for m in HEX_DER.finditer(text):
-        if len(m[0]) % 2 == 0 and is_der_key(bytes.fromhex(m[0])):
+        if len(m[0]) % 2 == 0 and der_key_size(bytes.fromhex(m[0])) == len(m[0]) // 2:
             found.append(("der", *m.span()))
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 

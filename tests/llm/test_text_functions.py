@@ -41,7 +41,7 @@ def test_encoding_equals_the_tokenizer_on_any_text(tokenizers, text):
 
 def test_encoding_of_odd_texts(tokenizers, monkeypatch):
     own, original = tokenizers
-    texts = ["", None, "aaaaaaa aaa aa", "ΑΣ ΟΔΟΣ", "x<|endoftext|>Y", "it's We'LL 12 3", "a\x1cb\x85c", "same", "same"]
+    texts = ["", None, "aaaaaaa aaa aa", "ΑΣ ΟΔΟΣ", "x<|endoftext|>Y", "<|ENDOFTEXT|> <|endoftext|>", "it's We'LL 12 3", "a\x1cb\x85c", "same", "same"]
     monkeypatch.setattr(bpe, "MAX_WORDS", 4)
     for text, ids in zip(texts, own.encode_batch(texts)):
         assert ids.tolist() == original.encode(text or "", add_special_tokens=False).ids
@@ -98,6 +98,19 @@ def test_secrets_are_confirmed_by_structure():
     assert credentials.find_secrets(None) == credentials.find_secrets("") == []
 
 
+@pytest.mark.parametrize("spare", [0, 1, 2])
+def test_encoded_keys_end_where_their_structure_ends(spare):
+    # Made-up keys: an ASN.1 sequence of integers, and an SSH key of two fields.
+    parts = b"\x02\x20" + bytes(range(32)) + b"\x02" + bytes([40 + spare]) + bytes(40 + spare)
+    field = lambda data: len(data).to_bytes(4) + data
+    for kind, key in (("der", b"\x30" + bytes([len(parts)]) + parts), ("ssh", field(b"ssh-ed25519") + field(bytes(60 + spare)))):
+        lines = base64.encodebytes(key).decode().strip()
+        for before, own, after in (("-----BEGIN KEY-----\n", lines, "\n-----END KEY-----"), ("see ", lines, "\nThe next line"),
+                                   ("key: |\n    ", lines.replace("\n", "\n    "), "\n  other: 1"),
+                                   ('"KEY\\n', lines.replace("\n", "\\n"), '\\nEND\\n"')):
+            assert credentials.find_secrets(before + own + after) == [(kind, len(before), len(before + own))]
+
+
 def test_codewords_tell_languages_apart():
     for n in (2, 4, 7, 12):
         code = language.codewords(n)
