@@ -75,29 +75,52 @@ def _letters_replaced(value: Column, digest: Column, keep: str = "") -> Column:
     return F.array_join(F.transform(F.split(value, ""), moved), "")
 
 
-def _name(value: Column, gender: Column, digest: Column) -> Column:
-    """A first name of the gender and script, or a surname where no first name stands; as many words as before."""
-    script = F.when(value.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
+def _made_up(parts: Column, digest: Column, place: Column | int, n: Column) -> Column:
+    """A capitalised word of ``n`` two-letter parts, another one for each place."""
+    return F.initcap(F.array_join(F.transform(F.sequence(F.lit(1), n), lambda k: F.substring(
+        parts, 2 * _draw(digest, k + 100 * place, 16) + 1, 2)), ""))
+
+
+def _first_name(gender: Column, cyrillic: Column, parts: Column, digest: Column, attempt: Column) -> Column:
+    """A listed name of the gender and script, or where that is taken a made-up one with a usual ending."""
     listed = F.lit(" ".join(NAMES["m", "latin"]))
     for (sex, alphabet), names in NAMES.items():
-        listed = F.when((gender == sex) & (script == alphabet), F.lit(" ".join(names))).otherwise(listed)
-    parts = F.when(script == "cyrillic", CYRILLIC_PARTS).otherwise(LATIN_PARTS)
-    surname = F.initcap(F.array_join(F.transform(F.sequence(F.lit(2), F.lit(7)), lambda k: F.substring(
-        parts, 2 * _draw(digest, k, 16) + 1, 2)), ""))
-    first = F.element_at(F.split(listed, " "), _draw(digest, 1, F.size(F.split(listed, " "))) + 1)
-    return F.when(value.rlike(r"[\x20-]"), F.concat(first, F.regexp_extract(value, r"([\x20-])", 1), surname)).otherwise(surname)
+        listed = F.when((gender == sex) & (cyrillic == (alphabet == "cyrillic")), F.lit(" ".join(names))).otherwise(listed)
+    ending = F.when(gender == "f", F.when(cyrillic, "на").otherwise("na")).otherwise(F.when(cyrillic, "н").otherwise("n"))
+    return F.when(attempt == 0, F.element_at(F.split(listed, " "), _draw(digest, 1, F.size(F.split(listed, " "))) + 1)) \
+        .otherwise(F.concat(_made_up(parts, digest, 1, attempt + 2), ending))
 
 
-def _surrogate(kind: Column, value: Column, gender: Column, digest: Column) -> Column:
-    """A made-up value of the same kind.  Values are in lower case but for names."""
+def _surrogate(kind: Column, value: Column, gender: Column, digest: Column, attempt: Column) -> Column:
+    """A made-up value of the same kind.  Values are in lower case but for names.
+
+    Where several attempts found no free value of the same length, longer ones are drawn.
+    """
+    cyrillic = value.rlike(r"\p{IsCyrillic}")
+    parts = F.when(cyrillic, CYRILLIC_PARTS).otherwise(LATIN_PARTS)
+    surname = F.array_join(F.transform(F.split(value, "-"), lambda _, k: _made_up(parts, digest, k, attempt + 5)), "-")
+    more = F.when(attempt > 3, _draw(digest, 98, 10 ** 9).cast("string")).otherwise("")
     octets = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda k: (_draw(digest, k, 254) + 1).cast("string")), ".")
-    country = F.regexp_extract(value, r"^\+\d{1,3}(?=[\x20.(-])|^\+\d", 0)
-    phone = F.concat(country, _letters_replaced(F.substring(value, F.length(country) + 1, F.length(value)), digest))
+    country = F.when(kind == "phone", F.regexp_extract(value, r"^\+\d{1,3}(?=[\x20.(-])|^\+\d", 0)).otherwise("")
+    number = F.concat(country, _letters_replaced(F.substring(value, F.length(country) + 1, F.length(value)), digest), more)
     local, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
-    email = F.concat(_letters_replaced(local, digest), F.lit("@"),
-                     F.concat(F.lit("mail"), _draw(digest, 99, 1000), F.lit(".example."), F.substring_index(domain, ".", -1)))
-    return F.when(kind == "email", email).when(kind == "phone", phone).when(kind == "ip", octets) \
-        .when(kind == "card", _letters_replaced(value, digest)).otherwise(_name(value, gender, digest))
+    email = F.concat(_letters_replaced(local, digest), F.lit("@mail"), _draw(digest, 99, 1000), more,
+                     F.lit(".example."), F.substring_index(domain, ".", -1))
+    return F.when(kind == "email", email).when(kind.isin("phone", "card"), number).when(kind == "ip", octets) \
+        .when(kind == "first name", _first_name(gender, cyrillic, parts, digest, attempt)).otherwise(surname)
+
+
+def _parts(entity: Column) -> Column:
+    """What gets a surrogate of its own: first name and surname, so that both stay the same apart; else the value."""
+    def part(kind: Column, value: Column, gender: Column, opens: bool) -> Column:
+        return F.struct(kind.alias("kind"), value.alias("value"), gender.alias("gender"), F.lit(opens).alias("opens"))
+
+    value, none = entity["value"], F.lit("")
+    first, last = F.substring_index(value, " ", 1), F.substring_index(value, " ", -1)
+    return F.when(entity["kind"] != "name", F.array(part(entity["kind"], value, none, True))) \
+        .when(F.contains(value, F.lit(" ")), F.array(part(F.lit("first name"), first, entity["gender"], True),
+                                                     part(F.lit("surname"), last, none, False))) \
+        .otherwise(F.array(part(F.lit("surname"), value, none, True)))
 
 
 def distinct_surrogates(values: DataFrame, secret: str) -> DataFrame:
@@ -114,7 +137,7 @@ def distinct_surrogates(values: DataFrame, secret: str) -> DataFrame:
         # Stored on its own first, so that the long expression below reads a column.
         drawn = stored(drawn.withColumn("digest", _digest(secret, F.col("kind"), F.col("value"), F.col("attempt"))),
                        f"digests{step}")
-        surrogate = _surrogate(F.col("kind"), F.col("value"), F.col("gender"), F.col("digest"))
+        surrogate = _surrogate(F.col("kind"), F.col("value"), F.col("gender"), F.col("digest"), F.col("attempt"))
         drawn = stored(drawn.withColumn("surrogate", surrogate).drop("digest"), f"drawn{step}")
         # The value that has kept its surrogate longest, then the least one, keeps it.
         holder = drawn.groupBy("kind", "surrogate").agg(
@@ -134,8 +157,10 @@ def distinct_surrogates(values: DataFrame, secret: str) -> DataFrame:
 def replace_personal_data(docs: DataFrame, secret: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, text, n_entities, n_<kind>...) for each row, with personal data replaced.
 
-    Values that differ only in case are one; a null text stays null.  The same
-    secret gives the same surrogates.  Only texts with personal data are shuffled.
+    Values that differ only in case are one, and a surname alone gets the surrogate
+    that it has after a first name.  A null text stays null and an empty one empty;
+    repeated rows each get the same result.  The same secret and rows give the same
+    surrogates.  Only texts with personal data are shuffled.
     """
     found = F.regexp_extract_all(F.col(text), F.lit(ANY), F.lit(0))
     women = F.regexp_extract_all(F.col(text), F.lit(r"(?:" + "|".join(FEMALE_TITLES) + r")\.?\x20(" + PATTERNS["name"] + ")"), F.lit(1))
@@ -154,10 +179,14 @@ def replace_personal_data(docs: DataFrame, secret: str, doc_id: str = "doc_id",
 
     # Texts with the same list of values share one row from here on, so copies cost nothing.
     lists = private.select("entities", "listed").dropDuplicates(["entities"])
-    placed = lists.select("entities", F.posexplode("listed").alias("place", "e")).select("entities", "place", "e.*")
+    placed = lists.select("entities", F.posexplode(F.flatten(F.transform("listed", _parts))).alias("place", "e")) \
+        .select("entities", "place", "e.*")
     known = distinct_surrogates(placed.select("kind", "value", "gender").distinct(), secret)
+    # \1 stands before each value; a surname follows its first name after a space.
+    led = F.concat(F.when(F.col("opens"), "\1").otherwise(" "), "surrogate").alias("led")
     replaced = placed.join(known, ["kind", "value", "gender"]).groupBy("entities").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("place", "surrogate"))), lambda s: s["surrogate"]).alias("surrogates"))
+        F.sort_array(F.collect_list(F.struct("place", led))).alias("parts")) \
+        .select("entities", F.split(F.substring(F.array_join("parts.led", ""), 2, 2 ** 31 - 1), "\1", -1).alias("surrogates"))
     pieces = F.split("text", ANY, -1)
     woven = F.array_join(F.flatten(F.zip_with(pieces, "surrogates", lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
     done = private.join(replaced, "entities").select("doc_id", woven.alias("text"), F.size("listed").cast("long").alias("n_entities"), *counts)

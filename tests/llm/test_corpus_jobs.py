@@ -85,6 +85,18 @@ def test_surrogates_are_distinct_consistent_and_typed(spark):
     assert re.fullmatch(r"Господин [А-Я][а-я]+ [А-Я][а-я]+", out[93]["text"]) and "Петров" not in out[93]["text"]
 
 
+def test_surnames_keep_their_surrogate_and_scarce_numbers_get_longer_ones(spark):
+    # Made-up people, and all telephone numbers of one short format.
+    numbers = [f"+1 {k // 100} {k % 100:02d}" for k in range(1000)]
+    rows = [(1, "Mrs. Anna Blum met Mr. Blum, Frau Olga Blum and Herr Blum-Kern."), (2, "; ".join(numbers) + "."), (3, "Ms. Blum")]
+    out = {r["doc_id"]: r["text"] for r in surrogates.replace_personal_data(
+        spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()}
+    people = re.fullmatch(r"Mrs\. (\w+) (\w+) met Mr\. (\w+), Frau (\w+) (\w+) and Herr (\w+-\w+)\.", out[1]).groups()
+    assert people[1] == people[2] == people[4] == out[3].split()[1] != "Blum" and people[0] != people[3]
+    replaced = out[2].rstrip(".").split("; ")
+    assert len(set(replaced)) == 1000 and not set(replaced) & set(numbers) and all(n.startswith("+1 ") for n in replaced)
+
+
 def test_quality_counts_and_outliers(spark, docs):
     counted = {r["doc_id"]: r for r in outliers.judge_documents(docs).collect()}
     assert (counted[9]["n_words"], counted[9]["n_repeat_words"], counted[9]["kept"]) == (5000, 5000, False)
