@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 #: Bytes of text in one chunk; a longer text is a chunk's only large one.
 CHUNK_BYTES = 12_000_000
+#: Tasks that the chunks are dealt to at most; beyond it a task takes several chunks, one after another.
+MAX_TASKS = 50_000
 #: Windows of the first level have at most this many words.
 FIRST_WINDOW = 8
 _LAST_ID = np.iinfo(np.int64).max
@@ -118,7 +120,7 @@ def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wi
     number = F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).cast("int")
     rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(_LAST_ID)).alias("doc_id"), F.col(text).alias("text")) \
         .withColumn("digest", F.xxhash64("text"))
-    texts = rows.withColumn("chunk", number).repartition(chunks, "chunk")
+    texts = rows.withColumn("chunk", number).repartition(min(chunks, MAX_TASKS), "chunk")
     copies = _whole_copies(rows).withColumn("chunk", number).select(
         "chunk", F.col("digest").alias("hash"), F.lit(0).alias("check"), F.col("doc_id").alias("first"),
         F.lit(True).alias("copy"))
