@@ -143,19 +143,11 @@ def near_links(values: DataFrame, radius: int, blocks: int, agree: int) -> DataF
     return within.union(across).mapInPandas(search, "a long, b long")
 
 
-def simhash_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 4,
-                   radius: int = 4, blocks: int = 6, agree: int = 2) -> DataFrame:
-    """(doc_id, fingerprint, component_id) for each row of ``docs``.
-
-    Documents link when their fingerprints differ in at most ``radius`` bits;
-    component_id is the smallest doc_id that links reach, itself included.  All
-    texts without words (null or empty too) share fingerprint 0.  Rows without
-    a doc_id take part in links, and get null if no row of the group has an id.
-    """
-    spark = docs.sparkSession
+def _grouped(rows: DataFrame, shingle: int, radius: int, blocks: int, agree: int) -> DataFrame:
+    """The columns of ``rows`` but for text, with value, component_id and root, the least fingerprint of the group."""
+    spark = rows.sparkSession
     folder = new_output_dir(spark, "simhash")
-    docs.select(F.col(doc_id).alias("doc_id"), simhash(text, shingle).alias("value")) \
-        .write.parquet(f"{folder}/fingerprints")
+    rows.withColumn("value", simhash("text", shingle)).drop("text").write.parquet(f"{folder}/fingerprints")
     hashed = spark.read.parquet(f"{folder}/fingerprints")
     values = hashed.groupBy("value").agg(F.min("doc_id").alias("first_id"))
     values.write.parquet(f"{folder}/values")
@@ -164,6 +156,32 @@ def simhash_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     linked = values.join(roots.withColumnRenamed("node", "value"), "value", "left") \
         .withColumn("root", F.coalesce("root", "value"))
     least = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    of_value = linked.join(least, "root").select("value", "component_id")
-    return hashed.join(of_value, "value").select(
+    return hashed.join(linked.join(least, "root").select("value", "component_id", "root"), "value")
+
+
+def simhash_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 4,
+                   radius: int = 4, blocks: int = 6, agree: int = 2) -> DataFrame:
+    """(doc_id, fingerprint, component_id) for each row of ``docs``.
+
+    Documents link when their fingerprints differ in at most ``radius`` bits;
+    component_id is the smallest doc_id that links reach, itself included.  All
+    texts without words (null or empty too) share fingerprint 0.  Rows without
+    a doc_id take part in links, and get null if no row of the group has an id.
+    """
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    return _grouped(rows, shingle, radius, blocks, agree).select(
         "doc_id", F.lpad(F.lower(F.hex("value")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 4,
+                      radius: int = 4, blocks: int = 6, agree: int = 2) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each group the one with the smallest doc_id stays.
+
+    Rows are told apart by id and text, so different texts with one id are judged
+    each on its own, and of repeated rows one stays.  Rows without an id come last in their group.
+    """
+    key = F.concat_ws(":", F.md5(F.coalesce(F.col(text), F.lit(""))), F.col(doc_id))
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), key.alias("_row"))
+    first = _grouped(rows, shingle, radius, blocks, agree).groupBy("root").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")).select("first._row")
+    return docs.withColumn("_row", key).join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)

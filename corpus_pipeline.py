@@ -13,7 +13,7 @@ from clicklens.llm.contamination import benchmark_hits
 from clicklens.llm.credentials import redact_secrets
 from clicklens.llm.language import UNDETERMINED, fit_languages, predict_language
 from clicklens.llm.queries import tokenizer_path
-from clicklens.llm.simhash import simhash_groups
+from clicklens.llm.simhash import one_of_each_group
 from clicklens.session import new_output_dir
 from clicklens.sources.tables import read_table
 
@@ -26,12 +26,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group.
-
-    Documents without an id can't be told apart and stay.
-    """
-    surplus = simhash_groups(docs, shingle=4, radius=4).where("doc_id != component_id").select("doc_id")
-    return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each near-duplicate group."""
+    return one_of_each_group(docs, shingle=4, radius=4)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

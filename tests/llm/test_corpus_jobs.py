@@ -55,6 +55,17 @@ def test_simhash_groups(docs):
     assert simhash.simhash_groups(docs.limit(0)).count() == 0
 
 
+def test_one_document_of_each_group_stays(spark, docs):
+    kept = simhash.one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    group = {r["doc_id"]: r["component_id"] for r in simhash.simhash_groups(docs).collect()}
+    assert sorted(r["doc_id"] for r in kept.collect()) == sorted({g for g in group.values()})
+    # Two texts under one id: the copy goes, the other text stays.
+    rows = [(1, " ".join(WORDS[:50])), (2, " ".join(WORDS[:50])), (2, " ".join(WORDS[90:160])), (None, " ".join(WORDS[200:260]))]
+    kept = simhash.one_of_each_group(spark.createDataFrame(rows * 2, "doc_id long, text string"))
+    assert {tuple(r) for r in kept.collect()} == {rows[0], rows[2], rows[3]} and kept.count() == 3
+
+
 def test_large_shards_are_searched_in_parts(spark, monkeypatch):
     monkeypatch.setattr(simhash, "MAX_TREE", 5)
     values = spark.createDataFrame([(1 << k,) for k in range(40)], "value long")
