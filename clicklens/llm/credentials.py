@@ -8,9 +8,10 @@ token header that is JSON naming an algorithm.
 """
 
 import base64
-import binascii
 import json
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column
@@ -23,7 +24,12 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{4,}\.[A-Za-z0-9_-]*")
 #: A line end within a key, as such or as written in a quoted string, with the next line's indent.
 BREAK = re.compile(r"(?:\r?\n|(?:\\r)?\\n)[\x20\t]*")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{32,}(?:" + BREAK.pattern + r"[A-Za-z0-9+/_-]+)*={0,2}")
+#: Letters on the first line of an encoded key at least.
+MIN_LINE = 32
+BASE64 = re.compile(r"[A-Za-z0-9+/_-]{" + str(MIN_LINE) + r",}(?:" + BREAK.pattern + r"[A-Za-z0-9+/_-]+)*={0,2}")
+#: First letters of an ASN.1 sequence, a public and a private SSH key in base64.
+KEY_START = ("M", "AAAA", "b3BlbnNz")
+SSH_HEADER = re.compile(rb"\0\0\0.(?:ssh-|ecdsa-|sk-)", re.DOTALL)
 HEX_DER = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{46,}(?![0-9A-Fa-f])")
 KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 MIN_ASSIGNED = 6
@@ -64,21 +70,23 @@ def der_key_size(data: bytes) -> int:
     return size if known else 0
 
 
-def ssh_key_size(data: bytes) -> int:
-    """Bytes of the SSH key at the start of ``data``; 0 if there is none.
+def ssh_key_sizes(data: bytes) -> list[int]:
+    """Bytes that the SSH key at the start of ``data`` may have, longest first; none if there is no key.
 
-    A key is a known header, then fields whose 4-byte lengths fit.
+    A key is a known header, then fields whose 4-byte lengths fit.  The header of
+    another key ends it; other data after it may look like further fields.
     """
-    private = data.startswith(b"openssh-key-v1\0")
-    if not private and not re.match(rb"\0\0\0.(?:ssh-|ecdsa-|sk-)", data, re.DOTALL):
-        return 0
-    at, fields = 15 if private else 0, 0
+    private = data[:15] == b"openssh-key-v1\0"
+    if not private and not SSH_HEADER.match(data):
+        return []
+    at, ends = 15 if private else 0, []
     while True:
-        start = at + 4 * (private and fields == 3)  # the number of keys stands before the fourth field
+        start = at + 4 * (private and len(ends) == 3)  # the number of keys stands before the fourth field
         end = start + 4 + int.from_bytes(data[start:start + 4])
-        if end > len(data):
-            return at if fields >= 2 else 0
-        at, fields = end, fields + 1
+        if end > len(data) or len(ends) >= 2 and SSH_HEADER.match(data[at:at + 12]):
+            return ends[:0:-1]
+        at = end
+        ends.append(end)
 
 
 def is_signed_token(candidate: str) -> bool:
@@ -91,38 +99,46 @@ def is_signed_token(candidate: str) -> bool:
     return isinstance(parsed, dict) and isinstance(parsed.get("alg"), str)
 
 
-def _decoded(candidate: str) -> bytes:
-    body = BREAK.sub("", candidate).rstrip("=").replace("-", "+").replace("_", "/")
+def _decoded(body: str) -> memoryview:
     body = body[:len(body) - (len(body) % 4 == 1)]
-    try:
-        return base64.b64decode(body + "=" * (-len(body) % 4))
-    except binascii.Error:
-        return b""
-
-
-def _line_end(candidate: str, size: int) -> int:
-    """Where the base64 text of the first ``size`` bytes ends; 0 if that is within a line."""
-    left, at = -(-size * 4 // 3), 0
-    for gap in [*BREAK.finditer(candidate), None]:
-        stop = gap.start() if gap else len(candidate)
-        left -= len(candidate[at:stop].rstrip("="))
-        if left <= 0:
-            return stop if left == 0 else 0
-        at = gap.end() if gap else stop
-    return 0
+    return memoryview(base64.b64decode(body + "=" * (-len(body) % 4)))
 
 
 def _encoded_keys(text: str) -> list[tuple[str, int, int]]:
-    """Keys in base64, over one or more lines; words on the lines after a key are not part of it."""
+    """Keys in base64, over one or more lines.
+
+    A key may start on any line and ends with a line, so keys can follow each other
+    or other long words, and words on the lines after a key are not part of it.
+    """
     found = []
     for m in BASE64.finditer(text):
         # The n of a line end written as \\n is no part of the key.
         start = m.start() + (text[max(m.start() - 1, 0):m.start() + 1] == "\\n")
-        candidate = text[start:m.end()]
-        data = _decoded(candidate)
-        for kind, size in (("ssh", ssh_key_size(data)), ("der", der_key_size(data))):
-            if size and (end := _line_end(candidate, size)):
-                found.append((kind, start, start + end))
+        gaps = list(BREAK.finditer(text, start, m.end()))
+        starts, stops = [start, *(g.end() for g in gaps)], [*(g.start() for g in gaps), m.end()]
+        lines = [text[a:b].rstrip("=") for a, b in zip(starts, stops)]
+        if not any(line.startswith(KEY_START) for line in lines):
+            continue
+        body = "".join(lines).replace("-", "+").replace("_", "/")
+        offsets = [0, *accumulate(map(len, lines))]
+        # Bytes depend on the place of their letters modulo 4 only, so four decoded copies serve all lines.
+        decoded: dict[int, memoryview] = {}
+        line = 0
+        while line < len(lines):
+            at, first = offsets[line], line
+            line += 1
+            if len(lines[first]) < MIN_LINE or not lines[first].startswith(KEY_START):
+                continue
+            if at % 4 not in decoded:
+                decoded[at % 4] = _decoded(body[at % 4:])
+            data = decoded[at % 4][at // 4 * 3:]
+            for kind, size in [*(("ssh", size) for size in ssh_key_sizes(data)), ("der", der_key_size(data))]:
+                end = at - (-size * 4 // 3)
+                last = bisect_left(offsets, end)
+                if size and last < len(offsets) and offsets[last] == end:
+                    found.append((kind, starts[first], stops[last - 1]))
+                    line = last
+                    break
     return found
 
 

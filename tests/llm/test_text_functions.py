@@ -111,6 +111,21 @@ def test_encoded_keys_end_where_their_structure_ends(spare):
             assert credentials.find_secrets(before + own + after) == [(kind, len(before), len(before + own))]
 
 
+def test_every_key_of_a_list_is_found():
+    # Made-up keys without padding: ASN.1 sequences of 48 bytes and SSH keys of 51 and 52.
+    integer = b"\x02\x15" + bytes(range(21))
+    field = lambda data: len(data).to_bytes(4) + data
+    keys = {"der": [b"\x30\x2e" + integer + b"\x02\x15" + bytes([k]) * 21 for k in range(3)],
+            "ssh": [field(b"ssh-ed25519") + field(bytes([k]) * (32 + k % 2)) for k in range(3)]}
+    for kind, own in keys.items():
+        lines = [base64.b64encode(key).decode().rstrip("=") for key in own]
+        for first in ([], ["f" * 63 + "Z"], ["usr/share/some/long/path/to/a/file/of/keys"], ["word" * 8, "next"]):
+            for end in ("\n", "\r\n  ", "\\n"):
+                text = end.join([*first, *lines, "end"])
+                spans = [s for s in credentials.find_secrets(text) if s[0] != "hex"]
+                assert [(k, text[a:b]) for k, a, b in spans] == [(kind, line) for line in lines]
+
+
 def test_codewords_tell_languages_apart():
     for n in (2, 4, 7, 12):
         code = language.codewords(n)
