@@ -19,7 +19,9 @@ from clicklens.models.trees import BoostSettings, Ensemble, fit_boosted
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never page text.
-SILENT = frozenset("head script style template noscript iframe object svg canvas select datalist textarea".split())
+SILENT = frozenset("head title script style template noscript iframe object svg canvas select datalist textarea".split())
+#: Tags that may start within a head; any other one ends it, as </head> can be left out.
+IN_HEAD = frozenset("html head base basefont bgsound link meta noframes noscript script style template title".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var".split())
 #: Open elements that the start of another one ends, up to the nearest element of the last set.
@@ -48,10 +50,14 @@ class PageTree(HTMLParser):
         self.pieces: list[tuple[int, int, bool, str]] = []  # element, block number, inside a link, text
         self.open: list[tuple[str, int]] = [("#page", 0)]
         self.block = self.links = 0
+        self.in_head = False
         self.feed(html)
         self.close()
 
     def handle_starttag(self, tag, attrs):
+        if self.in_head and tag not in IN_HEAD:
+            self._end_head(tag == "body")
+        self.in_head |= tag == "head"
         if tag == "br":
             self.handle_data(" ")
         if tag in VOID:
@@ -82,6 +88,15 @@ class PageTree(HTMLParser):
             if self.open[k][0] in until:
                 return
 
+    def _end_head(self, whole: bool = False) -> None:
+        """End an open head; only if ``whole`` also where another silent element is open in it."""
+        for k in range(len(self.open) - 1, 0, -1):
+            if self.open[k][0] == "head":
+                self._cut(k)
+            elif self.open[k][0] in SILENT and not whole:
+                return
+        self.in_head = False
+
     def _cut(self, k: int) -> None:
         self.links -= sum(tag == "a" for tag, _ in self.open[k:])
         self.block += any(tag not in INLINE for tag, _ in self.open[k:])
@@ -96,6 +111,8 @@ class PageTree(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if self.in_head and data.strip():
+            self._end_head()
         if not any(tag in SILENT for tag, _ in self.open):
             self.pieces.append((self.open[-1][1], self.block, self.links > 0, data))
 

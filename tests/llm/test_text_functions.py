@@ -141,7 +141,15 @@ def test_article_is_kept_whole_and_the_rest_dropped():
             "<p>Second paragraph, with words.</article><aside class='sidebar'><p>More stories here</p></aside>"
             "<section id='comments'><p>Nice article, thanks.</p></section><footer>&copy; site</footer></body></html>")
     assert pages.extract_text(html, model) == "A & B\n\nFirst bold text.\n\nSecond paragraph, with words."
+    # The tags of head and body may be left out.
+    for left_out in (["</head>"], ["</head>", "<body>"], ["<head>", "</head>"], ["<html>", "<head>", "</head>", "<body>"]):
+        short = html
+        for tag in left_out:
+            short = short.replace(tag, "")
+        assert pages.extract_text(short, model) == pages.extract_text(html, model)
     assert pages.extract_text(None, model) == pages.extract_text("", model) == ""
+    texts = lambda page: [data for *_, data in pages.PageTree(page).pieces]
+    assert texts("<head><title>a <b>b</b></title><noscript><p>c</p></noscript> <meta>d<p>e") == ["d", "e"]
     chance = np.array([0.9, 0.1, 0.9, 0.6])
     tree = pages.PageTree("<div><div></div></div><p></p>")
     kept = tree.kept(chance)
