@@ -16,18 +16,31 @@ _EDGE, _END = r"(?<![\p{L}\p{N}.])", r"(?![\p{L}\p{N}])"
 #: Forms of address and the gender they tell.
 MALE_TITLES = ["Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин"]
 FEMALE_TITLES = ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа"]
+_TITLE = "(?:" + "|".join(MALE_TITLES + FEMALE_TITLES) + ")"
+#: Small words before a surname, and a name's word with inner capitals, apostrophes, hyphens and initials before it.
+_SMALL = r"(?:v[oa]n|de|del|della|di|da|dos|ten|ter)\x20(?:(?:de[rnm]|la|las|los)\x20)?"
+_WORD = r"(?:\p{Lu}['’])?\p{Lu}[\p{L}\p{M}]+(?:['’-]\p{Lu}[\p{L}\p{M}]+)*"
+_NAME = rf"(?:{_SMALL})?(?:\p{{Lu}}\.\x20?)*{_WORD}"
+#: Numbers without a country code: a trunk zero, an area code in brackets, or groups of 3, 3 and 4 digits.
+#: Dates, serial numbers of journals, IP addresses, card numbers and parts of longer numbers are none.
+_NATIONAL = (r"(?<!\d[.,/-])(?!\d\d[\x20./-]?\d\d[\x20./-]?(?:19|20)\d\d(?!\d)|\d{4}-\d{4}(?![\x20-]?\d)"
+             r"|\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)|\d{4}(?:[\x20-]\d{4}){3}(?!\d)|(?<=\d\x20)\d{3}(?:\x20\d{3})+(?!\d))"
+             r"(?:00?[1-9](?:[\x20./-]?\d){6,12}|(?:1[\x20.-]?)?\(\d{2,5}\)[\x20-]?\d(?:[\x20./-]?\d){5,8}"
+             r"|(?:1[\x20.-])?\d{3}[\x20.-]\d{3}[\x20.-]\d{4})(?![.,/-]\d)")
 #: Kinds in the order in which they are told apart.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
-    "phone": _EDGE + r"(?:\+\d{1,3}[\x20.-]?)(?:\(\d{1,4}\)|\d{1,4})(?:[\x20.-]?\d{2,5}){1,4}" + _END,
+    "phone": _EDGE + r"(?:(?:\+\d{1,3}[\x20.-]?)(?:\(\d{1,4}\)|\d{1,4})(?:[\x20.-]?\d{2,5}){1,4}|(?=[\d(])" + _NATIONAL + ")" + _END,
     "ip": _EDGE + r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)" + r"(?![\p{L}\p{N}]|\.\d)",
     "card": _EDGE + r"(?:\d{13,19}|\d{4}(?:[\x20-]\d{4}){3})" + _END,
-    "name": r"(?=\p{Lu})(?<=(?<![\p{L}\p{N}])(?:" + "|".join(MALE_TITLES + FEMALE_TITLES)
-            + r")\.?\x20)\p{Lu}\p{Ll}+(?:[\x20-]\p{Lu}\p{Ll}+)?",
+    "name": rf"(?=\p{{Lu}}|{_SMALL}\p{{Lu}})(?<=(?<![\p{{L}}\p{{N}}]){_TITLE}\.?\x20)"
+            rf"{_NAME}(?:\x20(?!{_TITLE}(?!\p{{L}})){_NAME})*",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 #: A form of address before a name; the first letter is tested first, as most places fail there.
-TITLED = r"(?=[MHFSГ])(?:" + "|".join(MALE_TITLES + FEMALE_TITLES) + r")\.?\x20\p{Lu}"
+TITLED = rf"(?=[MHFSГ]){_TITLE}\.?\x20(?:{_SMALL})?\p{{Lu}}"
+#: The spaces between the parts of a name; initials stay with the word before, small words with the one after.
+BETWEEN = r"(?<!(?<!\p{L})(?:v[oa]n|de|del|della|di|da|dos|ten|ter|de[rnm]|la|las|los))\x20(?!\p{Lu}\.)"
 #: First names and the endings of surnames from which surrogate names are made, by gender and script.
 NAMES = {
     ("m", "latin"): ["Adrian", "Bruno", "Conrad", "Damian", "Edgar", "Felix", "Gregor", "Hugo", "Ivo", "Julian",
@@ -101,7 +114,7 @@ def _surrogate(kind: Column, value: Column, gender: Column, digest: Column, atte
     surname = F.array_join(F.transform(F.split(value, "-"), lambda _, k: _made_up(parts, digest, k, attempt + 5)), "-")
     more = F.when(attempt > 3, _draw(digest, 98, 10 ** 9).cast("string")).otherwise("")
     octets = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda k: (_draw(digest, k, 254) + 1).cast("string")), ".")
-    country = F.when(kind == "phone", F.regexp_extract(value, r"^\+\d{1,3}(?=[\x20.(-])|^\+\d", 0)).otherwise("")
+    country = F.when(kind == "phone", F.regexp_extract(value, r"^\+\d{1,3}(?=[\x20.(-])|^\+\d|^\(?00?[1-9]", 0)).otherwise("")
     number = F.concat(country, _letters_replaced(F.substring(value, F.length(country) + 1, F.length(value)), digest), more)
     local, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
     email = F.concat(_letters_replaced(local, digest), F.lit("@mail"), _draw(digest, 99, 1000), more,
@@ -111,15 +124,15 @@ def _surrogate(kind: Column, value: Column, gender: Column, digest: Column, atte
 
 
 def _parts(entity: Column) -> Column:
-    """What gets a surrogate of its own: first name and surname, so that both stay the same apart; else the value."""
+    """What gets a surrogate of its own: each part of a name, so that all stay the same apart; else the value."""
     def part(kind: Column, value: Column, gender: Column, opens: bool) -> Column:
         return F.struct(kind.alias("kind"), value.alias("value"), gender.alias("gender"), F.lit(opens).alias("opens"))
 
     value, none = entity["value"], F.lit("")
-    first, last = F.substring_index(value, " ", 1), F.substring_index(value, " ", -1)
+    words = F.split(value, BETWEEN)
+    surnames = F.transform(F.slice(words, 2, F.size(words)), lambda w: part(F.lit("surname"), w, none, False))
     return F.when(entity["kind"] != "name", F.array(part(entity["kind"], value, none, True))) \
-        .when(F.contains(value, F.lit(" ")), F.array(part(F.lit("first name"), first, entity["gender"], True),
-                                                     part(F.lit("surname"), last, none, False))) \
+        .when(F.size(words) > 1, F.concat(F.array(part(F.lit("first name"), words[0], entity["gender"], True)), surnames)) \
         .otherwise(F.array(part(F.lit("surname"), value, none, True)))
 
 

@@ -108,6 +108,26 @@ def test_surnames_keep_their_surrogate_and_scarce_numbers_get_longer_ones(spark)
     assert len(set(replaced)) == 1000 and not set(replaced) & set(numbers) and all(n.startswith("+1 ") for n in replaced)
 
 
+def test_national_numbers_and_long_names_are_replaced_whole(spark):
+    # Made-up people and numbers.
+    numbers = ["(212) 555-0100", "030 1234567", "030/1234568", "212-555-0101", "1-800-555-0102", "01 23 45 67 89", "(030) 1234569",
+               "07911 123456", "0049 30 1234567"]
+    names = ["Mr John Fitzgerald Kennedy", "Mrs McDonald", "Mr O'Brien", "Frau Anna von der Blum", "Mr John F. Kennedy", "Mr Kennedy",
+             "Herr van Kern"]
+    others = ["01.02.2024", "2024-01-02", "1 050 000 000", "0317-8471", "0.12345678", "3.14159 2653", "Mr and Mrs", "978-3-16-148410-0"]
+    rows = list(enumerate(f"See {v}, or not." for v in numbers + names + others))
+    out = [r["text"] for r in surrogates.replace_personal_data(
+        spark.createDataFrame(rows, "doc_id long, text string"), "k").orderBy("doc_id").collect()]
+    for number, text in zip(numbers, out):
+        shape = re.sub(r"\\?\d", r"\\d", re.escape(number))
+        assert re.fullmatch(f"See {shape}, or not.", text) and number not in text
+    people = [re.fullmatch(r"See \w+ (.+), or not\.", t)[1].split() for t in out[len(numbers):-len(others)]]
+    assert [len(p) for p in people] == [3, 1, 1, 2, 2, 1, 1] and people[0][-1] == people[4][-1] == people[5][0]
+    assert not {w for p in people for w in p} & set(" ".join(names).replace("Mc", "Mc ").split())
+    assert not any("Donald" in w or "Brien" in w for p in people for w in p)
+    assert out[-len(others):] == [t for _, t in rows[-len(others):]]
+
+
 def test_quality_counts_and_outliers(spark, docs):
     counted = {r["doc_id"]: r for r in outliers.judge_documents(docs).collect()}
     assert (counted[9]["n_words"], counted[9]["n_repeat_words"], counted[9]["kept"]) == (5000, 5000, False)
