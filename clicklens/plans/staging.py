@@ -28,13 +28,13 @@ def scan_feed_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of the current labelled CSV files with column types inferred from their values.
 
     Each column gets the narrowest type that fits all its values in all files,
-    text where none does; empty fields are missing values.  Lines with another
-    number of fields than their header are left out.
+    text where none does; empty fields are missing values.  Lines with fewer
+    fields than their header have missing values for the rest; fields beyond the
+    header have no column.
     """
     lines = read_table(spark, data_dir, "feed_lines")
     records = feed.records(lines, feed.deliveries(lines)).where(
-        F.col("is_current") & F.col("layout").isin(*feed.LABELLED_LAYOUTS)
-        & (F.size("fields") == F.size("header_fields")))
+        F.col("is_current") & F.col("layout").isin(*feed.LABELLED_LAYOUTS))
     values = records.select(*[F.nullif(F.col(f"f_{name}"), F.lit("")).alias(name) for name in feed.LABELLED])
     fits = values.agg(*[F.coalesce(F.every(F.col(name).isNull() | F.col(name).try_cast(kind).isNotNull()), F.lit(False))
                         .alias(f"{name} {kind}") for name in feed.LABELLED for kind in INFERRED_TYPES]).first()

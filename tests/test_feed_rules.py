@@ -20,11 +20,12 @@ def test_times_and_carriage_returns(spark):
     assert [r[0] for r in lines.select(feed.strip_cr(F.col("t"))).collect()] == ["a", "a\r", "a"]
 
 
-def _feed(spark, path, app):
+def _feed(spark, path, app, more=()):
     head = "ip,app,device,os,channel,click_time,attributed_time,is_attributed"
     swapped = "ip,app,device,os,channel,click_time,is_attributed,attributed_time"
     lines = [("a.csv", 1, head), ("a.csv", 2, f"5,{app},1,13,3000000000,2026-05-04 10:00:00,,0"),
-             ("b.csv", 1, swapped), ("b.csv", 2, "6,7,1,13,2,2026-05-04 10:00:00,1,2026-05-04 11:00:00")]
+             ("b.csv", 1, swapped), ("b.csv", 2, "6,7,1,13,2,2026-05-04 10:00:00,1,2026-05-04 11:00:00"),
+             *(("b.csv", 3 + k, line) for k, line in enumerate(more))]
     at = dt.datetime(2026, 5, 4)
     spark.createDataFrame([(k, f, at, n, line) for k, (f, n, line) in enumerate(lines)], FEED_LINES_SCHEMA) \
         .write.parquet(f"{path}/feed_lines.parquet")
@@ -38,6 +39,14 @@ def test_inferred_types_cover_all_files(spark, tmp_path):
     assert dict(broken.dtypes)["app"] == "string" and {r["app"] for r in broken.collect()} == {"x3", "7"}
 
 
+def test_short_and_long_lines_are_kept(spark, tmp_path):
+    lines = ["8,9,1", "10,11,1,13,2,2026-05-04 10:00:00,0,,spare"]
+    found = staging.scan_feed_inferred(spark, _feed(spark, tmp_path, "3", lines))
+    rows = {r["ip"]: (r["app"], r["device"], r["os"], r["is_attributed"]) for r in found.collect()}
+    assert rows == {5: (3, 1, 13, 0), 6: (7, 1, 13, 1), 8: (9, 1, None, None), 10: (11, 1, 13, 0)}
+    assert dict(found.dtypes)["click_time"] == "timestamp_ntz"
+
+
 def test_ingest_can_be_repeated_into_one_folder(spark, tmp_path):
     source = _feed(spark, tmp_path / "in", "3")
     for _ in range(2):
