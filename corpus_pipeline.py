@@ -18,6 +18,10 @@ from clicklens.session import new_output_dir
 from clicklens.sources.tables import read_table
 
 
+#: Consecutive words shared with a benchmark item that show copying.
+COPIED_WORDS = 10
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a letter and those whose language stays ambiguous."""
     model = fit_languages(docs)
@@ -31,8 +35,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that repeat ten or more consecutive words of a benchmark item."""
-    hits = benchmark_hits(read_table(spark, data_dir, "benchmark"), "text", window=10)
+    """Drop documents that repeat ten or more consecutive words of a benchmark item.
+
+    Items of fewer words, such as short answers, occur in any text and drop nothing.
+    """
+    words = F.regexp_count("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10ffff}]+"))
+    items = read_table(spark, data_dir, "benchmark").where(words >= COPIED_WORDS)
+    hits = benchmark_hits(items, "text", window=COPIED_WORDS)
     return docs.withColumn("_hits", hits).where("_hits.n_hit = 0").select(*docs.columns)
 
 

@@ -163,6 +163,16 @@ def test_encoded_digest(spark, sf0001):
     assert row["n_tokens"] > 0 and len(row["ids_sha256"]) == len(hashlib.sha256().hexdigest())
 
 
+def test_short_benchmark_items_drop_no_document(spark, sf0001, tmp_path):
+    schema = spark.read.parquet(f"{sf0001}/benchmark.parquet").select("item_id", "text").schema
+    items = [("1", "Paris"), ("2", " ".join(WORDS[:9])), ("3", " ".join(WORDS[20:30])), ("4", None)]
+    spark.createDataFrame(items, "item_id string, text string").select(*[F.col(f.name).cast(f.dataType) for f in schema]) \
+        .write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = ["We saw Paris", " ".join(WORDS[:15]), "so " + " ".join(WORDS[18:32]), " ".join(WORDS[20:29])]
+    kept = corpus_pipeline.drop_contaminated(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), str(tmp_path))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 3]
+
+
 def test_pipeline_runs_on_odd_tables(spark, odd_dir):
     stages = dict(corpus_pipeline.STAGES)
     assert list(stages) == ["language_id", "simhash_near_dedup", "benchmark_decontamination", "secret_scan", "bpe_encoding"]
