@@ -9,7 +9,7 @@ window hashes travel between chunks.
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Bytes of text in one chunk; a longer text is a chunk's only large one.
@@ -21,7 +21,7 @@ FIRST_WINDOW = 8
 _LAST_ID = np.iinfo(np.int64).max
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: hash and check: two hashes of a window; low: the smallest doc_id that has it; several: more than one has it.
-FOUND = "hash long, check int, low long, several boolean"
+FOUND = "hash long, check int, low long, several boolean, chunk int"
 
 
 def split_words(text: str | None) -> list[bytes]:
@@ -100,11 +100,16 @@ def _summed(hashes: list[np.ndarray], checks: list[np.ndarray], ids: np.ndarray)
     fresh = np.ones(len(hashes), bool)
     fresh[1:] = (hashes[1:] != hashes[:-1]) | (checks[1:] != checks[:-1])
     first = np.flatnonzero(fresh)
-    last = np.append(first[1:], len(hashes)) - 1
+    last = np.append(first, len(hashes))[1:] - 1
     return pd.DataFrame({"hash": hashes[first].view(np.int64), "check": (checks[first] >> np.uint64(32)).astype(np.uint32).view(np.int32),
                          "low": owner[first], "several": owner[first] != owner[last]})
 
 
+def chunk_number(chunks: int) -> Column:
+    """The chunk of a row by its doc_id and text, so that rows without a doc_id are spread too."""
+    return F.pmod(F.xxhash64("doc_id", "digest"), F.lit(chunks)).cast("int")
+
+
 def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = 13) -> DataFrame:
     """(doc_id, n_words, n_removed, kept) of each row of ``docs``.
 
@@ -117,7 +122,7 @@ def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wi
     lengths = window_lengths(window)
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     chunks = int(size // CHUNK_BYTES) + 1
-    number = F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).cast("int")
+    number = chunk_number(chunks)
     rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(_LAST_ID)).alias("doc_id"), F.col(text).alias("text")) \
         .withColumn("digest", F.xxhash64("text"))
     texts = rows.withColumn("chunk", number).repartition(min(chunks, MAX_TASKS), "chunk")
@@ -125,16 +130,16 @@ def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wi
         "chunk", F.col("digest").alias("hash"), F.lit(0).alias("check"), F.col("doc_id").alias("first"),
         F.lit(True).alias("copy"))
 
-    def first_level(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+    def first_level(key: tuple, rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         chunk = _Chunk(rows, known)
         found = [np.unique(chunk.anchors(h, lengths[0], lengths[1])) if len(lengths) > 1
                  else window_hashes(h, lengths[0]) for h in chunk.hashes]
         checks = [np.zeros_like(f) if len(lengths) > 1 else window_hashes(h, lengths[0], 1)
                   for f, h in zip(found, chunk.hashes)]
-        return _summed(found, checks, chunk.ids)
+        return _summed(found, checks, chunk.ids).assign(chunk=key[0])
 
     def next_level(level: int):
-        def extend(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        def extend(key: tuple, rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
             chunk = _Chunk(rows, known)
             repeated = chunk.windows["hash"].to_numpy(np.int64).view(np.uint64)
             repeated, hashes, checks = np.unique(repeated), [], []
@@ -142,7 +147,7 @@ def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wi
                 chosen = chunk.candidates(own, lengths, level, repeated)
                 hashes.append(window_hashes(own, lengths[level])[chosen])
                 checks.append(window_hashes(own, lengths[level], 1)[chosen])
-            return _summed(hashes, checks, chunk.ids)
+            return _summed(hashes, checks, chunk.ids).assign(chunk=key[0])
         return extend
 
     def remove(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
@@ -181,8 +186,7 @@ def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wi
                                     "any": F.max("several").over(same)}).where("rows > 1 or any")
         if last:
             shared = shared.where("several or low > first")
-        return shared.withColumn("doc_id", F.col("low")).withColumn("chunk", number) \
-            .select("chunk", "hash", "check", "first", F.lit(False).alias("copy")).union(copies)
+        return shared.select("chunk", "hash", "check", "first", F.lit(False).alias("copy")).union(copies)
 
     def on_chunks(known: DataFrame, function, schema: str) -> DataFrame:
         return texts.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInPandas(function, schema)

@@ -46,6 +46,16 @@ def test_repeated_passages_match_brute_force(docs, window):
     assert Counter(map(tuple, repeats.drop_repeats(docs, window=window).collect())) == expected
 
 
+def test_rows_without_an_id_are_spread_over_chunks(spark, docs, monkeypatch):
+    rows = spark.range(1000).select(F.lit(2 ** 63 - 1).alias("doc_id"), F.xxhash64("id").alias("digest"))
+    sizes = [r["count"] for r in rows.groupBy(repeats.chunk_number(10)).count().collect()]
+    assert len(sizes) == 10 and max(sizes) < 200
+    monkeypatch.setattr(repeats, "CHUNK_BYTES", 2000)
+    table = docs.select("doc_id", "text").union(docs.select(F.lit(None).cast("long"), F.concat(F.lit("so "), "text")))
+    expected = _without_repeats([(r["doc_id"], r["text"]) for r in table.collect()], 13)
+    assert Counter(map(tuple, repeats.drop_repeats(table).collect())) == expected
+
+
 def test_simhash_groups(docs):
     rows = simhash.simhash_groups(docs).collect()
     assert len(rows) == docs.count()
