@@ -15,6 +15,7 @@ from clicklens.llm.repeats import drop_repeats
 from clicklens.llm.simhash import simhash_groups
 from clicklens.llm.site_quality import score_quality
 from clicklens.llm.surrogates import replace_personal_data
+from clicklens.llm.top_scores import top_scores
 from clicklens.sources.tables import read_table
 
 #: Of the four parts into which documents fall by their id, the one never learned from.
@@ -103,3 +104,8 @@ def document_site_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of each document from its text, its source and the language section of that source."""
     docs = read_table(spark, data_dir, "documents")
     return score_quality(docs, read_table(spark, data_dir, "labels"), host="source", path="lang")
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors most like each fiftieth vector, by exact inner product."""
+    return top_scores(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
