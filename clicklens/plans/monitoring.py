@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.operators import roc
+from clicklens.operators.calibration import calibrate
 from clicklens.plans.common import load_clicks
+from clicklens.plans.features import write_table
+from clicklens.session import new_output_dir
 from clicklens.sources.tables import read_table
 
 
@@ -111,3 +114,17 @@ def score_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.col("records") - F.col("pairs")).cast("long").alias("resent"),
                     F.col("null_scores").cast("long"), "min_score", "max_score",
                     "first_scored", "last_scored"))
+
+
+def calibrate_model_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the true download probability behind each score of each deployed model.
+
+    Models trained with weighted downloads overstate them; the calibrated value
+    is the non-decreasing function of the score closest to the observed labels.
+    Records that agree in click, version and score count once.
+    """
+    out = output_dir or new_output_dir(spark, "calibration")
+    scores = read_table(spark, data_dir, "model_scores").where("score IS NOT NULL") \
+        .select("click_seq", "model_version", "score").distinct()
+    labels = load_clicks(spark, data_dir).select("click_seq", F.col("is_attributed").alias("label"))
+    return write_table(calibrate(scores.join(labels, "click_seq", "left"), f"{out}/ranges"), f"{out}/table")
