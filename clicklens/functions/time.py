@@ -42,6 +42,11 @@ def round_to_hour(c: str | Column) -> Column:
     return F.timestamp_add("HOUR", hours, F.expr(EPOCH))
 
 
+def hour_start(c: str | Column) -> Column:
+    """The whole hour in which a time falls, as written, whatever the session's zone."""
+    return F.timestamp_add("HOUR", F.floor(epoch_seconds(c) / F.lit(3600)), F.expr(EPOCH))
+
+
 def delay_seconds(start: str | Column, end: str | Column) -> Column:
     """``end - start`` in whole seconds, NULL when either is NULL."""
     return F.timestamp_diff("SECOND", _col(start), _col(end))

@@ -9,7 +9,6 @@ task and never lands whole in one.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,22 +16,25 @@ from pyspark.sql import types as T
 from clicklens.functions.numeric import int_sample_variance
 from clicklens.functions.time import EPOCH, delay_seconds, epoch_seconds, round_to_hour
 from clicklens.operators.ranking import global_rank
+from clicklens.session import new_output_dir, write_table
 
 
+def conversion_counts(clicks: DataFrame, *keys: str) -> DataFrame:
+    """Clicks and download rate per combination of non-NULL ``keys``."""
+    for key in keys:
+        clicks = clicks.where(F.col(key).isNotNull())
+    return clicks.groupBy(*keys).agg(F.count(F.lit(1)).alias("click_count"), F.avg("is_attributed").alias("prop_downloaded"))
 
 
-def conversion_by(clicks: DataFrame, key: str) -> DataFrame:
-    """Clicks and download rate per non-NULL ``key``, ranked busiest first.
+def conversion_by(clicks: DataFrame, *keys: str) -> DataFrame:
+    """``conversion_counts`` ranked busiest first.
 
-    rank orders by click_count descending, then key ascending; the top-n
-    report is ``rank <= n``.  The ranking is exact and distributed.
+    rank orders by click_count descending, then the keys ascending; the top-n
+    report is ``rank <= n``.  The ranking is exact and distributed; it reads the
+    counts more than once, so they are written first.
     """
-    agg = (clicks.where(F.col(key).isNotNull())
-           .groupBy(key)
-           .agg(F.count(F.lit(1)).alias("click_count"),
-                F.avg("is_attributed").alias("prop_downloaded"))
-           .persist(StorageLevel.MEMORY_AND_DISK))
-    return global_rank(agg, [("click_count", False), (key, True)], "rank")
+    counts = write_table(conversion_counts(clicks, *keys), new_output_dir(clicks.sparkSession, "conversion"))
+    return global_rank(counts, [("click_count", False), *[(key, True) for key in keys]], "rank")
 
 
 def top_by_clicks(clicks: DataFrame, key: str, n: int) -> DataFrame:
@@ -178,7 +180,7 @@ def describe_nominal(clicks: DataFrame, columns: list[str]) -> DataFrame:
         F.struct(F.lit(i).alias("position"), F.lit(c).alias("column")) for i, c in enumerate(columns)])))
     top_text = F.coalesce(
         F.col("_best.v_num").cast("string"),
-        F.date_format(F.col("_best.v_time"), "yyyy-MM-dd HH:mm:ss"))
+        F.col("_best.v_time").cast("string"))
     return (F.broadcast(names).join(per_col, "column", "left")
             .select("column",
                     F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
@@ -200,7 +202,7 @@ def ip_activity_profile(clicks: DataFrame) -> DataFrame:
                  F.count_distinct("device").alias("devices"),
                  F.count_distinct("os").alias("oses"),
                  F.count_distinct("channel").alias("channels"),
-                 F.count_distinct(F.date_trunc("hour", "click_time")).alias("active_hours"),
+                 F.count_distinct(F.floor(epoch_seconds("click_time") / 3600)).alias("active_hours"),
                  F.min("click_time").alias("first_click"),
                  F.max("click_time").alias("last_click"))
             .select("ip", "click_count", "downloads",

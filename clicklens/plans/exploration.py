@@ -14,8 +14,7 @@ from clicklens.functions.time import add_time_parts, delay_seconds, round_to_hou
 from clicklens.operators import reports
 from clicklens.operators.clicks import distinct_clicks
 from clicklens.plans.common import load_clicks
-from clicklens.plans.features import write_table
-from clicklens.session import new_output_dir
+from clicklens.session import new_output_dir, write_table
 from clicklens.sources.tables import CODE_COLUMNS, read_table
 
 
@@ -62,6 +61,16 @@ def conversion_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.conversion_by(load_clicks(spark, data_dir, F.col("channel").isNotNull()), "channel")
 
 
+CHANNEL_APP_CONVERSION_SQL = _CLICKS + """SELECT channel, app, count(*) AS click_count, avg(is_attributed) AS prop_downloaded,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, channel, app) AS INTEGER) AS rank
+FROM c WHERE channel IS NOT NULL AND app IS NOT NULL GROUP BY channel, app"""
+
+
+def channel_app_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks and download rate per publisher channel and app, busiest first: which traffic doesn't convert?"""
+    return reports.conversion_by(load_clicks(spark, data_dir, F.col("channel").isNotNull() & F.col("app").isNotNull()), "channel", "app")
+
+
 TOP_IPS_SQL = _CLICKS + """SELECT ip, count(*) AS click_count,
        CAST(row_number() OVER (ORDER BY count(*) DESC, ip) AS INTEGER) AS rank
 FROM c WHERE ip IS NOT NULL GROUP BY ip ORDER BY rank LIMIT 10"""

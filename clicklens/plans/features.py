@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clicklens.operators.features import (BASE_INPUTS, FEATURE_NAMES, GROUP_FEATURES, NARROW_BITS,
                                           add_group_features, narrow_counts, with_time_parts)
 from clicklens.plans.common import load_clicks
-from clicklens.session import new_output_dir
+from clicklens.session import new_output_dir, write_table
 from clicklens.sources.tables import read_table
 
 _TIMED = """WITH c AS (SELECT DISTINCT * FROM {table}),
@@ -142,12 +142,6 @@ def base_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return clicks.select("click_seq", *BASE_INPUTS, "is_attributed")
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return the table read back."""
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def timed_clicks(clicks: DataFrame) -> DataFrame:
     """Clicks with their time parts, written once to the shared folder.
 

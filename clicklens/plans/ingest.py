@@ -10,8 +10,7 @@ import uuid
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from clicklens.plans.features import write_table
-from clicklens.session import new_output_dir
+from clicklens.session import new_output_dir, write_table
 from clicklens.sources import feed
 from clicklens.sources.tables import read_table
 

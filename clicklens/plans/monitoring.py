@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicklens.functions.time import add_time_parts
 from clicklens.operators import roc
 from clicklens.operators.calibration import calibrate
 from clicklens.plans.common import load_clicks
-from clicklens.plans.features import write_table
-from clicklens.session import new_output_dir
+from clicklens.session import new_output_dir, write_table
 from clicklens.sources.tables import read_table
 
 
@@ -128,3 +128,45 @@ def calibrate_model_scores(spark: SparkSession, data_dir: str, output_dir: str |
         .select("click_seq", "model_version", "score").distinct()
     labels = load_clicks(spark, data_dir).select("click_seq", F.col("is_attributed").alias("label"))
     return write_table(calibrate(scores.join(labels, "click_seq", "left"), f"{out}/ranges"), f"{out}/table")
+
+
+SHIFT_COLUMNS = ["ip", "app", "device", "os", "channel", "hour", "day"]
+
+SCORING_SHIFT_REPORT_SQL = "WITH l AS (SELECT *, hour(click_time) AS hour, day(click_time) AS day FROM (SELECT DISTINCT * FROM click_log)),\n" \
+    "u AS (SELECT *, hour(click_time) AS hour, day(click_time) AS day FROM test_clicks)\n" + " UNION ALL ".join(f"""
+SELECT '{c}' AS column, count(u.v) AS levels, count(u.v) FILTER (WHERE l.n IS NULL) AS new_levels,
+       CAST(coalesce(sum(u.n) FILTER (WHERE l.n IS NULL AND u.v IS NOT NULL), 0) AS BIGINT) AS new_clicks,
+       sum(abs(coalesce(l.n, 0) / (SELECT count(*) FROM l) - coalesce(u.n, 0) / (SELECT count(*) FROM u))) / 2 AS distance
+FROM (SELECT {c} AS v, count(*) AS n FROM l GROUP BY 1) l FULL JOIN (SELECT {c} AS v, count(*) AS n FROM u GROUP BY 1) u
+  ON l.v IS NOT DISTINCT FROM u.v""" for c in SHIFT_COLUMNS)
+
+
+def scoring_shift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the unlabelled clicks differ from the labelled ones, per model input.
+
+    Both tables are counted in one aggregate per value, in which a missing value is a value too, so
+    nothing is joined.  Shares are compared as whole numbers: the distance is exact.
+    """
+    labelled, unlabelled = F.col("labelled"), F.col("unlabelled")
+
+    def values(clicks: DataFrame, is_labelled: int) -> DataFrame:
+        parts = [F.struct(F.lit(c).alias("column"), F.col(c).cast("long").alias("value")) for c in SHIFT_COLUMNS]
+        return add_time_parts(clicks).select(F.inline(F.array(*parts)), F.lit(is_labelled).alias("labelled"),
+                                             F.lit(1 - is_labelled).alias("unlabelled"))
+
+    both = values(load_clicks(spark, data_dir), 1).unionByName(values(read_table(spark, data_dir, "test_clicks"), 0))
+    counts = write_table(both.groupBy("column", "value").agg(F.sum(labelled).alias("labelled"), F.sum(unlabelled).alias("unlabelled")),
+                         new_output_dir(spark, "value_counts"))
+    totals = counts.groupBy("column").agg(F.sum(labelled).alias("all_labelled"), F.sum(unlabelled).alias("all_unlabelled"))
+    number = "decimal(19,0)"
+    apart = F.abs(labelled.cast(number) * F.col("all_unlabelled").cast(number) - unlabelled.cast(number) * F.col("all_labelled").cast(number))
+    is_level = F.col("value").isNotNull() & (unlabelled > 0)
+    is_new = is_level & (labelled == 0)
+    # One row for each of seven columns.
+    found = counts.join(F.broadcast(totals), "column").groupBy("column", "all_labelled", "all_unlabelled").agg(
+        F.count_if(is_level).alias("levels"), F.count_if(is_new).alias("new_levels"),
+        F.coalesce(F.sum(F.when(is_new, unlabelled)), F.lit(0)).alias("new_clicks"), F.sum(apart).cast("double").alias("apart"))
+    names = spark.createDataFrame([(c,) for c in SHIFT_COLUMNS], "column string")
+    whole = 2.0 * F.col("all_labelled") * F.col("all_unlabelled")
+    return names.join(found, "column", "left").fillna(0, ["levels", "new_levels", "new_clicks"]).select(
+        "column", "levels", "new_levels", "new_clicks", F.when(whole > 0, F.col("apart") / whole).alias("distance"))

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from clicklens.operators.folds import stratified_folds as assign_folds
 from clicklens.operators.levels import categorical_levels as level_table
 from clicklens.plans.common import load_clicks
-from clicklens.plans.features import write_table
-from clicklens.session import new_output_dir
+from clicklens.session import new_output_dir, write_table
 
 #: Random keys are counted in 2 to this power buckets.
 SAMPLE_BITS = 16

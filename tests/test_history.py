@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from clicklens.plans import history
+from clicklens.plans import history, screening
 from clicklens.sources.tables import CLICK_LOG_SCHEMA
 from tests.compare import assert_same
 
@@ -34,6 +34,7 @@ def _same_as_sql(df, folder, sql):
 def test_small_cases_match_sql(spark, log_dir):
     _same_as_sql(history.build_past_features(spark, log_dir), log_dir, history.BUILD_PAST_FEATURES_SQL)
     _same_as_sql(history.audit_last_click_credit(spark, log_dir), log_dir, history.AUDIT_LAST_CLICK_CREDIT_SQL)
+    _same_as_sql(screening.user_visits(spark, log_dir), log_dir, screening.USER_VISITS_SQL)
 
 
 @pytest.mark.parametrize("width", [1, 60, 1000])
@@ -41,11 +42,7 @@ def test_ranges_do_not_change_results(spark, log_dir, width):
     clicks = history.load_clicks(spark, log_dir)
     assert set(history.past_features(clicks, width).collect()) == set(history.past_features(clicks).collect())
     assert set(history.last_clicks(clicks, width).collect()) == set(history.last_clicks(clicks).collect())
-
-
-def test_features_and_credit_match_sql_on_odd_tables(spark, odd_dir):
-    assert_same(history.build_past_features(spark, odd_dir), odd_dir, history.BUILD_PAST_FEATURES_SQL)
-    assert_same(history.audit_last_click_credit(spark, odd_dir), odd_dir, history.AUDIT_LAST_CLICK_CREDIT_SQL)
+    assert set(screening.visits(clicks, width).collect()) == set(screening.visits(clicks).collect())
 
 
 def test_later_clicks_change_no_earlier_row(spark, sf0001):

@@ -7,9 +7,12 @@ import re
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from clicklens.operators import reports
 from clicklens.operators.features import GROUP_FEATURES, group_stats, with_time_parts
 from clicklens.plans import exploration, features, monitoring
+from clicklens.plans.common import load_clicks
 from clicklens.sources.csv import scan_csv_typed, write_csv
 from clicklens.sources.tables import CLICK_LOG_SCHEMA
 
@@ -21,7 +24,7 @@ def _plan(df) -> str:
     return buf.getvalue()
 
 
-@pytest.mark.parametrize("job", [exploration.conversion_by_ip, exploration.hourly_conversion,
+@pytest.mark.parametrize("job", [exploration.conversion_by_ip, exploration.clicks_by_ip, exploration.hourly_conversion,
                                  exploration.describe_columns, features.ip_nuniq_app, features.ip_seq,
                                  monitoring.auc_by_version])
 def test_reports_stay_in_the_jvm(spark, sf0001, job):
@@ -30,7 +33,8 @@ def test_reports_stay_in_the_jvm(spark, sf0001, job):
 
 
 def test_scan_reads_only_needed_columns_and_pushes_filters(spark, sf0001):
-    plan = _plan(exploration.conversion_by_ip(spark, sf0001))
+    clicks = load_clicks(spark, sf0001, F.col("ip").isNotNull())
+    plan = _plan(reports.conversion_counts(clicks, "ip"))
     schemas = set(re.findall(r"ReadSchema: struct<([^>]*)>", plan))
     assert schemas == {"click_seq:bigint,ip:bigint,is_attributed:int"}
     assert "IsNotNull(ip)" in plan

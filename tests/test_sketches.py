@@ -5,6 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from clicklens.functions.time import delay_seconds
+from clicklens.operators import sketches as operators
 from clicklens.plans import sampling, sketches
 from clicklens.plans.common import load_clicks
 from clicklens.sources.tables import CODE_COLUMNS
@@ -54,3 +55,23 @@ def test_sample_is_uniform_and_repeatable(spark, sf001):
     share = clicks.agg(F.avg(F.coalesce((F.col("ip") == top).cast("double"), F.lit(0.0)))).collect()[0][0]
     sample_share = a.agg(F.avg(F.coalesce((F.col("ip") == top).cast("double"), F.lit(0.0)))).collect()[0][0]
     assert abs(sample_share - share) <= 4 * math.sqrt(share * (1 - share) / 10_000)
+
+
+def test_users_of_any_period_come_from_hourly_summaries(spark, odd_dir, tmp_path):
+    log = spark.read.parquet(f"{odd_dir}/click_log.parquet").dropna(subset=["ip", "device", "os", "app", "click_time"])
+    moment = lambda t: F.lit(str(t)).cast("timestamp_ntz")
+    exact = {}
+    for start, end in sketches.PERIODS:
+        within = log.where((F.col("click_time") >= moment(start)) & (F.col("click_time") < moment(end)))
+        exact |= {(start, end, r["app"]): r["n"] for r in
+                  within.groupBy("app").agg(F.count_distinct("ip", "device", "os").alias("n")).collect()}
+    # Summaries may also be appended day by day; only merging order differs then.
+    folder = f"{tmp_path}/users"
+    for day in range(4, 8):
+        operators.hourly_users(log.where(F.dayofmonth("click_time") == day)).write.mode("append").parquet(folder)
+    by_day = operators.users_in_periods(spark.read.parquet(folder), sketches.PERIODS)
+    for estimated in (sketches.app_users_any_period(spark, odd_dir), by_day):
+        found = {tuple(r)[:3]: r["users"] for r in estimated.collect()}
+        assert found.keys() == exact.keys()
+        close = [abs(found[k] - n) <= (1 if n < 20 else 0.05 * n) for k, n in exact.items()]
+        assert sum(close) >= 0.95 * len(close)
