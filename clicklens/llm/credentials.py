@@ -2,9 +2,10 @@
 
 Three plain patterns (assignments of a secret, access key ids, long hex runs)
 are reported as they match.  Further base64 and hex candidates are reported only
-after decoding shows the structure of a key or a signed token: ASN.1 sequences
+after decoding shows the structure of a private key or a signed token: ASN.1 sequences
 whose nested lengths add up, the length-prefixed fields of an SSH key, or a
-token header that is JSON naming an algorithm.
+token header that is JSON naming an algorithm.  Public keys, certificates and signatures
+have other parts and are no secrets.
 """
 
 import base64
@@ -21,20 +22,24 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{4,}\.[A-Za-z0-9_-]*")
+#: Starts only where a word starts, as encoded lists of objects hold its first letters many times.
+#: The letters are those of an opening brace, before a quote or white space.
+TOKEN = re.compile(r"(?<![A-Za-z0-9_-])e[wy][A-Za-z0-9_-]{9,}\.[A-Za-z0-9_-]{4,}\.[A-Za-z0-9_-]*")
 #: A line end within a key, as such or as written in a quoted string, with the next line's indent.
 BREAK = re.compile(r"(?:\r?\n|(?:\\r)?\\n)[\x20\t]*")
 #: Letters on the first line of an encoded key at least.
-MIN_LINE = 32
+MIN_LINE = 16
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{" + str(MIN_LINE) + r",}(?:" + BREAK.pattern + r"[A-Za-z0-9+/_-]+)*={0,2}")
-#: First letters of an ASN.1 sequence, a public and a private SSH key in base64.
-KEY_START = ("M", "AAAA", "b3BlbnNz")
-SSH_HEADER = re.compile(rb"\0\0\0.(?:ssh-|ecdsa-|sk-)", re.DOTALL)
+#: First letters of an ASN.1 sequence and of a private SSH key in base64.
+KEY_START = ("M", "b3BlbnNz")
+SSH_HEADER = b"openssh-key-v1\0"
 HEX_DER = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{46,}(?![0-9A-Fa-f])")
 KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 MIN_ASSIGNED = 6
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "jwt", "ssh", "der")
+#: Types of ASN.1 parts.
+INTEGER, OCTETS, SEQUENCE = 0x02, 0x04, 0x30
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 
@@ -52,41 +57,46 @@ def _length(data: bytes, at: int) -> tuple[int, int] | None:
 
 
 def der_key_size(data: bytes) -> int:
-    """Bytes of the ASN.1 key at the start of ``data``; 0 if there is none.
+    """Bytes of the private ASN.1 key at the start of ``data``; 0 if there is none.
 
-    A key is a sequence whose parts fill it exactly and start with an integer (a
-    version or modulus) or an inner sequence (an algorithm).
+    A key is a sequence whose parts fill it exactly: a version with at least five more numbers, a
+    version with an octet string or with an algorithm and one, or an algorithm with one (an encrypted
+    key).  Two numbers make a signature or public key, and a bit string ends a public key or certificate.
     """
     if len(data) < 24 or data[0] != 0x30 or (outer := _length(data, 1)) is None or not 24 <= sum(outer) <= len(data):
         return 0
-    (size, at), tags = (sum(outer), outer[1]), []
+    (size, at), tags, versioned = (sum(outer), outer[1]), [], False
     while at < size:
         inner = _length(data, at + 1)
         if inner is None or sum(inner) > size:
             return 0
+        if not tags:
+            versioned = data[at] == INTEGER and inner[0] == 1 and data[inner[1]] < 4
         tags.append(data[at])
         at = sum(inner)
-    known = len(tags) >= 2 and tags[0] in (0x02, 0x30) and set(tags) <= {0x02, 0x03, 0x04, 0x30, 0xA0, 0xA1}
-    return size if known else 0
+    if versioned:
+        private = tags[1:2] == [OCTETS] or tags[1:3] == [SEQUENCE, OCTETS] or len(tags) >= 6 and set(tags[:6]) == {INTEGER}
+    else:
+        private = tags == [SEQUENCE, OCTETS]
+    return size if private else 0
 
 
-def ssh_key_sizes(data: bytes) -> list[int]:
-    """Bytes that the SSH key at the start of ``data`` may have, longest first; none if there is no key.
+def ssh_key_size(data: bytes) -> int:
+    """Bytes of the private SSH key at the start of ``data``; 0 if there is none.
 
-    A key is a known header, then fields whose 4-byte lengths fit.  The header of
-    another key ends it; other data after it may look like further fields.
+    After the header come three fields, the number of keys, a public field for each key
+    and one private field, every field after its 4-byte length.
     """
-    private = data[:15] == b"openssh-key-v1\0"
-    if not private and not SSH_HEADER.match(data):
-        return []
-    at, ends = 15 if private else 0, []
-    while True:
-        start = at + 4 * (private and len(ends) == 3)  # the number of keys stands before the fourth field
-        end = start + 4 + int.from_bytes(data[start:start + 4])
-        if end > len(data) or len(ends) >= 2 and SSH_HEADER.match(data[at:at + 12]):
-            return ends[:0:-1]
-        at = end
-        ends.append(end)
+    if data[:15] != SSH_HEADER:
+        return 0
+    at, fields, counted = 15, 3, False
+    while at <= len(data):
+        if fields == 0 and counted:
+            return at
+        if fields == 0:
+            fields, at, counted = int.from_bytes(data[at:at + 4]) + 1, at + 4, True
+        at, fields = at + 4 + int.from_bytes(data[at:at + 4]), fields - 1
+    return 0
 
 
 def is_signed_token(candidate: str) -> bool:
@@ -132,7 +142,7 @@ def _encoded_keys(text: str) -> list[tuple[str, int, int]]:
             if at % 4 not in decoded:
                 decoded[at % 4] = _decoded(body[at % 4:])
             data = decoded[at % 4][at // 4 * 3:]
-            for kind, size in [*(("ssh", size) for size in ssh_key_sizes(data)), ("der", der_key_size(data))]:
+            for kind, size in (("ssh", ssh_key_size(data)), ("der", der_key_size(data))):
                 end = at - (-size * 4 // 3)
                 last = bisect_left(offsets, end)
                 if size and last < len(offsets) and offsets[last] == end:
@@ -152,7 +162,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     if "AKIA" in text:
         found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    if "eyJ" in text:
+    if "ey" in text or "ew" in text:
         found += [("jwt", *m.span()) for m in TOKEN.finditer(text) if is_signed_token(m[0])]
     found += _encoded_keys(text)
     for m in HEX_DER.finditer(text):

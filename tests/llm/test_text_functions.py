@@ -6,6 +6,9 @@ All texts, keys and tokens here are made up for the tests.
 import base64
 import json
 import os
+import random
+import re
+import time
 import unicodedata
 
 import numpy as np
@@ -79,14 +82,47 @@ def test_benchmark_passages_and_original_offsets():
     assert not contamination.PassageIndex([], 10).find([b"a"])[0].any()
 
 
+#: Header, three fields and the number of keys of a private SSH key.
+SSH_START = b"openssh-key-v1\0" + b"\0\0\0\x04none" * 2 + b"\0\0\0\0" + b"\0\0\0\x01"
+
+
+def test_base_spans_match_a_plain_search():
+    """Counts and places of the plain kinds against one regular expression each, on made-up texts."""
+    draw = random.Random(8)
+    pieces = ["password", "Secret", "api_key", "apikey", "TOKEN", "passwd", "=", ":", " ", '"', "'", "\n", "AKIA", "ABCD1234EFGH5678", "AB",
+              "0123456789abcdef", "deadbeef", "hunter2", "é", "ſecret", "x/+._-"]
+    patterns = {"assign": r"""(?i:(?:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+                "access": "(AKIA[A-Z0-9]+)", "hex": "([0-9a-f]+)"}
+    least = {"assign": 6, "access": 20, "hex": 24}
+    for _ in range(3000):
+        text = "".join(draw.choices(pieces, k=draw.randrange(25)))
+        expected = {(kind, *m.span()) for kind, p in patterns.items() for m in re.finditer(p, text, re.ASCII) if len(m[1]) >= least[kind]}
+        assert {s for s in credentials.find_secrets(text) if s[0] in patterns} == expected
+
+
+def test_time_grows_with_the_length_of_a_text():
+    encoded = base64.b64encode(json.dumps([{"id": k, "name": "x"} for k in range(70_000)]).encode()).decode()
+    start = time.process_time()
+    for text in (encoded, "eyJ" * 700_000, "M" * 2_000_000, "MIIE" + "A" * 60 + "\n" * 2, "MII\n" * 200_000, "ab12" * 500_000):
+        credentials.find_secrets(text)
+    assert time.process_time() - start < 20
+
+
 def test_secrets_are_confirmed_by_structure():
     integer = b"\x02\x20" + bytes(range(32))
-    key = b"\x30" + bytes([2 * len(integer)]) + 2 * integer
+    # A version and an octet string, as in an elliptic-curve key.
+    key = b"\x30\x43" + b"\x02\x01\x01\x04\x3e" + bytes(range(62))
     head = base64.urlsafe_b64encode(json.dumps({"alg": "HS256", "typ": "JWT"}).encode()).decode().rstrip("=")
     other = base64.urlsafe_b64encode(json.dumps({"colour": "blue", "size": 12}).encode()).decode().rstrip("=")
     kinds = lambda text: [s[0] for s in credentials.find_secrets(text)]
     assert kinds(base64.b64encode(key).decode()) == ["der"]
     assert kinds(base64.b64encode(b"\x30\x7f" + key[2:]).decode()) == []
+    signature = b"\x30" + bytes([2 * len(integer)]) + 2 * integer
+    public = b"\x30\x2c\x30\x07\x06\x05\x2b\x0e\x03\x02\x1a\x03\x21" + bytes(33)
+    assert kinds(base64.b64encode(signature).decode()) == kinds(base64.b64encode(public).decode()) == []
+    assert kinds("ssh-ed25519 " + base64.b64encode(b"\0\0\0\x0bssh-ed25519\0\0\0\x20" + bytes(32)).decode()) == []
+    for spaced in ('{ "alg": "HS256"}', '{\n  "alg": "HS256"}', '{\r\n"alg": "none"}'):
+        assert kinds(f"a {base64.urlsafe_b64encode(spaced.encode()).decode().rstrip('=')}.eyJzdWIiOiIxIn0.c2ln") == ["jwt"]
     assert kinds(f"{head}.eyJzdWIiOiIxIn0.c2ln") == ["jwt"]
     assert kinds(f"{other}.eyJzdWIiOiIxIn0.c2ln") == []
     assert kinds("b" * 23) == [] and kinds("b" * 24) == ["hex"]
@@ -100,10 +136,10 @@ def test_secrets_are_confirmed_by_structure():
 
 @pytest.mark.parametrize("spare", [0, 1, 2])
 def test_encoded_keys_end_where_their_structure_ends(spare):
-    # Made-up keys: an ASN.1 sequence of integers, and an SSH key of two fields.
-    parts = b"\x02\x20" + bytes(range(32)) + b"\x02" + bytes([40 + spare]) + bytes(40 + spare)
+    # Made-up keys: an ASN.1 sequence of a version and octets, and an SSH key of one public and one private field.
+    parts = b"\x02\x01\x01\x04" + bytes([80 + spare]) + bytes(80 + spare)
     field = lambda data: len(data).to_bytes(4) + data
-    for kind, key in (("der", b"\x30" + bytes([len(parts)]) + parts), ("ssh", field(b"ssh-ed25519") + field(bytes(60 + spare)))):
+    for kind, key in (("der", b"\x30" + bytes([len(parts)]) + parts), ("ssh", SSH_START + field(b"public") + field(bytes(60 + spare)))):
         lines = base64.encodebytes(key).decode().strip()
         for before, own, after in (("-----BEGIN KEY-----\n", lines, "\n-----END KEY-----"), ("see ", lines, "\nThe next line"),
                                    ("key: |\n    ", lines.replace("\n", "\n    "), "\n  other: 1"),
@@ -112,11 +148,10 @@ def test_encoded_keys_end_where_their_structure_ends(spare):
 
 
 def test_every_key_of_a_list_is_found():
-    # Made-up keys without padding: ASN.1 sequences of 48 bytes and SSH keys of 51 and 52.
-    integer = b"\x02\x15" + bytes(range(21))
+    # Made-up keys, with and without padding: ASN.1 sequences of 48 bytes and SSH keys.
     field = lambda data: len(data).to_bytes(4) + data
-    keys = {"der": [b"\x30\x2e" + integer + b"\x02\x15" + bytes([k]) * 21 for k in range(3)],
-            "ssh": [field(b"ssh-ed25519") + field(bytes([k]) * (32 + k % 2)) for k in range(3)]}
+    keys = {"der": [b"\x30\x2e\x02\x01\x01\x04\x29" + bytes([k]) * 41 for k in range(3)],
+            "ssh": [SSH_START + field(b"public") + field(bytes([k]) * (32 + k % 2)) for k in range(3)]}
     for kind, own in keys.items():
         lines = [base64.b64encode(key).decode().rstrip("=") for key in own]
         for first in ([], ["f" * 63 + "Z"], ["usr/share/some/long/path/to/a/file/of/keys"], ["word" * 8, "next"]):
