@@ -19,8 +19,6 @@ BITS = 64
 SEED = 42
 #: Fingerprints in one BK-tree; a shard with more is searched as several trees.
 MAX_TREE = 20_000
-#: Subtrees of at most this many fingerprints are kept as plain lists.
-LEAF = 48
 
 
 def fingerprint(text: str | None, shingle: int) -> int:
@@ -53,13 +51,13 @@ class BKTree:
 
     def __init__(self, values: np.ndarray):
         self.values = values
-        self.root = self._grow(np.arange(len(values)))
+        self.root = self._grow(np.arange(len(values))) if len(values) else None
 
     def _grow(self, own: np.ndarray):
-        # Chains of one child each end soon: a child's values all differ from the parent alike.
-        if len(own) <= LEAF:
-            return own
         parent, rest = own[0], own[1:]
+        if not len(rest):
+            return parent, (), ()
+        # Chains of one child each end soon: a child's values all differ from the parent alike.
         apart = np.bitwise_count(self.values[rest] ^ self.values[parent])
         order = np.argsort(apart, kind="stable")
         keys, first = np.unique(apart[order], return_index=True)
@@ -67,14 +65,9 @@ class BKTree:
 
     def near(self, queries: np.ndarray, radius: int):
         """Yield arrays (query index, value index) of pairs within the radius."""
-        todo = [(self.root, np.arange(len(queries)))]
+        todo = [(self.root, np.arange(len(queries)))] if self.root else []
         while todo:
-            node, asked = todo.pop()
-            if isinstance(node, np.ndarray):
-                q, v = np.nonzero(np.bitwise_count(queries[asked][:, None] ^ self.values[node][None, :]) <= radius)
-                yield asked[q], node[v]
-                continue
-            parent, keys, children = node
+            (parent, keys, children), asked = todo.pop()
             apart = np.bitwise_count(queries[asked] ^ self.values[parent]).astype(int)
             hit = asked[apart <= radius]
             yield hit, np.full(len(hit), parent)

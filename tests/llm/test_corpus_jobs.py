@@ -65,6 +65,24 @@ def test_simhash_groups(docs):
     assert simhash.simhash_groups(docs.limit(0)).count() == 0
 
 
+def test_groups_match_all_pairs(spark):
+    """Fingerprints of made-up texts with a few words changed, linked by comparing every pair."""
+    texts = [" ".join(WORDS[(k * 31 + j * (k % 7 + 1)) % 400] for j in range(150)) for k in range(60)]
+    texts += [t.replace(t.split()[40 + k], "other", 1) for k, t in enumerate(texts * 3)] + [None, "", "one"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    prints = [simhash.fingerprint(t, 4) for t in texts]
+    least = list(range(len(texts)))
+    for _ in texts:
+        before = list(least)
+        for a, b in ((a, b) for a in range(len(texts)) for b in range(a) if (prints[a] ^ prints[b]).bit_count() <= 4):
+            least[a] = least[b] = min(least[a], least[b])
+        if least == before:
+            break
+    found = simhash.simhash_groups(rows).orderBy("doc_id").collect()
+    assert [r["component_id"] for r in found] == least and len(set(least)) < len(texts) - 20
+    assert [r["fingerprint"] for r in found] == [f"{p:016x}" for p in prints]
+
+
 def test_one_document_of_each_group_stays(spark, docs):
     kept = simhash.one_of_each_group(docs)
     assert kept.columns == docs.columns
