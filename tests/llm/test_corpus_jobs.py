@@ -68,7 +68,7 @@ def test_simhash_groups(docs):
 def test_groups_match_all_pairs(spark):
     """Fingerprints of made-up texts with a few words changed, linked by comparing every pair."""
     texts = [" ".join(WORDS[(k * 31 + j * (k % 7 + 1)) % 400] for j in range(150)) for k in range(60)]
-    texts += [t.replace(t.split()[40 + k], "other", 1) for k, t in enumerate(texts * 3)] + [None, "", "one"]
+    texts += [t.replace(t.split()[40 + k % 100], "other", 1) for k, t in enumerate(texts * 3)] + [None, "", "one"]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     prints = [simhash.fingerprint(t, 4) for t in texts]
     least = list(range(len(texts)))
