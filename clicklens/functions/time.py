@@ -27,8 +27,14 @@ def minute_of(c: str | Column) -> Column:
 
 
 def epoch_seconds(c: str | Column) -> Column:
-    """Whole seconds since 1970-01-01 00:00:00 of a TIMESTAMP_NTZ."""
-    return F.timestamp_diff("SECOND", F.expr(EPOCH), _col(c))
+    """Whole seconds since 1970-01-01 00:00:00 of a TIMESTAMP_NTZ.
+
+    Put together from the parts of the time as written: differences of timestamps are
+    taken in the session's zone, where an hour may be missing.
+    """
+    time = _col(c)
+    days = F.date_diff(time.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * 86400 + F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time)
 
 
 def round_to_hour(c: str | Column) -> Column:
@@ -49,7 +55,7 @@ def hour_start(c: str | Column) -> Column:
 
 def delay_seconds(start: str | Column, end: str | Column) -> Column:
     """``end - start`` in whole seconds, NULL when either is NULL."""
-    return F.timestamp_diff("SECOND", _col(start), _col(end))
+    return epoch_seconds(end) - epoch_seconds(start)
 
 
 def add_time_parts(df, time_col: str = "click_time"):

@@ -1,10 +1,8 @@
-"""Model inputs: base and full feature sets, the time split, and vector assembly."""
+"""Model inputs: base and full feature sets and the time split."""
 
 from __future__ import annotations
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.operators.features import BASE_INPUTS, FEATURE_NAMES
@@ -20,23 +18,15 @@ def fill_missing(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(float(MISSING))) for c in columns})
 
 
+def time_part(time_col: str = "click_time") -> Column:
+    """``train`` for clicks before the last day, ``valid`` for those on it, else null."""
+    end = lambda moment: F.lit(moment).cast("timestamp_ntz")
+    return F.when(F.col(time_col) < end(TRAIN_END), "train").when(F.col(time_col) < end(HOLDOUT_END), "valid")
+
+
 def time_split(df: DataFrame, time_col: str = "click_time") -> tuple[DataFrame, DataFrame]:
     """Training clicks before the last day, held-out clicks on the last day."""
     t = F.col(time_col)
     train = df.where(t < F.lit(TRAIN_END).cast("timestamp_ntz"))
     holdout = df.where((t >= F.lit(TRAIN_END).cast("timestamp_ntz")) & (t < F.lit(HOLDOUT_END).cast("timestamp_ntz")))
     return train, holdout
-
-
-def assemble(df: DataFrame, columns: list[str], label: str | None = "is_attributed",
-             out: str = "features") -> DataFrame:
-    """Add the feature vector (and a double ``label``) to ``df``."""
-    vec = VectorAssembler(inputCols=columns, outputCol=out, handleInvalid="keep").transform(df)
-    if label:
-        vec = vec.withColumn("label", F.col(label).cast("double"))
-    return vec
-
-
-def probability_of_download(predictions: DataFrame, col: str = "probability") -> DataFrame:
-    """The download probability as a plain double column."""
-    return predictions.withColumn(col, vector_to_array(F.col(col))[1])

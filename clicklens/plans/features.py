@@ -151,10 +151,10 @@ def timed_clicks(clicks: DataFrame) -> DataFrame:
     return write_table(with_time_parts(clicks), new_output_dir(clicks.sparkSession, "timed_clicks"))
 
 
-def click_features(clicks: DataFrame, key: str, label: str | None) -> DataFrame:
-    """Base inputs plus all sixteen group features, ``key`` giving file order."""
+def click_features(clicks: DataFrame, key: str, label: str | None, *also: str) -> DataFrame:
+    """Base inputs plus all sixteen group features, ``key`` giving file order; ``also`` names columns to keep."""
     feats = add_group_features(timed_clicks(clicks), FEATURE_NAMES, order_col=key)
-    cols = [key, *BASE_INPUTS, *FEATURE_NAMES] + ([label] if label else [])
+    cols = [key, *BASE_INPUTS, *FEATURE_NAMES] + ([label] if label else []) + list(also)
     return feats.select(*cols)
 
 

@@ -107,3 +107,28 @@ def test_stream_scores_survive_a_stop(spark, sf0001, tmp_path):
     expected = learners.with_probability(inputs, PipelineModel.load(f"{base}/model")).select("click_id", "probability")
     found = scoring.scores(spark, f"{base}/out").collect()
     assert 0 < stopped <= len(found) and sorted(found) == sorted(expected.collect())
+
+
+def test_each_round_has_the_exact_auc_of_its_first_trees(spark, sf0001):
+    rows = modelling.base_inputs(spark, sf0001).withColumn("part", F.when(F.col("click_seq") % 3 == 0, "valid").otherwise("train"))
+    sample = modelling.sample_rows(rows, "click_seq", 4000)
+    model = modelling.fit_models(spark, sample, BASE_INPUTS, modelling.LABEL, [("weighted_boosting", {"rounds": 3, "depth": 4}, None)])[0]
+    found = {(r["round"], r["part"]): r["auc"] for r in roc.auc_of_counts(modelling._round_scores(rows, model), ["round", "part"]).collect()}
+    whole = model.trees
+    for rounds in (1, 2, 3):
+        model.trees = whole.first(rounds)
+        x = rows.toPandas()
+        x["p"] = model.probability(model.matrix(x))
+        for part, own in x.groupby("part"):
+            ranks, positive = own["p"].rank(), own[modelling.LABEL] == 1
+            n, m = positive.sum(), (~positive).sum()
+            assert found[rounds, part] == pytest.approx((ranks[positive].sum() - n * (n + 1) / 2) / (n * m), abs=1e-12)
+
+
+def test_crowded_scores_are_cut_into_many_ranges(spark):
+    scored = spark.range(20_000).select((0.03 + F.col("id") / 2_000_000).alias("score"), (F.col("id") % 3 == 0).cast("int").alias("label"))
+    counts = roc._written(roc.score_counts(scored, []))
+    x = scored.toPandas()
+    expected = (x["score"].rank()[x["label"] == 1].sum() - (n := (x["label"] == 1).sum()) * (n + 1) / 2) / (n * (len(x) - n))
+    assert roc.auc(scored, []).first()["auc"] == pytest.approx(expected)
+    assert roc.cumulative_counts(counts, []).agg(F.max("cum_pos")).first()[0] == n
