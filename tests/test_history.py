@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clicklens.plans import history, screening
 from clicklens.sources.tables import CLICK_LOG_SCHEMA
+from clicklens.streaming import visits as visit_stream
 from tests.compare import assert_same
 
 # Made-up clicks: equal seconds, a download credited before its click, missing keys and times, one second apart from an hour.
@@ -57,3 +58,17 @@ def test_credit_adds_up(spark, sf0001):
     downloads = history.last_clicks(history.load_clicks(spark, sf0001)).count()
     assert sum(r["credited"] for r in found) == sum(r["last_clicks"] for r in found) == downloads
     assert all(0 <= r["overclaimed"] <= r["credited"] for r in found)
+
+
+def test_visits_of_a_stream_survive_a_restart(spark, sf0001, tmp_path):
+    """Clicks come in delivery order, late ones included; some are delivered again after the stop."""
+    log, base = spark.read.parquet(f"{sf0001}/click_log.parquet"), str(tmp_path)
+    stream = lambda: visit_stream.start_click_store(
+        spark.readStream.schema(CLICK_LOG_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{base}/source"),
+        f"{base}/out", f"{base}/checkpoint")
+    log.where("click_seq < 3000").coalesce(1).write.parquet(f"{base}/source")
+    stream().awaitTermination()
+    assert visit_stream.visits_so_far(spark, f"{base}/out").count() > 0
+    log.where("click_seq >= 2900").coalesce(1).write.mode("append").parquet(f"{base}/source")
+    stream().awaitTermination()
+    assert_same(visit_stream.visits_so_far(spark, f"{base}/out"), sf0001, screening.USER_VISITS_SQL)
