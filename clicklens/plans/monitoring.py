@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from clicklens.functions.time import add_time_parts
 from clicklens.operators import roc
 from clicklens.operators.calibration import calibrate
+from clicklens.operators.paired_auc import compare
 from clicklens.plans.common import load_clicks
 from clicklens.session import new_output_dir, write_table
 from clicklens.sources.tables import read_table
@@ -130,6 +131,38 @@ def calibrate_model_scores(spark: SparkSession, data_dir: str, output_dir: str |
     return write_table(calibrate(scores.join(labels, "click_seq", "left"), f"{out}/ranges"), f"{out}/table")
 
 
+COMPARE_DEPLOYED_MODELS_SQL = """WITH s AS (SELECT model_version AS v, click_seq, arg_max(score, score_id) AS score FROM model_scores
+           WHERE score IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT DISTINCT click_seq, coalesce(is_attributed = 1, false) AS d FROM click_log),
+p AS (SELECT a.v AS version_a, b.v AS version_b, d, a.score AS sa, b.score AS sb
+      FROM s a JOIN s b ON a.click_seq = b.click_seq AND a.v < b.v JOIN c ON c.click_seq = a.click_seq),
+r AS (SELECT *, count(*) FILTER (d) OVER pair AS m, count(*) FILTER (NOT d) OVER pair AS n,
+        count(*) FILTER (d) OVER la - count(*) FILTER (d) OVER ea / 2 AS da,
+        count(*) FILTER (NOT d) OVER la - count(*) FILTER (NOT d) OVER ea / 2 AS oa,
+        count(*) FILTER (d) OVER lb - count(*) FILTER (d) OVER eb / 2 AS db,
+        count(*) FILTER (NOT d) OVER lb - count(*) FILTER (NOT d) OVER eb / 2 AS ob
+      FROM p WINDOW pair AS (PARTITION BY version_a, version_b),
+        la AS (PARTITION BY version_a, version_b ORDER BY sa), ea AS (PARTITION BY version_a, version_b, sa),
+        lb AS (PARTITION BY version_a, version_b ORDER BY sb), eb AS (PARTITION BY version_a, version_b, sb)),
+x AS (SELECT *, CASE WHEN d THEN oa / nullif(n, 0) ELSE 1 - da / nullif(m, 0) END AS a,
+        CASE WHEN d THEN ob / nullif(n, 0) ELSE 1 - db / nullif(m, 0) END AS b FROM r)
+SELECT version_a, version_b, any_value(m) AS downloads, any_value(n) AS others, avg(a) FILTER (d) AS auc_a, avg(b) FILTER (d) AS auc_b,
+  CASE WHEN any_value(m) > 1 AND any_value(n) > 1 THEN
+    sqrt(var_samp(b - a) FILTER (d) / any_value(m) + var_samp(b - a) FILTER (NOT d) / any_value(n)) END AS std_error
+FROM x GROUP BY version_a, version_b"""
+
+
+def compare_deployed_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUCs of each two deployed models on the clicks that both scored, with the standard error of their difference.
+
+    Of several scores of a click by one model, the latest record counts.
+    """
+    scores = (read_table(spark, data_dir, "model_scores").where("score IS NOT NULL")
+              .groupBy("model_version", "click_seq").agg(F.max_by("score", "score_id").alias("score")))
+    labels = load_clicks(spark, data_dir).select("click_seq", F.col("is_attributed").alias("label"))
+    return compare(scores.join(labels, "click_seq"), new_output_dir(spark, "model_comparison"))
+
+
 SHIFT_COLUMNS = ["ip", "app", "device", "os", "channel", "hour", "day"]
 
 SCORING_SHIFT_REPORT_SQL = "WITH l AS (SELECT *, hour(click_time) AS hour, day(click_time) AS day FROM (SELECT DISTINCT * FROM click_log)),\n" \
