@@ -138,9 +138,9 @@ def _typed(name: str, dtype: str) -> Column:
     return F.when(f != "", f.cast(dtype))
 
 
-def typed_labelled(valid: DataFrame) -> DataFrame:
+def typed_labelled(valid: DataFrame, *more: str) -> DataFrame:
     return valid.select(
-        "file_name", "line_no",
+        *more, "file_name", "line_no",
         _typed("ip", "long").alias("ip"), _typed("app", "int").alias("app"),
         _typed("device", "int").alias("device"), _typed("os", "int").alias("os"),
         _typed("channel", "long").alias("channel"),
@@ -149,9 +149,9 @@ def typed_labelled(valid: DataFrame) -> DataFrame:
         _field("is_attributed").cast("int").alias("is_attributed"))
 
 
-def typed_unlabelled(valid: DataFrame) -> DataFrame:
+def typed_unlabelled(valid: DataFrame, *more: str) -> DataFrame:
     return valid.select(
-        "file_name", "line_no",
+        *more, "file_name", "line_no",
         _field("click_id").cast("long").alias("click_id"),
         _typed("ip", "long").alias("ip"), _typed("app", "int").alias("app"),
         _typed("device", "int").alias("device"), _typed("os", "int").alias("os"),
@@ -170,12 +170,12 @@ def current_checked(lines: DataFrame) -> DataFrame:
     return checked_records(lines).where(F.col("is_current"))
 
 
-def valid_from(checked: DataFrame, labelled: bool = True) -> DataFrame:
-    """Typed valid records of one layout family from checked records."""
+def valid_from(checked: DataFrame, labelled: bool = True, *more: str) -> DataFrame:
+    """Typed valid records of one layout family from checked records, after the columns named in ``more``."""
     recs = checked.where(F.col("reason").isNull())
     if labelled:
-        return typed_labelled(recs.where(F.col("layout").isin(*LABELLED_LAYOUTS)))
-    return typed_unlabelled(recs.where(F.col("layout") == "unlabelled"))
+        return typed_labelled(recs.where(F.col("layout").isin(*LABELLED_LAYOUTS)), *more)
+    return typed_unlabelled(recs.where(F.col("layout") == "unlabelled"), *more)
 
 
 def rejected_from(checked: DataFrame) -> DataFrame:
