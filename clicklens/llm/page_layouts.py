@@ -70,6 +70,11 @@ class _Writer:
         head = self.pick("form", self.named("form", "search", "login", "contact", "subscribe"))
         return self.box(head, f'<label>{self.words(1, 6)}</label><input name="q"><p>{self.words(2, 20)}</p><button>{self.words(1, 2)}</button>')
 
+    def sharing(self) -> str:
+        head = self.named(self.pick("div", "div", "ul", "p"), "share", "social", "share-buttons", "follow-us")
+        link = "li" if head.startswith("ul") else "span"
+        return self.box(head, "".join(f'<{link}><a href="/s">{self.words(1, 4)}</a></{link}>' for _ in range(self.rng.randint(1, 5))))
+
     def footer(self) -> str:
         head = self.pick("footer", "footer", self.named("div", "footer", "site-footer", "copyright", "legal"))
         return self.box(head, self.pick(f"&copy; {self.words(2, 30)}", f"<p>{self.words(3, 40)}</p>",
@@ -84,24 +89,40 @@ class _Writer:
                          f"<table><tr><td>{self.words(1, 5)}</td><td>{self.words(1, 5)}</td></tr></table>",
                          f"<figure><figcaption>{self.words(2, 15)}</figcaption></figure>", f"<pre>{text}</pre>")
 
+    def chapter(self, parts: list[str]) -> str:
+        """Some parts of an article in a section, which may be named like another part of a page."""
+        name = self.pick("discussion", "comment", "related", "notice", "legal", "social", "main", "content")
+        more = self.pick("-of-results", "-on-methods", "-work", "-and-outlook", "-by-region")
+        head = self.pick("section", f'section class="{name}{more}"', f'section id="{name}{more}"', f'div class="{name}{more}"')
+        return f"<{head}><h2>{self.words(1, 8)}</h2>{''.join(parts)}</{head.split()[0]}>"
+
     def article(self) -> str:
-        head = self.pick("article", "article", "main", self.named("div", "content", "article", "post", "entry-content",
+        head = self.pick("article", "article", "main", "div", self.named("div", "content", "article", "post", "entry-content",
                                                                   "story", "article-body", "main", "post-content"),
                          self.named("section", "content", "article", "post", "story"))
         parts = [self.paragraph() for _ in range(self.pick(0, 1, 2, 4, 8, 16))]
-        for inset in (self.advert, self.notice, self.sidebar, self.form):
+        if len(parts) > 1 and self.rng.random() < 0.3:
+            start = self.rng.randrange(len(parts) - 1)
+            end = self.rng.randint(start + 1, len(parts))
+            parts[start:end] = [self.chapter(parts[start:end])]
+        for inset in (self.advert, self.notice, self.sidebar, self.form, self.sharing):
             if parts and self.rng.random() < 0.07:
                 parts.insert(self.rng.randint(0, len(parts)), inset())
         title = self.pick("h1", "h1", "h2")
         inner = f"<{title}>{self.words(1, 20)}</{title}>" + "".join(parts) + self.maybe(0.1, self.comments())
         return self.box(head, inner, "1")
 
+    def table(self, parts: list[str]) -> str:
+        """The parts of a page laid out in the cells of a table."""
+        cells = [f"<td>{part}</td>" + self.maybe(0.4, "</tr><tr>") for part in parts if part]
+        return f"<table><tr>{''.join(cells)}</tr></table>"
+
     def page(self) -> str:
         order = [self.maybe(0.5, self.header()), self.maybe(0.7, self.navigation()), self.maybe(0.2, self.notice()),
                  self.maybe(0.5, self.advert()), self.maybe(0.15, self.sidebar()), self.article(),
                  self.maybe(0.2, self.advert()), self.maybe(0.3, self.comments()), self.maybe(0.3, self.sidebar()),
                  self.maybe(0.2, self.form()), self.maybe(0.1, self.notice()), self.maybe(0.8, self.footer())]
-        body = "".join(order)
+        body = "".join(order) if self.rng.random() < 0.9 else self.table(order)
         for _ in range(self.pick(0, 0, 1, 2)):
             body = f'<{self.named("div", "page", "wrapper", "container", "site", "row")}>{body}</div>'
         return f"<html><head><title>{self.words(1, 9)}</title></head><body {MARK}=\"0\">{body}</body></html>"

@@ -7,6 +7,7 @@ which none is kept below a dropped one.
 """
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -19,7 +20,7 @@ from clicklens.models.trees import BoostSettings, Ensemble, fit_boosted
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never page text.
-SILENT = frozenset("head title script style template noscript iframe object svg canvas select datalist textarea".split())
+SILENT = frozenset("head title script style template noscript iframe object svg canvas select datalist textarea button".split())
 #: Tags that may start within a head; any other one ends it, as </head> can be left out.
 IN_HEAD = frozenset("html head base basefont bgsound link meta noframes noscript script style template title".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
@@ -41,15 +42,26 @@ _WORD_GROUP = {w: k for k, group in enumerate(WORDS) for w in group.split()}
 SETTINGS = BoostSettings(rounds=80, depth=4, learning_rate=0.2, l2=1.0, min_rows=5, seed=1)
 
 
+def name_words(names: str) -> dict[str, float]:
+    """The words of some attribute values, each with its largest share of a name: "discussion" says more than "discussion-of-results"."""
+    found: dict[str, float] = {}
+    for name in names.split():
+        words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())
+        for word in words:
+            found[word] = max(found.get(word, 0), 1 / len(words))
+    return found
+
+
 class PageTree(HTMLParser):
     """The block elements of a page and its text pieces in page order."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.tag, self.parent, self.words, self.mark = ["#page"], [-1], [set()], [None]
+        self.tag, self.parent, self.words, self.mark = ["#page"], [-1], [{}], [None]
         self.pieces: list[tuple[int, int, bool, str]] = []  # element, block number, inside a link, text
         self.open: list[tuple[str, int]] = [("#page", 0)]
-        self.block = self.links = 0
+        self.opened: Counter[str] = Counter()  # open elements of each tag
+        self.block = self.silent = 0
         self.in_head = False
         self.feed(html)
         self.close()
@@ -67,20 +79,23 @@ class PageTree(HTMLParser):
             self._end(*CLOSES[tag])
         elif tag not in INLINE:
             self._end({"p"}, {"td", "th", "li", "div", "article", "section", "blockquote", "figure"})
+        self.opened[tag] += 1
         if tag in INLINE:
             self.open.append((tag, self.open[-1][1]))
-            self.links += tag == "a"
             return
+        self.silent += tag in SILENT
         self.block += 1
         named = dict(attrs)
         text = " ".join(named.get(k) or "" for k in ("class", "id", "role"))
         self.open.append((tag, len(self.tag)))
         self.tag.append(tag)
         self.parent.append(self.open[-2][1])
-        self.words.append(set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", text).lower())))
+        self.words.append(name_words(text))
         self.mark.append(named.get(MARK))
 
     def _end(self, tags: set[str], until: set[str]) -> None:
+        if not any(self.opened[tag] for tag in tags):
+            return
         for k in range(len(self.open) - 1, 0, -1):
             if self.open[k][0] in tags:
                 self._cut(k)
@@ -98,11 +113,15 @@ class PageTree(HTMLParser):
         self.in_head = False
 
     def _cut(self, k: int) -> None:
-        self.links -= sum(tag == "a" for tag, _ in self.open[k:])
+        for tag, _ in self.open[k:]:
+            self.opened[tag] -= 1
+            self.silent -= tag in SILENT
         self.block += any(tag not in INLINE for tag, _ in self.open[k:])
         del self.open[k:]
 
     def handle_endtag(self, tag):
+        if not self.opened[tag]:
+            return
         for k in range(len(self.open) - 1, 0, -1):
             if self.open[k][0] == tag:
                 self._cut(k)
@@ -113,8 +132,8 @@ class PageTree(HTMLParser):
     def handle_data(self, data):
         if self.in_head and data.strip():
             self._end_head()
-        if not any(tag in SILENT for tag, _ in self.open):
-            self.pieces.append((self.open[-1][1], self.block, self.links > 0, data))
+        if not self.silent:
+            self.pieces.append((self.open[-1][1], self.block, self.opened["a"] > 0, data))
 
     def features(self) -> np.ndarray:
         """One row of features for each block element."""
@@ -147,9 +166,10 @@ class PageTree(HTMLParser):
         for k in range(n):
             if self.tag[k] in _TAG_GROUP:
                 groups[k, _TAG_GROUP[self.tag[k]]] = 1
-            for word in self.words[k]:
+            for word, share in self.words[k].items():
                 if word in _WORD_GROUP:
-                    groups[k, len(TAGS) + _WORD_GROUP[word]] = 1
+                    at = len(TAGS) + _WORD_GROUP[word]
+                    groups[k, at] = max(groups[k, at], share)
         # What an element lies in: the tags and words of all elements around it.
         around = np.zeros_like(groups)
         for k in range(1, n):

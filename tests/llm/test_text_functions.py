@@ -189,3 +189,27 @@ def test_article_is_kept_whole_and_the_rest_dropped():
     tree = pages.PageTree("<div><div></div></div><p></p>")
     kept = tree.kept(chance)
     assert all(kept[tree.parent[k]] for k in range(1, 4) if kept[k])
+
+
+def test_articles_without_a_named_element():
+    # Made-up pages: a title in a plain element or a table, a section named like comments, and share buttons.
+    model = pages.fit_page_model()
+    title, first, last = "<h1>The title of it</h1>", "First words, of the article here. They go on, and on.", "Second part of the same text, with more words."
+    around = ("<html><head><title>t</title></head><body><nav><ul><li><a href='/'>Home</a></li><li><a href='/n'>News</a></li></ul></nav>",
+              "<footer>&copy; site</footer></body></html>")
+    text = lambda body: pages.extract_text(body.join(around), model).split("\n\n")
+    whole = ["The title of it", first, last]
+    assert text(f"<div>{title}<p>{first}</p><p>{last}</p></div>") == whole
+    menu = "<td><ul><li><a href='/'>Home</a></li><li><a href='/n'>News</a></li></ul></td>"
+    table = f"<html><body><table><tr>{menu}<td>{title}<p>{first}</p><p>{last}</p></td></tr></table></body></html>"
+    assert pages.extract_text(table, model).split("\n\n") == whole
+    section = f"<section class='discussion-of-results'><h2>Discussion</h2><p>{first}</p></section>"
+    assert text(f"<article>{title}<p>{first}</p>{section}<p>{last}</p></article>") == whole[:2] + ["Discussion", first, last]
+    share = "<div class='share'><a href='/x'>Share it</a><button>Copy link</button></div>"
+    assert text(f"<article>{title}<p>{first}</p>{share}<p>{last}</p></article>") == whole
+
+
+def test_unclosed_tags_take_linear_time():
+    started = time.monotonic()
+    tree = pages.PageTree("<b>x" * 100_000 + "</i>" * 100_000)
+    assert len(tree.pieces) == 100_000 and time.monotonic() - started < 20
