@@ -3,7 +3,8 @@
 Boosted trees over statistics of the text give each document's own chance of being
 good.  Hierarchical empirical Bayes adds what is known of its host and of the path
 on that host: a host's share of good documents is drawn towards the global share,
-and a path's towards its host's, the more so the fewer documents there are.
+and a path's towards its host's, the more so the fewer documents there are.  A document is
+left out of the shares that judge it, so its own evidence counts once.
 """
 
 import re
@@ -95,21 +96,25 @@ def score_quality(docs: DataFrame, labels: DataFrame, host: str, path: str, doc_
         return pd.Series(1 / (1 + np.exp(-model.score(np.stack(features)))))
 
     rows.select("doc_id", "host", "path", "label", own_chance("features").alias("own_chance")).write.parquet(f"{folder}/own")
-    rows = spark.read.parquet(f"{folder}/own")
     # A label says how good a document is; without one its own chance stands in.
-    paths = rows.groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"), F.sum(
-        F.coalesce(F.col("label").cast("double"), "own_chance")).alias("good"))
+    rows = spark.read.parquet(f"{folder}/own").withColumn("own", F.coalesce(F.col("label").cast("double"), "own_chance"))
+    paths = rows.groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"), F.sum("own").alias("good"))
     paths.write.parquet(f"{folder}/paths")
     paths = spark.read.parquet(f"{folder}/paths")
     hosts = paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
     overall = hosts.agg(F.sum("good") / F.sum("n")).first()[0]
     overall = 0.5 if overall is None else float(overall)
-    prior = _strength(hosts, F.lit(overall))
-    hosts = hosts.select("host", ((F.col("good") + prior * overall) / (F.col("n") + prior)).alias("host_share"))
-    paths = paths.join(hosts, "host")
-    prior = _strength(paths, F.col("host_share"))
-    paths = paths.select("host", "path", "host_share",
-                         ((F.col("good") + prior * F.col("host_share")) / (F.col("n") + prior)).alias("path_share"))
+    host_prior = _strength(hosts, F.lit(overall))
+
+    def drawn_to(centre: Column, prior: float, group: str, left_out: int) -> Column:
+        """The share of good ones among the others of a group, with ``prior`` documents' worth of the centre."""
+        good = F.col(f"{group}good") - left_out * F.col("own") if left_out else F.col(f"{group}good")
+        return (good + prior * centre) / (F.col(f"{group}n") - left_out + prior)
+
+    paths = paths.join(hosts.select("host", F.col("n").alias("host_n"), F.col("good").alias("host_good")), "host")
+    path_prior = _strength(paths, drawn_to(F.lit(overall), host_prior, "host_", 0))
+    rows = rows.join(paths, ["host", "path"]).withColumn("host_share", drawn_to(F.lit(overall), host_prior, "host_", 1)) \
+        .withColumn("path_share", drawn_to(F.col("host_share"), path_prior, "", 1))
     odds = _log_odds(F.col("own_chance")) + _log_odds(F.col("path_share")) - _log_odds(F.lit(overall))
-    return rows.join(paths, ["host", "path"]).withColumn("quality", 1 / (1 + F.exp(-odds))).select(
+    return rows.withColumn("quality", 1 / (1 + F.exp(-odds))).select(
         "doc_id", "own_chance", "host_share", "path_share", "quality", (F.col("quality") >= 0.5).alias("kept"))

@@ -207,3 +207,15 @@ def test_pipeline_runs_on_odd_tables(spark, odd_dir):
     result = corpus_pipeline.run(spark, odd_dir)
     total = spark.read.parquet(f"{odd_dir}/documents.parquet").count()
     assert 0.7 * total < result.count() < total
+
+
+def test_a_document_is_judged_by_the_others_of_its_path(spark):
+    # Two hosts, one path of a single document; all texts are alike, so only labels tell documents apart.
+    rows = [(k, "same words here", "a" if k < 40 else "b", "x" if k else "lone") for k in range(80)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, host string, path string")
+    labels = lambda lone: spark.createDataFrame([(k, lone if k == 0 else int(k >= 40)) for k in range(80)], "doc_id long, quality int")
+    good, bad = ({r["doc_id"]: r for r in site_quality.score_quality(table, labels(q), "host", "path").collect()} for q in (1, 0))
+    # A lone document's path says no more than its host, and its host is known from the others.
+    assert all(found[0]["path_share"] == pytest.approx(found[0]["host_share"]) for found in (good, bad))
+    assert good[0]["host_share"] < 0.2 and bad[0]["host_share"] < 0.2 and good[50]["path_share"] > 0.8
+    assert not site_quality.score_quality(table.limit(0), labels(1), "host", "path").count()
