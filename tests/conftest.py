@@ -35,6 +35,6 @@ def spark():
         "spark.driver.memory": "8g",
     })
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="clicklens-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="clicklens-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
