@@ -12,6 +12,7 @@ from clicklens.models.evaluation import leaderboard, stopping_round
 from clicklens.operators import roc
 from clicklens.operators.features import FEATURE_NAMES, add_group_features, narrow_counts, with_time_parts
 from clicklens.operators.folds import stratified_folds
+from clicklens.operators.ip_features import with_group_features
 from clicklens.operators.ranking import global_rank, running_count
 from clicklens.operators.reports import delay_summary
 from clicklens.operators.sketches import heavy_hitters
@@ -70,6 +71,22 @@ def test_feature_keeps_null_key_rows(spark):
     assert out.count() == 8 and r["ip_nuniq_app"] is None and r["ip_seq"] is None
 
 
+@pytest.mark.parametrize("busy_rows", [1 << 20, 2])
+def test_features_in_one_exchange_equal_joined_ones(spark, busy_rows):
+    rows = CLICKS + [(7, None, 10, 1, 5, 100, T(2024, 1, 1, 3, 0), None, 0), (8, 1, None, 1, None, None, None, None, 0)]
+    timed = with_time_parts(spark.createDataFrame(rows, SCHEMA)).localCheckpoint()
+    found = with_group_features(timed, FEATURE_NAMES, busy_rows=busy_rows)
+    joined = add_group_features(timed, FEATURE_NAMES).select(found.columns)
+    assert found.schema == joined.schema and sorted(map(str, found.collect())) == sorted(map(str, joined.collect()))
+
+
+def test_features_exchange_the_clicks_once(spark):
+    timed = with_time_parts(spark.createDataFrame(CLICKS, SCHEMA)).localCheckpoint()
+    by_ip = [name for name in FEATURE_NAMES if name != "app_nuniq_channel"]
+    plan = with_group_features(timed, by_ip)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_round_to_hour_half_even(clicks):
     got = [r[0] for r in clicks.orderBy("click_seq").select(round_to_hour("click_time")).collect()]
     hours = [int((t - T(2024, 1, 1)).total_seconds() // 3600) for t in got]
