@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from clicklens.functions.time import round_to_hour
 from clicklens.models.evaluation import leaderboard, stopping_round
-from clicklens.operators import roc
+from clicklens.operators import ranking, roc
+from clicklens.operators.clicks import distinct_clicks
 from clicklens.operators.features import FEATURE_NAMES, add_group_features, narrow_counts, with_time_parts
 from clicklens.operators.folds import stratified_folds
 from clicklens.operators.ip_features import with_group_features
@@ -64,6 +65,13 @@ def test_group_features_hand_computed(clicks):
             assert (g is None and e is None) or math.isclose(g, e, rel_tol=1e-12), (name, got, expected)
 
 
+def test_copies_are_dropped_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "TASK_ROWS", 1)
+    log = spark.createDataFrame(CLICKS * 20, SCHEMA)
+    found = distinct_clicks(log)
+    assert found.rdd.getNumPartitions() == 140 and sorted(r["click_seq"] for r in found.collect()) == list(range(7))
+
+
 def test_feature_keeps_null_key_rows(spark):
     rows = CLICKS + [(7, None, 10, 1, 5, 100, T(2024, 1, 1, 3, 0), None, 0)]
     out = add_group_features(with_time_parts(spark.createDataFrame(rows, SCHEMA)), ["ip_nuniq_app", "ip_seq"])
