@@ -2,13 +2,15 @@
 
 import json
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from clicklens.models import learners
 from clicklens.models.data import fill_missing, time_split
-from clicklens.models.trees import BoostSettings
+from clicklens.models.round_auc import round_auc
+from clicklens.models.trees import BoostSettings, fit_boosted
 from clicklens.operators import roc
 from clicklens.operators.features import BASE_INPUTS, with_time_parts
 from clicklens.plans import modelling
@@ -113,7 +115,8 @@ def test_each_round_has_the_exact_auc_of_its_first_trees(spark, sf0001):
     rows = modelling.base_inputs(spark, sf0001).withColumn("part", F.when(F.col("click_seq") % 3 == 0, "valid").otherwise("train"))
     sample = modelling.sample_rows(rows, "click_seq", 4000)
     model = modelling.fit_models(spark, sample, BASE_INPUTS, modelling.LABEL, [("weighted_boosting", {"rounds": 3, "depth": 4}, None)])[0]
-    found = {(r["round"], r["part"]): r["auc"] for r in roc.auc_of_counts(modelling._round_scores(rows, model), ["round", "part"]).collect()}
+    found = round_auc(rows, model, modelling.LABEL, "part", "click_seq")
+    assert found == round_auc(rows, model, modelling.LABEL, "part", "click_seq", block_rows=50, group_rows=100)
     whole = model.trees
     for rounds in (1, 2, 3):
         model.trees = whole.first(rounds)
@@ -132,3 +135,16 @@ def test_crowded_scores_are_cut_into_many_ranges(spark):
     expected = (x["score"].rank()[x["label"] == 1].sum() - (n := (x["label"] == 1).sum()) * (n + 1) / 2) / (n * (len(x) - n))
     assert roc.auc(scored, []).first()["auc"] == pytest.approx(expected)
     assert roc.cumulative_counts(counts, []).agg(F.max("cum_pos")).first()[0] == n
+
+
+def test_small_trees_are_scored_by_tables_as_by_walking():
+    draw = np.random.default_rng(0)
+    x = draw.integers(0, [400, 30, 3, 1], (9000, 4)).astype(float)
+    y = (draw.random(9000) < 0.1 + 0.3 * (x[:, 0] % 50 < 9)).astype(int)
+    for settings in (BoostSettings(rounds=6, depth=4), BoostSettings(rounds=6, depth=6, max_leaves=15), BoostSettings(rounds=3, depth=0)):
+        fitted = fit_boosted(x, y, settings)
+        walked = np.full(len(x), fitted.base)
+        for tree in range(fitted.n_trees):
+            walked += fitted.leaf_values(x, tree)
+        assert fitted.masks is not None and (fitted.score(x) == walked).all()
+    assert fit_boosted(x, y, BoostSettings(rounds=1, depth=6)).masks is None
