@@ -72,6 +72,11 @@ def test_copies_are_dropped_in_tasks_of_bounded_size(spark, monkeypatch):
     assert found.rdd.getNumPartitions() == 140 and sorted(r["click_seq"] for r in found.collect()) == list(range(7))
 
 
+def test_a_task_of_an_exchange_gets_few_rows(spark):
+    # A hash table over more rows than this takes hundreds of megabytes.
+    assert ranking.dealt(spark.range(10), 1 << 24, "id").rdd.getNumPartitions() >= 128
+
+
 def test_feature_keeps_null_key_rows(spark):
     rows = CLICKS + [(7, None, 10, 1, 5, 100, T(2024, 1, 1, 3, 0), None, 0)]
     out = add_group_features(with_time_parts(spark.createDataFrame(rows, SCHEMA)), ["ip_nuniq_app", "ip_seq"])
