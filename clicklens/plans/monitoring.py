@@ -13,11 +13,18 @@ from clicklens.functions.time import add_time_parts
 from clicklens.operators import roc
 from clicklens.operators.calibration import calibrate
 from clicklens.operators.paired_auc import compare
+from clicklens.operators.ranking import dealt
 from clicklens.plans.common import load_clicks
 from clicklens.session import new_output_dir, write_table
 from clicklens.sources.tables import read_table
 
 
+def given_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score records that hold a score, those of a click together in a task of bounded size."""
+    scores = read_table(spark, data_dir, "model_scores").where("score IS NOT NULL")
+    return dealt(scores, scores.count(), "click_seq")
+
+
 def scored_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """(model_version, click_seq, score, label, click_time): each pair once.
 
@@ -25,8 +32,7 @@ def scored_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     score still counts.  Copies of a pair agree in score; the maximum makes the
     choice deterministic should they not.
     """
-    scores = (read_table(spark, data_dir, "model_scores")
-              .where(F.col("score").isNotNull())
+    scores = (given_scores(spark, data_dir)
               .groupBy("model_version", "click_seq").agg(F.max("score").alias("score")))
     labels = load_clicks(spark, data_dir).select(
         "click_seq", F.col("is_attributed").alias("label"), "click_time")
@@ -125,8 +131,7 @@ def calibrate_model_scores(spark: SparkSession, data_dir: str, output_dir: str |
     Records that agree in click, version and score count once.
     """
     out = output_dir or new_output_dir(spark, "calibration")
-    scores = read_table(spark, data_dir, "model_scores").where("score IS NOT NULL") \
-        .select("click_seq", "model_version", "score").distinct()
+    scores = given_scores(spark, data_dir).select("click_seq", "model_version", "score").distinct()
     labels = load_clicks(spark, data_dir).select("click_seq", F.col("is_attributed").alias("label"))
     return write_table(calibrate(scores.join(labels, "click_seq", "left"), f"{out}/ranges"), f"{out}/table")
 
@@ -157,7 +162,7 @@ def compare_deployed_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Of several scores of a click by one model, the latest record counts.
     """
-    scores = (read_table(spark, data_dir, "model_scores").where("score IS NOT NULL")
+    scores = (given_scores(spark, data_dir)
               .groupBy("model_version", "click_seq").agg(F.max_by("score", "score_id").alias("score")))
     labels = load_clicks(spark, data_dir).select("click_seq", F.col("is_attributed").alias("label"))
     return compare(scores.join(labels, "click_seq"), new_output_dir(spark, "model_comparison"))
