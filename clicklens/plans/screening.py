@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clicklens.functions.numeric import int_sample_variance
 from clicklens.functions.time import EPOCH, epoch_seconds
 from clicklens.models.data import time_split
-from clicklens.operators.history import MAX, range_width, running_before
+from clicklens.operators.history import MAX, running_before
 from clicklens.plans.common import load_clicks
 from clicklens.session import new_output_dir, write_table
 
@@ -89,7 +89,6 @@ def visits(clicks: DataFrame, width: int | None = None) -> DataFrame:
     usable = clicks.where(" AND ".join(f"{c} IS NOT NULL" for c in (*USER, "click_time")))
     events = usable.select(*USER, epoch_seconds("click_time").alias("at"), F.col("click_seq").alias("tie"), "app", "is_attributed")
     events = write_table(events, new_output_dir(clicks.sparkSession, "user_clicks"))
-    width = width or range_width(events)
     gap = F.col("at") - F.col("previous")
     starts = F.when(gap.isNull() | (gap >= SILENCE), F.col("at"))
     followed = running_before(events.withColumn("clicked_at", F.col("at")), USER, {"previous": (MAX, "clicked_at")}, width) \

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from clicklens.operators.history import SUM, running_before
 from clicklens.plans import history, screening
 from clicklens.sources.tables import CLICK_LOG_SCHEMA
 from clicklens.streaming import visits as visit_stream
@@ -72,3 +73,13 @@ def test_visits_of_a_stream_survive_a_restart(spark, sf0001, tmp_path):
     log.where("click_seq >= 2900").coalesce(1).write.mode("append").parquet(f"{base}/source")
     stream().awaitTermination()
     assert_same(visit_stream.visits_so_far(spark, f"{base}/out"), sf0001, screening.USER_VISITS_SQL)
+
+
+def test_only_busy_keys_get_totals_of_earlier_ranges(spark):
+    events = spark.range(400).select(F.when(F.col("id") % 2 == 0, 1).when(F.col("id") % 8 == 1, None).otherwise(F.col("id")).alias("ip"),
+                                     F.col("id").alias("at"), F.col("id").alias("tie"), F.lit(1).alias("n"))
+    run = lambda **cut: running_before(events, ["ip"], {"before": (SUM, "n")}, **cut)
+    expected = sorted(run(width=7).collect(), key=lambda r: r["at"])
+    for busy_rows in (20, 100, 1000):
+        assert sorted(run(busy_rows=busy_rows).collect(), key=lambda r: r["at"]) == expected
+    assert [r["before"] for r in expected if r["ip"] == 1] == [None, *range(1, 200)]
