@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from clicklens.models import learners
+from clicklens.models import learners, trees
 from clicklens.models.data import fill_missing, time_split
 from clicklens.models.round_auc import round_auc
 from clicklens.models.trees import BoostSettings, fit_boosted
@@ -148,3 +148,13 @@ def test_small_trees_are_scored_by_tables_as_by_walking():
             walked += fitted.leaf_values(x, tree)
         assert fitted.masks is not None and (fitted.score(x) == walked).all()
     assert fit_boosted(x, y, BoostSettings(rounds=1, depth=6)).masks is None
+
+
+def test_bins_take_a_byte_and_trees_score_the_rows_they_were_not_grown_on():
+    rng = np.random.default_rng(3)
+    x = rng.random((3000, 4))
+    y = (x[:, 0] + 0.2 * rng.random(3000) > 0.6).astype(int)
+    edges = trees.cut_points(x, 250)
+    assert trees.to_bins(x, edges).dtype == np.uint8
+    some = fit_boosted(x, y, BoostSettings(rounds=20, row_share=0.3, seed=1))
+    assert ((some.score(x) > 0) == (y > 0)).mean() > 0.9
