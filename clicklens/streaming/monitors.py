@@ -1,18 +1,19 @@
 """Continuously maintained click monitors: hourly conversion and per-ip activity.
 
 Clicks arrive in any order, and a record may be delivered twice, possibly many
-micro-batches apart.  Copies carry the same click_seq and are dropped by a
-streaming deduplication without a watermark, so no click is ever too late.
-
-The running totals live in Spark's state store (a stateful aggregation in
-update mode), so each micro-batch touches and emits only the hours or ips its
-clicks changed.  Emitted rows are appended to a change log, one folder per
-batch id (rewritten, not duplicated, when a batch is replayed); the current
-result is the newest row of each key.
+micro-batches apart.  Copies carry the same click_seq; ``sinks.write_new_clicks``
+leaves them out, however late they come, so no click is ever lost or counted twice.
+
+Each micro-batch counts its new clicks alone and writes one folder under its batch
+id (rewritten, not duplicated, when a batch is replayed).  Hours are few, so their
+rows hold the totals so far; rows of ips hold what the batch adds, and are summed
+when the activity is asked for.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,66 +21,72 @@ from pyspark.sql.streaming import StreamingQuery
 from clicklens.functions.time import round_to_hour
 from clicklens.streaming import sinks
 
-def distinct_click_stream(clicks: DataFrame) -> DataFrame:
-    """Drop repeated deliveries of a click, however much later a copy arrives.
-
-    The state keeps every click_seq, eight bytes each; use the RocksDB state
-    store on large logs.
-    """
-    return clicks.dropDuplicates(["click_seq"])
-
 
 def _is_download():
     return F.when(F.col("is_attributed") == 1, 1).otherwise(0)
 
 
-def _start_changelog(updates: DataFrame, root: str, checkpoint_dir: str, trigger: dict | None) -> StreamingQuery:
+def _start(clicks: DataFrame, count: Callable[[DataFrame, int], DataFrame], root: str, checkpoint_dir: str,
+           trigger: dict | None) -> StreamingQuery:
+    """Write ``count`` of each micro-batch's new clicks; the clicks seen so far are kept with the checkpoint."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch, root, batch_id)
+        fresh = sinks.write_new_clicks(batch, f"{checkpoint_dir}/clicks", batch_id)
+        sinks.write_batch(count(fresh, batch_id), root, batch_id)
 
-    writer = (updates.writeStream.outputMode("update").foreachBatch(write)
-              .option("checkpointLocation", checkpoint_dir))
+    writer = clicks.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def _newest(spark: SparkSession, root: str, key: str, schema: str) -> DataFrame:
-    """The newest row of each key in a change log."""
-    log = sinks.all_batches(spark, root, schema)
-    values = [c for c in log.columns if c not in (key, "batch")]
-    newest = F.max_by(F.struct(*values), F.col("batch"))
-    return log.groupBy(key).agg(newest.alias("_v")).select(key, *[F.col(f"_v.{c}").alias(c) for c in values])
+def _newest_hours(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
+    """The newest totals of each hour, or those before a micro-batch."""
+    log = sinks.all_batches(spark, root, "click_rnd timestamp_ntz, click_count long, downloads long")
+    if before is not None:
+        log = log.where(F.col("batch") < before)
+    newest = F.max_by(F.struct("click_count", "downloads"), F.col("batch"))
+    return log.groupBy("click_rnd").agg(newest.alias("_v")).select("click_rnd", "_v.*")
 
 
 def start_hourly_conversion(clicks: DataFrame, output_dir: str, checkpoint_dir: str,
                             trigger: dict | None = None) -> StreamingQuery:
     """Keep clicks and downloads per rounded hour current; late clicks update old hours."""
-    updates = (distinct_click_stream(clicks).where(F.col("click_time").isNotNull())
-               .groupBy(round_to_hour("click_time").alias("click_rnd"))
-               .agg(F.count(F.lit(1)).alias("click_count"), F.sum(_is_download()).cast("long").alias("downloads")))
-    return _start_changelog(updates, f"{output_dir}/hours", checkpoint_dir, trigger)
+    root = f"{output_dir}/hours"
+
+    def totals(fresh: DataFrame, batch_id: int) -> DataFrame:
+        added = fresh.where(F.col("click_time").isNotNull()).groupBy(round_to_hour("click_time").alias("click_rnd")) \
+            .agg(F.count(F.lit(1)).alias("click_count"), F.sum(_is_download()).cast("long").alias("downloads"))
+        if not batch_id:
+            return added
+        earlier = _newest_hours(fresh.sparkSession, root, batch_id).withColumn("changed", F.lit(False))
+        return added.withColumn("changed", F.lit(True)).unionByName(earlier).groupBy("click_rnd") \
+            .agg(F.sum("click_count").alias("click_count"), F.sum("downloads").alias("downloads"), F.max("changed").alias("changed")) \
+            .where("changed").drop("changed")
+
+    return _start(clicks.select("click_seq", "click_time", "is_attributed"), totals, root, checkpoint_dir, trigger)
 
 
 def hourly_conversion_result(spark: SparkSession, output_dir: str) -> DataFrame:
-    hours = _newest(spark, f"{output_dir}/hours", "click_rnd",
-                    "click_rnd timestamp_ntz, click_count long, downloads long")
-    return hours.select("click_rnd", "click_count",
-                        (F.col("downloads") / F.col("click_count")).alias("prop_downloaded"))
+    return _newest_hours(spark, f"{output_dir}/hours") \
+        .select("click_rnd", "click_count", (F.col("downloads") / F.col("click_count")).alias("prop_downloaded"))
 
 
 def start_ip_activity(clicks: DataFrame, output_dir: str, checkpoint_dir: str,
                       trigger: dict | None = None) -> StreamingQuery:
     """Keep per-ip clicks, downloads, distinct apps and last click time current.
 
-    The distinct apps of an ip are kept as a set in its state, bounded by the
-    number of apps.
+    Rows are kept per ip and app, so that an app that returns later is known.
     """
-    updates = (distinct_click_stream(clicks).where(F.col("ip").isNotNull()).groupBy("ip")
-               .agg(F.count(F.lit(1)).alias("click_count"), F.sum(_is_download()).cast("long").alias("downloads"),
-                    F.size(F.collect_set("app")).cast("long").alias("apps"),
-                    F.max("click_time").alias("last_click")))
-    return _start_changelog(updates, f"{output_dir}/ips", checkpoint_dir, trigger)
+    def added(fresh: DataFrame, batch_id: int) -> DataFrame:
+        return fresh.where(F.col("ip").isNotNull()).groupBy("ip", "app") \
+            .agg(F.count(F.lit(1)).alias("click_count"), F.sum(_is_download()).cast("long").alias("downloads"),
+                 F.max("click_time").alias("last_click"))
+
+    return _start(clicks.select("click_seq", "ip", "app", "click_time", "is_attributed"), added, f"{output_dir}/ips",
+                  checkpoint_dir, trigger)
 
 
 def ip_activity_result(spark: SparkSession, output_dir: str) -> DataFrame:
-    return _newest(spark, f"{output_dir}/ips", "ip",
-                   "ip long, click_count long, downloads long, apps long, last_click timestamp_ntz")
+    log = sinks.all_batches(spark, f"{output_dir}/ips",
+                            "ip long, app int, click_count long, downloads long, last_click timestamp_ntz")
+    sums = [F.sum("click_count").alias("click_count"), F.sum("downloads").alias("downloads")]
+    last = F.max("last_click").alias("last_click")
+    return log.groupBy("ip", "app").agg(*sums, last).groupBy("ip").agg(*sums, F.count("app").alias("apps"), last)

@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clicklens.plans.screening import USER, visits
 from clicklens.streaming import sinks
-from clicklens.streaming.monitors import distinct_click_stream
 
 _COLUMNS = ["click_seq", *USER, "app", "click_time", "is_attributed"]
 _SCHEMA = "click_seq long, ip long, device int, os int, app int, click_time timestamp_ntz, is_attributed int"
@@ -20,8 +19,10 @@ _SCHEMA = "click_seq long, ip long, device int, os int, app int, click_time time
 
 def start_click_store(clicks: DataFrame, output_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep each arriving click once, however late it or a copy of it comes."""
-    writer = distinct_click_stream(clicks.select(_COLUMNS)).writeStream \
-        .foreachBatch(lambda batch, number: sinks.write_batch(batch, f"{output_dir}/clicks", number)) \
+    def write(batch: DataFrame, number: int) -> None:
+        sinks.write_new_clicks(batch, f"{output_dir}/clicks", number)
+
+    writer = clicks.select(_COLUMNS).writeStream.foreachBatch(write) \
         .option("checkpointLocation", checkpoint_dir)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 

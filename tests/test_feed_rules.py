@@ -67,3 +67,19 @@ def test_monitors_count_clicks_that_arrive_last(spark, sf0001, tmp_path):
     monitors.start_hourly_conversion(clicks, f"{tmp_path}/out", f"{tmp_path}/state").awaitTermination()
     streamed = monitors.hourly_conversion_result(spark, f"{tmp_path}/out").agg(F.sum("click_count")).first()[0]
     assert streamed == log.dropDuplicates(["click_seq"]).where("click_time is not null").count()
+
+
+def test_hourly_monitor_keeps_no_state_row_per_click(spark, tmp_path):
+    at = lambda hour: dt.datetime(2026, 5, 4, hour)
+    first = [(1, 7, 3, 1, 13, 100, at(10), at(11), 1), (2, 7, 4, 1, 13, 100, at(10), None, 0)]
+    # A copy of the first click comes a micro-batch later, with a new click of its hour.
+    second = [first[0], (3, 8, 3, 1, 13, 100, at(10), None, 0), (4, 8, 3, 1, 13, 100, at(12), None, 0)]
+    for rows in (first, second):
+        spark.createDataFrame(rows, CLICK_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+    clicks = spark.readStream.schema(CLICK_LOG_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/in")
+    query = monitors.start_hourly_conversion(clicks, f"{tmp_path}/out", f"{tmp_path}/state")
+    query.awaitTermination()
+    assert not query.lastProgress["stateOperators"]
+    found = {r["click_rnd"].hour: (r["click_count"], r["prop_downloaded"])
+             for r in monitors.hourly_conversion_result(spark, f"{tmp_path}/out").collect()}
+    assert found == {10: (3, 1 / 3), 12: (1, 0.0)}
