@@ -83,3 +83,16 @@ def test_hourly_monitor_keeps_no_state_row_per_click(spark, tmp_path):
     found = {r["click_rnd"].hour: (r["click_count"], r["prop_downloaded"])
              for r in monitors.hourly_conversion_result(spark, f"{tmp_path}/out").collect()}
     assert found == {10: (3, 1 / 3), 12: (1, 0.0)}
+
+
+def test_ip_monitor_knows_an_app_that_returns_later(spark, tmp_path):
+    at = lambda hour: dt.datetime(2026, 5, 4, hour)
+    first = [(1, 7, 3, 1, 13, 100, at(12), at(13), 1), (2, 7, None, 1, 13, 100, at(10), None, 0)]
+    second = [first[0], (3, 7, 3, 1, 13, 100, at(11), None, 0), (4, 7, 5, 1, 13, 100, None, None, 0)]
+    for rows in (first, second):
+        spark.createDataFrame(rows, CLICK_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+    clicks = spark.readStream.schema(CLICK_LOG_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/in")
+    query = monitors.start_ip_activity(clicks, f"{tmp_path}/out", f"{tmp_path}/state")
+    query.awaitTermination()
+    assert not query.lastProgress["stateOperators"]
+    assert [tuple(r) for r in monitors.ip_activity_result(spark, f"{tmp_path}/out").collect()] == [(7, 4, 1, 2, at(12))]
