@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions.numeric import int_sample_variance
 from clicklens.functions.time import EPOCH, epoch_seconds
 from clicklens.models.data import time_split
-from clicklens.operators.history import MAX, running_before
+from clicklens.operators.history import MAX, RANGE_ROWS, running_before
+from clicklens.operators.ranking import dealt
 from clicklens.plans.common import load_clicks
 from clicklens.session import new_output_dir, write_table
 
@@ -79,24 +80,32 @@ SELECT ip, device, os, min(click_time) AS visit_start, max(click_time) AS visit_
 FROM v GROUP BY ip, device, os, visit"""
 
 
-def visits(clicks: DataFrame, width: int | None = None) -> DataFrame:
-    """Clicks of each user grouped into visits that SILENCE separates.
+def _in_visits(clicks: DataFrame) -> DataFrame:
+    """Add the gap before each click within its visit, and the second in which the visit began."""
+    so_far = Window.partitionBy(*USER).orderBy("at", "tie")
+    gap = F.col("at") - F.lag("at").over(so_far)
+    return clicks.withColumn("gap", gap) \
+        .withColumn("start", F.when(F.col("gap").isNull() | (F.col("gap") >= SILENCE), F.col("at"))) \
+        .withColumns({"gap": F.when(F.col("gap") < SILENCE, F.col("gap")), "visit": F.max("start").over(so_far)})
+
+
+def _in_visits_by_range(clicks: DataFrame, width: int | None) -> DataFrame:
+    """The same for users with too many clicks for one task.
 
     A click looks back at the user's latest earlier click, and then at the latest click that
-    began a visit; both are running values, so a busy user is cut into time ranges of
-    ``width`` seconds.  Clicks without a full user or a time are left out.
+    began a visit; both are running values, so a user is cut into time ranges of ``width`` seconds.
     """
-    usable = clicks.where(" AND ".join(f"{c} IS NOT NULL" for c in (*USER, "click_time")))
-    events = usable.select(*USER, epoch_seconds("click_time").alias("at"), F.col("click_seq").alias("tie"), "app", "is_attributed")
-    events = write_table(events, new_output_dir(clicks.sparkSession, "user_clicks"))
     gap = F.col("at") - F.col("previous")
     starts = F.when(gap.isNull() | (gap >= SILENCE), F.col("at"))
-    followed = running_before(events.withColumn("clicked_at", F.col("at")), USER, {"previous": (MAX, "clicked_at")}, width) \
+    followed = running_before(clicks.withColumn("clicked_at", F.col("at")), USER, {"previous": (MAX, "clicked_at")}, width) \
         .select(*USER, "at", "tie", "app", "is_attributed", F.when(gap < SILENCE, gap).alias("gap"), starts.alias("start"))
     followed = write_table(followed, new_output_dir(clicks.sparkSession, "user_gaps"))
-    visited = running_before(followed, USER, {"begun": (MAX, "start")}, width)
+    return running_before(followed, USER, {"begun": (MAX, "start")}, width).withColumn("visit", F.coalesce("start", "begun"))
+
+
+def _summed_up(clicks: DataFrame) -> DataFrame:
     moment = lambda c: F.timestamp_add("SECOND", c, F.expr(EPOCH))
-    return visited.groupBy(*USER, F.coalesce("start", "begun").alias("visit")).agg(
+    return clicks.groupBy(*USER, "visit").agg(
         F.max("at").alias("end"), F.count(F.lit(1)).alias("clicks"),
         F.count_if(F.coalesce(F.col("is_attributed") == 1, F.lit(False))).alias("downloads"),
         F.count_distinct("app").alias("apps"), F.sqrt(int_sample_variance("gap")).alias("gap_std")).select(
@@ -104,6 +113,26 @@ def visits(clicks: DataFrame, width: int | None = None) -> DataFrame:
         "clicks", "downloads", "apps", "gap_std")
 
 
+def visits(clicks: DataFrame, width: int | None = None, busy_rows: int = RANGE_ROWS) -> DataFrame:
+    """Clicks of each user grouped into visits that SILENCE separates.
+
+    The clicks of a user are brought together once, and their visits found and summed up in
+    that place.  Users of an ip with more than ``busy_rows`` clicks are cut into ranges of time; with
+    a ``width`` in seconds, all are.  Clicks without a full user or a time are left out.
+    """
+    usable = clicks.where(" AND ".join(f"{c} IS NOT NULL" for c in (*USER, "click_time")))
+    events = usable.select(*USER, epoch_seconds("click_time").alias("at"), F.col("click_seq").alias("tie"), "app", "is_attributed")
+    events = write_table(events, new_output_dir(clicks.sparkSession, "user_clicks"))
+    if width is not None:
+        return _summed_up(_in_visits_by_range(events, width))
+    # At most one ip for each busy_rows clicks.
+    busy = [r["ip"] for r in events.groupBy("ip").count().where(F.col("count") > busy_rows).collect()]
+    found = _summed_up(_in_visits(dealt(events.where(~F.col("ip").isin(busy)), events.count(), *USER)))
+    if busy:
+        found = found.unionByName(_summed_up(_in_visits_by_range(events.where(F.col("ip").isin(busy)), None)))
+    return found
+
+
 def user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits of each user; long ones with even gaps and no download look scripted."""
     return visits(load_clicks(spark, data_dir))

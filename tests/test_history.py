@@ -83,3 +83,11 @@ def test_only_busy_keys_get_totals_of_earlier_ranges(spark):
     for busy_rows in (20, 100, 1000):
         assert sorted(run(busy_rows=busy_rows).collect(), key=lambda r: r["at"]) == expected
     assert [r["before"] for r in expected if r["ip"] == 1] == [None, *range(1, 200)]
+
+
+def test_clicks_of_a_user_are_exchanged_once_for_their_visits(spark, log_dir, capsys):
+    clicks = history.load_clicks(spark, log_dir)
+    found = screening.visits(clicks)
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1
+    assert set(screening.visits(clicks, busy_rows=3).collect()) == set(found.collect())
