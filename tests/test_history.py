@@ -91,3 +91,14 @@ def test_clicks_of_a_user_are_exchanged_once_for_their_visits(spark, log_dir, ca
     found.explain()
     assert capsys.readouterr().out.count("Exchange ") == 1
     assert set(screening.visits(clicks, busy_rows=3).collect()) == set(found.collect())
+
+
+def test_clicks_are_exchanged_twice_for_past_features(spark, log_dir, capsys):
+    clicks = spark.read.parquet(f"{log_dir}/click_log.parquet").dropDuplicates(["click_seq"]).localCheckpoint()
+    found = history.past_features(clicks)
+    found.explain()
+    # Once by ip and once by time; the others carry the totals of apps and channels.
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning(ip") == plan.count("Exchange hashpartitioning(_range") == 1
+    assert "Exchange hashpartitioning(ip#" in plan and "Exchange hashpartitioning(_range#" in plan
+    assert set(history.past_features(clicks, busy_rows=3).collect()) == set(found.collect())
